@@ -1,0 +1,259 @@
+"""Plain SQL statements of the vault models and reports, for cross-checking.
+
+Each constant states in portable SQL (DuckDB dialect) what one job returns,
+over views named after the input tables. The test suite runs them in DuckDB
+and compares the result with the Spark job, so every statement here is an
+independent second implementation of a model, not a code path of the jobs.
+"""
+
+from __future__ import annotations
+
+
+def _live(table: str) -> str:
+    return (f"(SELECT * FROM {table} QUALIFY row_number() OVER "
+            f"(PARTITION BY rindexer_id ORDER BY _peerdb_version DESC) = 1) AS l "
+            f"WHERE l._peerdb_is_deleted = false")
+
+
+def _scaled(expr: str, decimals) -> str:
+    return f"CAST(CAST({expr} AS VARCHAR) || 'E-' || CAST({decimals} AS VARCHAR) AS DOUBLE)"
+
+
+_TS = "make_timestamp((1734648023 + (block_number - 21439512) * 12) * 1000000)"
+
+
+def _stg_deposits(table: str, asset: str, decimals: int) -> str:
+    return f"""
+SELECT rindexer_id AS deposit_id, contract_address AS vault_address,
+       sender AS depositor_address, owner AS beneficiary_address,
+       assets AS deposited_assets_raw, shares AS deposited_shares_raw,
+       {_scaled('assets', decimals)} AS deposited_assets_normalized,
+       {_scaled('shares', decimals)} AS deposited_shares_normalized,
+       tx_hash, block_number, block_hash, tx_index, log_index,
+       {_TS} AS approximate_timestamp, '{asset}' AS vault_asset, 'deposit' AS transaction_type
+FROM {_live(table)}"""
+
+
+def _stg_withdrawals(table: str, asset: str, decimals: int) -> str:
+    return f"""
+SELECT rindexer_id AS withdrawal_id, contract_address AS vault_address,
+       sender AS withdrawer_address, receiver AS recipient_address, owner AS owner_address,
+       assets AS withdrawn_assets_raw, shares AS withdrawn_shares_raw,
+       {_scaled('assets', decimals)} AS withdrawn_assets_normalized,
+       {_scaled('shares', decimals)} AS withdrawn_shares_normalized,
+       tx_hash, block_number, block_hash, tx_index, log_index,
+       {_TS} AS approximate_timestamp, '{asset}' AS vault_asset, 'withdrawal' AS transaction_type
+FROM {_live(table)}"""
+
+
+STG_USDC_DEPOSITS_SQL = _stg_deposits("usdc_vault_deposit", "USDC", 6)
+STG_USDC_WITHDRAWALS_SQL = _stg_withdrawals("usdc_vault_withdraw", "USDC", 6)
+STG_WETH_DEPOSITS_SQL = _stg_deposits("weth_vault_deposit", "WETH", 18)
+STG_WETH_WITHDRAWALS_SQL = _stg_withdrawals("weth_vault_withdraw", "WETH", 18)
+
+
+def _flow_branch(table: str, asset: str, decimals: int, deposit: bool) -> str:
+    sign = 1 if deposit else -1
+    return f"""
+SELECT rindexer_id AS event_id, contract_address AS vault_address, sender AS actor_address,
+       owner AS beneficiary_address, {'NULL' if deposit else 'receiver'} AS recipient_address,
+       assets AS assets_raw, shares AS shares_raw,
+       {_scaled('assets', decimals)} AS assets_normalized,
+       {_scaled('shares', decimals)} AS shares_normalized,
+       {_scaled(f'(assets * {sign})', decimals)} AS net_assets_flow,
+       {_scaled(f'(shares * {sign})', decimals)} AS net_shares_flow,
+       tx_hash, block_number, block_hash, tx_index, log_index,
+       {_TS} AS approximate_timestamp, CAST({_TS} AS DATE) AS transaction_date,
+       '{asset}' AS vault_asset, '{'deposit' if deposit else 'withdrawal'}' AS transaction_type,
+       '{'inflow' if deposit else 'outflow'}' AS flow_direction, {sign} AS flow_multiplier
+FROM {_live(table)}"""
+
+
+VAULT_FLOWS_SQL = " UNION ALL ".join([
+    _flow_branch("usdc_vault_deposit", "USDC", 6, True),
+    _flow_branch("usdc_vault_withdraw", "USDC", 6, False),
+    _flow_branch("weth_vault_deposit", "WETH", 18, True),
+    _flow_branch("weth_vault_withdraw", "WETH", 18, False),
+])
+
+_DEC = "CASE vault_asset WHEN 'USDC' THEN 6 ELSE 18 END"
+_DEP = "transaction_type = 'deposit'"
+_WD = "transaction_type = 'withdrawal'"
+
+DAILY_VAULT_SUMMARY_SQL = f"""
+WITH f AS ({VAULT_FLOWS_SQL}),
+g AS (
+  SELECT transaction_date, vault_asset, vault_address,
+         count(*) AS total_transactions, count(*) FILTER (WHERE {_DEP}) AS deposit_count,
+         count(*) FILTER (WHERE {_WD}) AS withdrawal_count,
+         count(DISTINCT actor_address) AS unique_users,
+         count(DISTINCT actor_address) FILTER (WHERE {_DEP}) AS unique_depositors,
+         count(DISTINCT actor_address) FILTER (WHERE {_WD}) AS unique_withdrawers,
+         coalesce(sum(assets_raw) FILTER (WHERE {_DEP}), 0) AS da,
+         coalesce(sum(assets_raw) FILTER (WHERE {_WD}), 0) AS wa,
+         coalesce(sum(shares_raw) FILTER (WHERE {_DEP}), 0) AS ds,
+         coalesce(sum(shares_raw) FILTER (WHERE {_WD}), 0) AS ws,
+         min(block_number) AS min_block_number, max(block_number) AS max_block_number
+  FROM f GROUP BY ALL)
+SELECT transaction_date, vault_asset, vault_address,
+       CAST(total_transactions AS BIGINT) AS total_transactions,
+       CAST(deposit_count AS BIGINT) AS deposit_count,
+       CAST(withdrawal_count AS BIGINT) AS withdrawal_count,
+       CAST(unique_users AS BIGINT) AS unique_users,
+       CAST(unique_depositors AS BIGINT) AS unique_depositors,
+       CAST(unique_withdrawers AS BIGINT) AS unique_withdrawers,
+       {_scaled('da', _DEC)} AS total_deposits_assets,
+       {_scaled('wa', _DEC)} AS total_withdrawals_assets,
+       {_scaled('ds', _DEC)} AS total_deposits_shares,
+       {_scaled('ws', _DEC)} AS total_withdrawals_shares,
+       {_scaled('(da - wa)', _DEC)} AS net_assets_flow,
+       {_scaled('(ds - ws)', _DEC)} AS net_shares_flow,
+       CASE WHEN deposit_count > 0 THEN {_scaled('da', _DEC)} / deposit_count END AS avg_deposit_size_assets,
+       CASE WHEN withdrawal_count > 0 THEN {_scaled('wa', _DEC)} / withdrawal_count END AS avg_withdrawal_size_assets,
+       min_block_number, max_block_number
+FROM g"""
+
+USER_ACTIVITY_SQL = f"""
+WITH f AS ({VAULT_FLOWS_SQL}),
+g AS (
+  SELECT actor_address AS user_address, vault_asset, vault_address,
+         count(*) AS n, count(*) FILTER (WHERE {_DEP}) AS nd, count(*) FILTER (WHERE {_WD}) AS nw,
+         min(approximate_timestamp) AS t0, max(approximate_timestamp) AS t1,
+         coalesce(sum(assets_raw) FILTER (WHERE {_DEP}), 0) AS da,
+         coalesce(sum(assets_raw) FILTER (WHERE {_WD}), 0) AS wa,
+         coalesce(sum(shares_raw) FILTER (WHERE {_DEP}), 0) AS ds,
+         coalesce(sum(shares_raw) FILTER (WHERE {_WD}), 0) AS ws
+  FROM f GROUP BY ALL)
+SELECT user_address, vault_asset, vault_address, CAST(n AS BIGINT) AS total_transactions,
+       CAST(nd AS BIGINT) AS total_deposits, CAST(nw AS BIGINT) AS total_withdrawals,
+       t0 AS first_transaction_time, t1 AS last_transaction_time,
+       CAST(t0 AS DATE) AS first_transaction_date, CAST(t1 AS DATE) AS last_transaction_date,
+       {_scaled('da', _DEC)} AS total_deposited_assets, {_scaled('wa', _DEC)} AS total_withdrawn_assets,
+       {_scaled('(da - wa)', _DEC)} AS net_assets_position,
+       {_scaled('ds', _DEC)} AS total_deposited_shares, {_scaled('ws', _DEC)} AS total_withdrawn_shares,
+       {_scaled('(ds - ws)', _DEC)} AS net_shares_position,
+       CASE WHEN nd > 0 THEN {_scaled('da', _DEC)} / nd END AS avg_deposit_size,
+       CASE WHEN nw > 0 THEN {_scaled('wa', _DEC)} / nw END AS avg_withdrawal_size,
+       CASE WHEN da > wa THEN 'Net Depositor' WHEN da < wa THEN 'Net Withdrawer' ELSE 'Balanced' END AS user_type,
+       CASE WHEN n >= 10 THEN 'High Activity' WHEN n >= 3 THEN 'Medium Activity' ELSE 'Low Activity' END AS activity_level
+FROM g"""
+
+_ASSET_DAYS = f"""
+f AS ({VAULT_FLOWS_SQL}),
+d AS (
+  SELECT transaction_date, vault_asset,
+         coalesce(sum(assets_raw) FILTER (WHERE {_DEP}), 0) AS dep_raw,
+         coalesce(sum(assets_raw) FILTER (WHERE {_WD}), 0) AS wd_raw,
+         count(*) AS n
+  FROM f GROUP BY ALL)"""
+
+
+def _round(expr: str) -> str:
+    return f"(round_even({expr}, 0) + 0.0)"
+
+
+VAULT_GROWTH_SQL = f"""
+WITH {_ASSET_DAYS},
+c AS (SELECT *, sum(dep_raw - wd_raw) OVER (PARTITION BY vault_asset ORDER BY transaction_date
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_raw FROM d)
+SELECT transaction_date, vault_asset,
+       {_round(_scaled('(dep_raw - wd_raw)', _DEC))} AS daily_net_flow,
+       {_round(_scaled('cum_raw', _DEC))} AS cumulative_net_flow
+FROM c ORDER BY transaction_date DESC, vault_asset"""
+
+VAULT_GROWTH_RATE_SQL = f"""
+WITH {_ASSET_DAYS},
+c AS (SELECT *, sum(dep_raw - wd_raw) OVER (PARTITION BY vault_asset ORDER BY transaction_date
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_raw FROM d),
+s AS (SELECT transaction_date, vault_asset, {_scaled('(dep_raw - wd_raw)', _DEC)} AS daily_net_flow,
+             {_scaled('prev_raw', _DEC)} AS previous_cumulative FROM c)
+SELECT *, CASE WHEN previous_cumulative IS NULL OR previous_cumulative = 0 THEN NULL
+               ELSE daily_net_flow / abs(previous_cumulative) END AS growth_rate
+FROM s"""
+
+
+def _daily_volume(asset: str) -> str:
+    return f"""
+WITH s AS ({DAILY_VAULT_SUMMARY_SQL})
+SELECT transaction_date, vault_asset,
+       {_round('total_deposits_assets')} AS daily_deposits,
+       {_round('total_withdrawals_assets')} AS daily_withdrawals,
+       {_round('net_assets_flow')} AS daily_net_flow,
+       deposit_count, withdrawal_count, unique_users
+FROM s WHERE vault_asset = '{asset}' ORDER BY transaction_date DESC"""
+
+
+DAILY_VOLUME_USDC_SQL = _daily_volume("USDC")
+DAILY_VOLUME_WETH_SQL = _daily_volume("WETH")
+
+TOP_USERS_SQL = f"""
+WITH u AS ({USER_ACTIVITY_SQL})
+SELECT user_address, vault_asset, {_round('total_deposited_assets')} AS total_deposited_assets,
+       {_round('total_withdrawn_assets')} AS total_withdrawn_assets,
+       {_round('net_assets_position')} AS net_assets_position,
+       total_transactions, user_type, activity_level, first_transaction_date, last_transaction_date
+FROM u ORDER BY 3 DESC, user_address ASC NULLS LAST, vault_asset ASC LIMIT 10"""
+
+VAULT_UTILIZATION_SQL = f"""
+WITH s AS ({DAILY_VAULT_SUMMARY_SQL}),
+f AS ({VAULT_FLOWS_SQL}),
+d AS (
+  SELECT transaction_date, vault_asset,
+         sum(total_transactions) AS n, sum(unique_users) AS u
+  FROM s WHERE transaction_date >= DATE '2025-05-09' - INTERVAL 30 DAY GROUP BY ALL),
+r AS (
+  SELECT vault_asset,
+         coalesce(sum(assets_raw) FILTER (WHERE {_DEP}), 0) AS dep_raw,
+         coalesce(sum(assets_raw) FILTER (WHERE {_WD}), 0) AS wd_raw
+  FROM f WHERE transaction_date >= DATE '2025-05-09' - INTERVAL 30 DAY GROUP BY ALL),
+a AS (SELECT vault_asset, count(*) AS active_days, sum(n) AS n, sum(u) AS u FROM d GROUP BY ALL)
+SELECT a.vault_asset, CAST(active_days AS BIGINT) AS active_days, CAST(n AS BIGINT) AS total_transactions,
+       CAST(u AS BIGINT) AS total_unique_users,
+       {_round(_scaled('dep_raw', "CASE a.vault_asset WHEN 'USDC' THEN 6 ELSE 18 END"))} AS total_volume_deposited,
+       {_round(_scaled('wd_raw', "CASE a.vault_asset WHEN 'USDC' THEN 6 ELSE 18 END"))} AS total_volume_withdrawn,
+       {_round(_scaled('(dep_raw - wd_raw)', "CASE a.vault_asset WHEN 'USDC' THEN 6 ELSE 18 END"))} AS net_flow_30d,
+       {_round(_scaled('dep_raw', "CASE a.vault_asset WHEN 'USDC' THEN 6 ELSE 18 END") + ' / active_days')} AS avg_daily_deposits,
+       {_round(_scaled('wd_raw', "CASE a.vault_asset WHEN 'USDC' THEN 6 ELSE 18 END") + ' / active_days')} AS avg_daily_withdrawals
+FROM a JOIN r USING (vault_asset)"""
+
+TRANSACTION_SIZES_SQL = f"""
+WITH f AS ({VAULT_FLOWS_SQL}),
+o AS (SELECT vault_asset, transaction_type, assets_normalized AS v, assets_raw,
+             row_number() OVER (PARTITION BY vault_asset, transaction_type ORDER BY assets_normalized) - 1 AS i,
+             count(*) OVER (PARTITION BY vault_asset, transaction_type) AS n FROM f)
+SELECT vault_asset, transaction_type, CAST(max(n) AS BIGINT) AS transaction_count,
+       {_round('min(v)')} AS min_size,
+       {_round('max(v) FILTER (WHERE i = floor(0.25 * n))')} AS p25_size,
+       {_round('max(v) FILTER (WHERE i = floor(0.5 * n))')} AS median_size,
+       {_round('max(v) FILTER (WHERE i = floor(0.75 * n))')} AS p75_size,
+       {_round('max(v)')} AS max_size,
+       {_round(_scaled('sum(assets_raw)', _DEC) + ' / max(n)')} AS avg_size
+FROM o GROUP BY vault_asset, transaction_type ORDER BY 1, 2"""
+
+LARGE_TRANSACTIONS_SQL = f"""
+WITH f AS ({VAULT_FLOWS_SQL})
+SELECT approximate_timestamp, vault_asset, transaction_type, actor_address,
+       {_round('assets_normalized')} AS assets_normalized, tx_hash,
+       {_round("assets_normalized * CASE vault_asset WHEN 'USDC' THEN 1.0 ELSE 3000.0 END")} AS estimated_usd_value
+FROM f
+WHERE transaction_date >= DATE '2025-05-09' - INTERVAL 7 DAY
+  AND ((vault_asset = 'USDC' AND assets_normalized > 10000) OR (vault_asset = 'WETH' AND assets_normalized > 3.33))
+ORDER BY approximate_timestamp DESC"""
+
+CROSS_VAULT_USERS_SQL = f"""
+WITH u AS ({USER_ACTIVITY_SQL})
+SELECT a.user_address, a.total_transactions AS usdc_transactions, b.total_transactions AS weth_transactions,
+       a.net_assets_position AS usdc_net_position, b.net_assets_position AS weth_net_position
+FROM u a JOIN u b ON a.user_address = b.user_address AND a.vault_asset = 'USDC' AND b.vault_asset = 'WETH'"""
+
+STAGING_COVERAGE_SQL = f"""
+SELECT 'USDC Deposits' AS model_name, CAST(count(*) AS BIGINT) AS record_count,
+       min(approximate_timestamp) AS earliest_timestamp, max(approximate_timestamp) AS latest_timestamp
+FROM ({STG_USDC_DEPOSITS_SQL})
+UNION ALL SELECT 'USDC Withdrawals', CAST(count(*) AS BIGINT), min(approximate_timestamp), max(approximate_timestamp)
+FROM ({STG_USDC_WITHDRAWALS_SQL})
+UNION ALL SELECT 'WETH Deposits', CAST(count(*) AS BIGINT), min(approximate_timestamp), max(approximate_timestamp)
+FROM ({STG_WETH_DEPOSITS_SQL})
+UNION ALL SELECT 'WETH Withdrawals', CAST(count(*) AS BIGINT), min(approximate_timestamp), max(approximate_timestamp)
+FROM ({STG_WETH_WITHDRAWALS_SQL})
+ORDER BY model_name"""
