@@ -18,7 +18,9 @@ from vaultline.operators import staging as stage_ops
 from vaultline.plans import sinks
 from vaultline.session import new_work_dir, use_utc
 from vaultline.sources.tables import read_table, read_vault_tables
-from vaultline.specs import USDC, WETH
+from vaultline.plans import ingest
+from vaultline.sources import logs as log_sources
+from vaultline.specs import REPLICATED_TABLES, SHAPES_BY_KEY, USDC, WETH, tables_of_shape
 
 
 # ---------------------------------------------------------------- staging
@@ -143,3 +145,176 @@ def large_transactions(spark: SparkSession, root: str, as_of: str = "2025-05-09"
 def cross_vault_users(spark: SparkSession, root: str) -> DataFrame:
     """Users active in both vaults."""
     return report_ops.cross_vault_users(users_in_plan(spark, root))
+
+
+# ---------------------------------------------------------------- log selection and decoding
+
+
+def _logs_and_subscriptions(spark: SparkSession, root: str):
+    use_utc(spark)
+    return read_table(spark, root, "chain_logs"), read_table(spark, root, "subscriptions")
+
+
+def log_select(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribed logs, once each, tagged with the event table they feed."""
+    logs, subs = _logs_and_subscriptions(spark, root)
+    return log_sources.log_select(logs, subs)
+
+
+def selected_events(spark: SparkSession, root: str, shape_key: str) -> DataFrame:
+    """Decoded rows of one event shape as a lazy plan (no row ids, nothing written)."""
+    logs, subs = _logs_and_subscriptions(spark, root)
+    selected = log_sources.log_select(logs, subs, tables_of_shape(shape_key))
+    return ingest.decode_in_plan(selected, SHAPES_BY_KEY[shape_key])
+
+
+def _decode_job(spark: SparkSession, root: str, shape_key: str, out_root: str | None = None) -> DataFrame:
+    logs, subs = _logs_and_subscriptions(spark, root)
+    out_root = out_root or new_work_dir(spark, f"decode_{shape_key}")
+    selected = log_sources.log_select(logs, subs, tables_of_shape(shape_key))
+    ingest.write_shape(selected, SHAPES_BY_KEY[shape_key], out_root)
+    return ingest.read_events(spark, out_root, shape_key)
+
+
+def log_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Decode all subscribed logs into 34 event tables plus quarantine; counts per table."""
+    logs, subs = _logs_and_subscriptions(spark, root)
+    out_root = out_root or new_work_dir(spark, "log_ingest")
+    return ingest.log_ingest(spark, logs, subs, out_root)
+
+
+def nonempty_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Replicated event tables that received selected logs, with their log counts."""
+    logs, subs = _logs_and_subscriptions(spark, root)
+    selected = log_sources.log_select(logs, subs, REPLICATED_TABLES)
+    return selected.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def decode_core_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core supply logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_supply")
+
+
+def decode_core_withdraw(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core withdraw logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_withdraw")
+
+
+def decode_core_borrow(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core borrow logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_borrow")
+
+
+def decode_core_repay(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core repay logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_repay")
+
+
+def decode_core_supply_collateral(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core supply collateral logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_supply_collateral")
+
+
+def decode_core_withdraw_collateral(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core withdraw collateral logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_withdraw_collateral")
+
+
+def decode_core_liquidate(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core liquidate logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_liquidate")
+
+
+def decode_core_flash_loan(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core flash loan logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_flash_loan")
+
+
+def decode_core_create_market(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core create market logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_create_market")
+
+
+def decode_core_accrue_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core accrue interest logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_accrue_interest")
+
+
+def decode_core_set_fee(spark: SparkSession, root: str) -> DataFrame:
+    """Decode core set fee logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "core_set_fee")
+
+
+def decode_allocator_withdrawal(spark: SparkSession, root: str) -> DataFrame:
+    """Decode allocator withdrawal logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "allocator_withdrawal")
+
+
+def decode_allocator_reallocate_to(spark: SparkSession, root: str) -> DataFrame:
+    """Decode allocator reallocate to logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "allocator_reallocate_to")
+
+
+def decode_allocator_set_admin(spark: SparkSession, root: str) -> DataFrame:
+    """Decode allocator set admin logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "allocator_set_admin")
+
+
+def decode_allocator_set_fee(spark: SparkSession, root: str) -> DataFrame:
+    """Decode allocator set fee logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "allocator_set_fee")
+
+
+def decode_allocator_transfer_fee(spark: SparkSession, root: str) -> DataFrame:
+    """Decode allocator transfer fee logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "allocator_transfer_fee")
+
+
+def decode_allocator_set_flow_caps(spark: SparkSession, root: str) -> DataFrame:
+    """Decode allocator set flow caps logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "allocator_set_flow_caps")
+
+
+def decode_vault_deposit(spark: SparkSession, root: str) -> DataFrame:
+    """Decode vault deposit logs into their event tables and quarantine the rest."""
+    return _decode_job(spark, root, "vault_deposit")
+
+
+def decode_vault_withdraw(spark: SparkSession, root: str) -> DataFrame:
+    """Decode vault withdraw logs into their event tables and quarantine the rest."""
+    return _decode_job(spark, root, "vault_withdraw")
+
+
+def decode_vault_accrue_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Decode vault accrue interest logs into their event tables and quarantine the rest."""
+    return _decode_job(spark, root, "vault_accrue_interest")
+
+
+def decode_vault_reallocate_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Decode vault reallocate supply logs into their event tables and quarantine the rest."""
+    return _decode_job(spark, root, "vault_reallocate_supply")
+
+
+def decode_vault_reallocate_withdraw(spark: SparkSession, root: str) -> DataFrame:
+    """Decode vault reallocate withdraw logs into their event tables and quarantine the rest."""
+    return _decode_job(spark, root, "vault_reallocate_withdraw")
+
+
+def decode_vault_set_cap(spark: SparkSession, root: str) -> DataFrame:
+    """Decode vault set cap logs into their event tables and quarantine the rest."""
+    return _decode_job(spark, root, "vault_set_cap")
+
+
+def decode_vault_set_fee(spark: SparkSession, root: str) -> DataFrame:
+    """Decode vault set fee logs into their event tables and quarantine the rest."""
+    return _decode_job(spark, root, "vault_set_fee")
+
+
+def decode_vault_skim(spark: SparkSession, root: str) -> DataFrame:
+    """Decode vault skim logs into their event tables and quarantine the rest."""
+    return _decode_job(spark, root, "vault_skim")
+
+
+def decode_factory_create_vault(spark: SparkSession, root: str) -> DataFrame:
+    """Decode factory create vault logs into their event table and quarantine the rest."""
+    return _decode_job(spark, root, "factory_create_vault")
