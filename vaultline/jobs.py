@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import flows as flow_ops
+from vaultline.operators import lending as lending_ops
+from vaultline.operators import vault_events as vault_event_ops
+from vaultline.operators.decode import check_and_decode
 from vaultline.operators import marts as mart_ops
 from vaultline.operators import reports as report_ops
 from vaultline.operators import staging as stage_ops
@@ -318,3 +321,72 @@ def decode_vault_skim(spark: SparkSession, root: str) -> DataFrame:
 def decode_factory_create_vault(spark: SparkSession, root: str) -> DataFrame:
     """Decode factory create vault logs into their event table and quarantine the rest."""
     return _decode_job(spark, root, "factory_create_vault")
+
+
+# ---------------------------------------------------------------- lending and vault event analytics
+
+
+def _decoded(spark: SparkSession, root: str, *shape_keys: str) -> list[DataFrame]:
+    """Decoded rows of several shapes from one shared log selection."""
+    logs, subs = _logs_and_subscriptions(spark, root)
+    tables = [t for k in shape_keys for t in tables_of_shape(k)]
+    selected = log_sources.log_select(logs, subs, tables)
+    return [ingest.decode_in_plan(selected, SHAPES_BY_KEY[k]) for k in shape_keys]
+
+
+def market_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily supply, withdraw, borrow and repay counts and volumes per market."""
+    return lending_ops.market_daily_activity(
+        *_decoded(spark, root, "core_supply", "core_withdraw", "core_borrow", "core_repay"))
+
+
+def market_liquidations(spark: SparkSession, root: str) -> DataFrame:
+    """Liquidation totals per market."""
+    return lending_ops.market_liquidations(*_decoded(spark, root, "core_liquidate"))
+
+
+def market_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Markets created in range, their parameters and the supply that followed."""
+    return lending_ops.market_registry(*_decoded(spark, root, "core_create_market", "core_supply"))
+
+
+def interest_accrual_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily accrued interest per market."""
+    return lending_ops.interest_accrual_daily(*_decoded(spark, root, "core_accrue_interest"))
+
+
+def borrower_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Net borrow shares per market and borrower."""
+    return lending_ops.borrower_positions(
+        *_decoded(spark, root, "core_borrow", "core_repay", "core_liquidate"))
+
+
+def fee_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every fee change of the core, the allocator and both vaults, with the previous fee."""
+    return vault_event_ops.fee_history(
+        *_decoded(spark, root, "core_set_fee", "allocator_set_fee", "vault_set_fee"))
+
+
+def vault_caps_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current supply cap per vault and market, exact beyond 38 digits."""
+    logs, subs = _logs_and_subscriptions(spark, root)
+    shape = SHAPES_BY_KEY["vault_set_cap"]
+    selected = log_sources.log_select(logs, subs, tables_of_shape(shape.key))
+    checked = check_and_decode(selected, shape).where(F.col("_reject").isNull())
+    return vault_event_ops.vault_caps_current(checked)
+
+
+def flow_caps_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current allocator flow caps per vault and market."""
+    return vault_event_ops.flow_caps_current(*_decoded(spark, root, "allocator_set_flow_caps"))
+
+
+def vault_allocation_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Net reallocated amount per vault and market."""
+    return vault_event_ops.vault_allocation_by_market(
+        *_decoded(spark, root, "vault_reallocate_supply", "vault_reallocate_withdraw"))
+
+
+def vault_total_assets_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closing total assets per vault from interest accruals."""
+    return vault_event_ops.vault_total_assets_daily(*_decoded(spark, root, "vault_accrue_interest"))
