@@ -8,21 +8,27 @@ in the session's shared checkpoint location and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.operators import audits as audit_ops
 from vaultline.operators import flows as flow_ops
 from vaultline.operators import lending as lending_ops
-from vaultline.operators import vault_events as vault_event_ops
-from vaultline.operators.decode import check_and_decode
 from vaultline.operators import marts as mart_ops
+from vaultline.operators import quality as quality_ops
 from vaultline.operators import reports as report_ops
+from vaultline.operators import retype as retype_ops
 from vaultline.operators import staging as stage_ops
-from vaultline.plans import sinks
+from vaultline.operators import vault_events as vault_event_ops
+from vaultline.operators.decode import check_and_decode
+from vaultline.operators.live import live_rows
+from vaultline.plans import ingest, sinks
 from vaultline.session import new_work_dir, use_utc
-from vaultline.sources.tables import read_table, read_vault_tables
-from vaultline.plans import ingest
+from vaultline.sources import cdc as cdc_sources
 from vaultline.sources import logs as log_sources
+from vaultline.sources.tables import read_table, read_vault_tables
 from vaultline.specs import REPLICATED_TABLES, SHAPES_BY_KEY, USDC, WETH, tables_of_shape
 
 
@@ -390,3 +396,116 @@ def vault_allocation_by_market(spark: SparkSession, root: str) -> DataFrame:
 def vault_total_assets_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily closing total assets per vault from interest accruals."""
     return vault_event_ops.vault_total_assets_daily(*_decoded(spark, root, "vault_accrue_interest"))
+
+
+# ---------------------------------------------------------------- quality checks and audits
+
+
+def staged_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four staged models as lazy plans, keyed by model name."""
+    return {
+        "stg_usdc_deposits": stg_usdc_deposits(spark, root),
+        "stg_usdc_withdrawals": stg_usdc_withdrawals(spark, root),
+        "stg_weth_deposits": stg_weth_deposits(spark, root),
+        "stg_weth_withdrawals": stg_weth_withdrawals(spark, root),
+    }
+
+
+def staging_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts and time span of the four staged models."""
+    return quality_ops.staging_coverage(staged_models(spark, root))
+
+
+def _all_models(spark: SparkSession, root: str, work: str) -> dict[str, DataFrame]:
+    """Staged views plus the fact and marts, the fact written once and reused by the marts."""
+    models = staged_models(spark, root)
+    flows_path = f"{work}/vault_flows"
+    sinks.monthly_table_sink(flows_in_plan(spark, root), flows_path, "transaction_date",
+                             ["transaction_date", "vault_asset", "block_number"])
+    flows = sinks.read_monthly_table(spark, flows_path, flow_ops.FLOW_COLUMNS)
+    models["vault_flows"] = flows
+    models["daily_vault_summary"] = mart_ops.daily_vault_summary(flows)
+    models["user_activity"] = mart_ops.user_activity(flows)
+    return models
+
+
+def quality_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Failures of the 71 declared column rules, stored as a table."""
+    work = target or new_work_dir(spark, "quality_report")
+    report = quality_ops.quality_report(_all_models(spark, root, work))
+    report.coalesce(1).write.mode("overwrite").parquet(f"{work}/quality_report")
+    return spark.read.parquet(f"{work}/quality_report").select(*quality_ops.REPORT_COLUMNS)
+
+
+def _live_deposits(spark: SparkSession, root: str) -> DataFrame:
+    tables = read_vault_tables(spark, root)
+    both = tables["usdc_vault_deposit"].withColumn("_table", F.lit("usdc_vault_deposit")).unionByName(
+        tables["weth_vault_deposit"].withColumn("_table", F.lit("weth_vault_deposit")))
+    return live_rows(both, ("_table", "rindexer_id"))
+
+
+def reconcile_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily deposit counts per vault contract: replicated tables against the trusted export."""
+    use_utc(spark)
+    return quality_ops.reconcile_counts(_live_deposits(spark, root), read_table(spark, root, "trusted_deposits"))
+
+
+def reconcile_sample(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Differences between the largest live deposits and the trusted export."""
+    use_utc(spark)
+    return quality_ops.reconcile_sample(_live_deposits(spark, root), read_table(spark, root, "trusted_deposits"), k)
+
+
+def block_gaps(spark: SparkSession, root: str, min_gap: int = 3600) -> DataFrame:
+    """Long stretches without events in each replicated vault table."""
+    use_utc(spark)
+    blocks = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), "block_number")
+        for name, df in read_vault_tables(spark, root).items()])
+    return quality_ops.block_gaps(blocks, min_gap)
+
+
+def source_freshness(spark: SparkSession, root: str, as_of: str = "2025-05-10 00:00:00",
+                     limit_seconds: int = 86400) -> DataFrame:
+    """Age of the newest synced row of each replicated table."""
+    use_utc(spark)
+    tables = dict(read_vault_tables(spark, root))
+    tables["loose_market_supply"] = read_table(spark, root, "loose_market_supply")
+    return quality_ops.source_freshness(tables, as_of, limit_seconds)
+
+
+def column_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, longest value and narrowest type of each loosely typed supply column."""
+    return retype_ops.column_type_profile(read_table(spark, root, "loose_market_supply"))
+
+
+def event_table_retype(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Typed lending supply rows; malformed rows are written aside with their failed rules."""
+    use_utc(spark)
+    work = target or new_work_dir(spark, "event_table_retype")
+    good, bad = retype_ops.retype_supply(read_table(spark, root, "loose_market_supply"))
+    good.write.mode("overwrite").parquet(f"{work}/typed")
+    bad.write.mode("overwrite").parquet(f"{work}/rejected")
+    return spark.read.parquet(f"{work}/typed").select(*retype_ops.TYPED_SUPPLY_COLUMNS)
+
+
+def log_landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Landed log feed per landing day: repeats, reorged copies, foreign and off-range rows, lag."""
+    logs, subs = _logs_and_subscriptions(spark, root)
+    return audit_ops.log_landing_audit(logs, subs)
+
+
+def change_feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Change feed per batch: record types, repeats, bad payloads, late records and replays."""
+    return audit_ops.change_feed_audit(read_table(spark, root, "change_records"))
+
+
+def cdc_replicate(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Current vault rows rebuilt from the change feed, one stored replica per destination."""
+    work = target or new_work_dir(spark, "cdc_replicate")
+    parsed = cdc_sources.parse_changes(read_table(spark, root, "change_records"))
+    cdc_sources.unparsable(parsed).write.mode("overwrite").parquet(f"{work}/unparsable")
+    (cdc_sources.latest_changes(parsed).write.mode("overwrite")
+     .partitionBy("table_name").parquet(f"{work}/replicas"))
+    stored = spark.read.parquet(f"{work}/replicas")
+    return cdc_sources.live_replicas(stored)

@@ -13,6 +13,7 @@ rewrites the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -98,11 +99,18 @@ def ingest_counts(spark: SparkSession, subs: DataFrame, out_root: str, shapes=SH
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS[1:]]))
 
 
-def log_ingest(spark: SparkSession, logs: DataFrame, subs: DataFrame, out_root: str) -> DataFrame:
+def log_ingest(spark: SparkSession, logs: DataFrame, subs: DataFrame, out_root: str,
+               parallel_jobs: int = 8) -> DataFrame:
     """Decode every subscribed log into its event table and report counts per table."""
     selected_path = land_selected(logs, subs, out_root)
     selected = spark.read.parquet(selected_path)
-    for shape in SHAPES:
+
+    def run(shape: EventShape) -> None:
         part = selected.where(F.col("table_name").isin(tables_of_shape(shape.key)))
         write_shape(part, shape, out_root)
+
+    # the shapes are independent jobs over disjoint partitions of the landed
+    # selection; submitting them together lets small shapes share the cluster
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(run, SHAPES))
     return ingest_counts(spark, subs, out_root)
