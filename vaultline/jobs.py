@@ -24,7 +24,7 @@ from vaultline.operators import staging as stage_ops
 from vaultline.operators import vault_events as vault_event_ops
 from vaultline.operators.decode import check_and_decode
 from vaultline.operators.live import live_rows
-from vaultline.plans import ingest, sinks
+from vaultline.plans import ingest, nightly, refresh, sinks
 from vaultline.session import new_work_dir, use_utc
 from vaultline.sources import cdc as cdc_sources
 from vaultline.sources import logs as log_sources
@@ -509,3 +509,31 @@ def cdc_replicate(spark: SparkSession, root: str, target: str | None = None) ->
      .partitionBy("table_name").parquet(f"{work}/replicas"))
     stored = spark.read.parquet(f"{work}/replicas")
     return cdc_sources.live_replicas(stored)
+
+
+# ---------------------------------------------------------------- refreshes and the nightly build
+
+
+def daily_summary_incremental(spark: SparkSession, root: str, cutoff: str = refresh.DEFAULT_CUTOFF,
+                              target: str | None = None) -> DataFrame:
+    """Daily mart after two loads, the second appending only dates after the first's latest."""
+    use_utc(spark)
+    work = target or new_work_dir(spark, "daily_summary_incremental")
+    return refresh.two_load_refresh(spark, read_vault_tables(spark, root), f"{work}/daily_vault_summary",
+                                    cutoff, upsert=False, staging=f"{work}/_staging")
+
+
+def daily_summary_upsert(spark: SparkSession, root: str, cutoff: str = refresh.DEFAULT_CUTOFF,
+                         target: str | None = None) -> DataFrame:
+    """Daily mart after two loads, the second recomputing every touched day."""
+    use_utc(spark)
+    work = target or new_work_dir(spark, "daily_summary_upsert")
+    return refresh.two_load_refresh(spark, read_vault_tables(spark, root), f"{work}/daily_vault_summary",
+                                    cutoff, upsert=True, staging=f"{work}/_staging")
+
+
+def refresh_all(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Nightly build of all models with row counts and rule failures per model."""
+    use_utc(spark)
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    return nightly.refresh_all(spark, read_vault_tables(spark, root), staged_models(spark, root), warehouse)
