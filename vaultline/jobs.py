@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import audits as audit_ops
+from vaultline.operators import behaviour as behaviour_ops
 from vaultline.operators import flows as flow_ops
 from vaultline.operators import lending as lending_ops
 from vaultline.operators import marts as mart_ops
@@ -537,3 +538,41 @@ def refresh_all(spark: SparkSession, root: str, warehouse: str | None = None) ->
     use_utc(spark)
     warehouse = warehouse or new_work_dir(spark, "warehouse")
     return nightly.refresh_all(spark, read_vault_tables(spark, root), staged_models(spark, root), warehouse)
+
+
+# ---------------------------------------------------------------- user behaviour
+
+
+def user_daily_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Running net position of every user per vault over the days they acted."""
+    return behaviour_ops.user_daily_positions(flows_in_plan(spark, root))
+
+
+def user_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly first-action cohorts and their activity in later weeks."""
+    return behaviour_ops.user_cohort_retention(flows_in_plan(spark, root))
+
+
+def flow_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Deposit share of the top 1% and top 10 depositors per vault."""
+    return behaviour_ops.flow_concentration(flows_in_plan(spark, root))
+
+
+def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Connected clusters of addresses that act for one another."""
+    return behaviour_ops.wallet_clusters(spark, flows_in_plan(spark, root))
+
+
+def approx_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct users and depositors per day and asset."""
+    return behaviour_ops.approx_daily_unique_users(flows_in_plan(spark, root))
+
+
+def approx_transaction_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate size percentiles per asset and type."""
+    return behaviour_ops.approx_transaction_sizes(flows_in_plan(spark, root))
+
+
+def vault_share_price(spark: SparkSession, root: str) -> DataFrame:
+    """Daily implied share price per vault."""
+    return behaviour_ops.vault_share_price(flows_in_plan(spark, root))
