@@ -29,8 +29,13 @@ from vaultline.plans import ingest, nightly, refresh, sinks
 from vaultline.session import new_work_dir, use_utc
 from vaultline.sources import cdc as cdc_sources
 from vaultline.sources import logs as log_sources
-from vaultline.sources.tables import read_table, read_vault_tables
-from vaultline.specs import REPLICATED_TABLES, SHAPES_BY_KEY, USDC, WETH, tables_of_shape
+from vaultline.sources.tables import SCHEMAS, read_table, read_vault_tables, table_path
+from vaultline.specs import REPLICATED_TABLES, SHAPES_BY_KEY, USDC, VAULT_TABLES, WETH, tables_of_shape
+from vaultline.streaming import alerts as stream_alerts
+from vaultline.streaming import cdc as stream_cdc
+from vaultline.streaming import common as streaming_common
+from vaultline.streaming import daily as stream_daily
+from vaultline.streaming import logs as stream_logs
 
 
 # ---------------------------------------------------------------- staging
@@ -576,3 +581,56 @@ def approx_transaction_sizes(spark: SparkSession, root: str) -> DataFrame:
 def vault_share_price(spark: SparkSession, root: str) -> DataFrame:
     """Daily implied share price per vault."""
     return behaviour_ops.vault_share_price(flows_in_plan(spark, root))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return streaming_common.read_parquet_stream(spark, table_path(root, name), SCHEMAS[name])
+
+
+def log_ingest_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Decode subscribed logs from the landed-log stream; counts per table once caught up."""
+    use_utc(spark)
+    work = out_root or new_work_dir(spark, "log_ingest_stream")
+    return stream_logs.log_ingest_stream(spark, _stream(spark, root, "chain_logs"),
+                                         read_table(spark, root, "subscriptions"),
+                                         f"{work}/tables", f"{work}/_checkpoint")
+
+
+def stream_hourly_log_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Distinct subscribed logs per event table and block hour from the landed-log stream."""
+    use_utc(spark)
+    work = out_root or new_work_dir(spark, "stream_hourly_log_counts")
+    return stream_logs.stream_hourly_log_counts(spark, _stream(spark, root, "chain_logs"),
+                                                read_table(spark, root, "subscriptions"),
+                                                f"{work}/tables", f"{work}/_checkpoint")
+
+
+def cdc_apply_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Replicas of the four vault tables kept current from the change-feed stream."""
+    use_utc(spark)
+    work = out_root or new_work_dir(spark, "cdc_apply_stream")
+    return stream_cdc.cdc_apply_stream(spark, _stream(spark, root, "change_records"),
+                                       f"{work}/tables", f"{work}/_checkpoint")
+
+
+def _vault_streams(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: _stream(spark, root, n) for n in VAULT_TABLES}
+
+
+def daily_summary_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Daily vault mart maintained from the four vault-table streams."""
+    use_utc(spark)
+    work = out_root or new_work_dir(spark, "daily_summary_stream")
+    return stream_daily.daily_summary_stream(spark, _vault_streams(spark, root), f"{work}/tables",
+                                             f"{work}/_checkpoint")
+
+
+def stream_large_transactions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """One alert per large vault flow, from the first version of each row as it is synced."""
+    use_utc(spark)
+    work = out_root or new_work_dir(spark, "stream_large_transactions")
+    events = flow_ops.vault_events(_vault_streams(spark, root))
+    return stream_alerts.stream_large_transactions(spark, events, f"{work}/tables", f"{work}/_checkpoint")

@@ -34,6 +34,7 @@ def vault_events(tables: dict[str, DataFrame]) -> DataFrame:
             df = tables[name]
             receiver = F.col("receiver") if kind == "withdrawal" else F.lit(None).cast("string")
             parts.append(df.select(
+                F.lit(name).alias("table_name"),
                 F.lit(v.asset).alias("vault_asset"), F.lit(kind).alias("transaction_type"),
                 "rindexer_id", "contract_address", "sender", "owner", receiver.alias("receiver"),
                 "assets", "shares", "tx_hash", "block_number", "block_hash", "tx_index",

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from vaultline.functions.numbering import number_in_chain_order
 from vaultline.operators.decode import (check_and_decode, decoded_rows, event_columns,
@@ -81,15 +82,26 @@ def land_selected(logs: DataFrame, subs: DataFrame, out_root: str) -> str:
     return path
 
 
+def _readable(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def ingest_counts(spark: SparkSession, subs: DataFrame, out_root: str, shapes=SHAPES) -> DataFrame:
     """Rows written, rejected and nulled per subscribed table, zeros included."""
-    written = reduce(DataFrame.unionByName, [
-        spark.read.parquet(event_path(out_root, s.key)).select("table_name", "block_hash", "log_index")
-        for s in shapes])
+    written_parts = [spark.read.parquet(event_path(out_root, s.key)).select("table_name", "block_hash", "log_index")
+                     for s in shapes if _readable(spark, event_path(out_root, s.key))]
+    empty = spark.createDataFrame([], "table_name string, block_hash string, log_index int")
+    written = reduce(DataFrame.unionByName, written_parts, empty)
     written_counts = (written.groupBy("table_name")
                       .agg(F.count_distinct("block_hash", "log_index").alias("rows_written")))
     quarantine = reduce(DataFrame.unionByName, [
-        spark.read.parquet(quarantine_path(out_root, s.key)).select("table_name", "reason") for s in shapes])
+        spark.read.parquet(quarantine_path(out_root, s.key)).select("table_name", "reason")
+        for s in shapes if _readable(spark, quarantine_path(out_root, s.key))],
+        spark.createDataFrame([], "table_name string, reason string"))
     q_counts = quarantine.groupBy("table_name").agg(
         F.count_if(F.col("reason") != F.lit("value_above_decimal38")).alias("rows_rejected"),
         F.count_if(F.col("reason") == F.lit("value_above_decimal38")).alias("values_nulled"))

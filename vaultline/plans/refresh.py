@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from vaultline.functions.amounts import block_date, month_key
 from vaultline.operators import marts as mart_ops
-from vaultline.operators.flows import EVENT_KEY, FLOW_COLUMNS, conform_flows, vault_events
+from vaultline.operators.flows import EVENT_KEY, conform_flows, vault_events
 from vaultline.operators.live import live_rows
 from vaultline.plans import sinks
 
@@ -67,23 +67,21 @@ def append_after_high_water(spark: SparkSession, tables: dict[str, DataFrame], t
     write_daily(new_rows, target, mode="append")
 
 
-def touched_groups(tables: dict[str, DataFrame], since: str) -> DataFrame:
-    """Daily groups that any version of an id changed at or after ``since`` belongs to.
+def _groups(events: DataFrame) -> DataFrame:
+    return events.select(block_date(F.col("block_number")).alias("transaction_date"), "vault_asset",
+                         F.col("contract_address").alias("vault_address"))
 
-    Every stored version of such an id is included, so a correction that moves
-    a row to another block also recomputes the group it left.
-    """
-    events = vault_events(tables)
-    ids = events.where(F.col("_peerdb_synced_at") >= F.to_timestamp(F.lit(since))).select(*EVENT_KEY).distinct()
-    return (events.join(ids, list(EVENT_KEY), "left_semi")
-            .select(block_date(F.col("block_number")).alias("transaction_date"), "vault_asset",
-                    F.col("contract_address").alias("vault_address"))
-            .distinct())
 
+def upsert_changed(spark: SparkSession, events: DataFrame, changed: DataFrame, target: str,
+                   staging: str) -> None:
+    """Replace the daily groups touched by ``changed`` rows, recomputed from ``events``.
 
-def upsert_touched_days(spark: SparkSession, tables: dict[str, DataFrame], target: str, since: str,
-                        staging: str) -> None:
-    """Replace the touched groups of the stored mart with recomputed ones.
+    ``events`` holds every stored version of the vault rows (``vault_events``
+    layout) and ``changed`` the new ones. Touched groups are those of every
+    version of a changed id, so a correction that moves a row also recomputes
+    the group it left. Only ids with a row in a touched month, or a changed id,
+    take part in the recompute; when ``events`` carries a ``month`` partition
+    column the read is pruned to the touched months.
 
     The new content of every touched month (untouched groups carried over plus
     recomputed groups) is staged first, because the target is also an input;
@@ -91,16 +89,21 @@ def upsert_touched_days(spark: SparkSession, tables: dict[str, DataFrame], targe
     with no rows is overwritten with an empty file set.
     """
     key = list(mart_ops.DAILY_KEY)
-    touched = touched_groups(tables, since).persist()
+    changed_ids = changed.select(*EVENT_KEY).distinct()
+    touched = _groups(events.join(changed_ids, list(EVENT_KEY), "left_semi")).distinct().persist()
     try:
-        fresh = daily_from_tables(tables).join(touched, key, "left_semi")
-        stored = read_daily(spark, target)
-        months = touched.select(month_key(F.col("transaction_date")).alias(sinks.MONTH)).distinct()
-        kept = (stored.join(touched, key, "left_anti")
-                .withColumn(sinks.MONTH, month_key(F.col("transaction_date")))
-                .join(months, sinks.MONTH, "left_semi").drop(sinks.MONTH))
-        write_daily(kept.unionByName(fresh), staging)
-        touched_months = sorted(r[0] for r in months.collect())
+        touched_months = sorted(r[0] for r in touched.select(
+            month_key(F.col("transaction_date"))).distinct().collect())
+        month_of = (F.col(sinks.MONTH) if sinks.MONTH in events.columns
+                    else month_key(block_date(F.col("block_number"))))
+        in_months = events.where(month_of.isin(touched_months)).select(*EVENT_KEY)
+        relevant = events.join(in_months.unionByName(changed_ids).distinct(), list(EVENT_KEY), "left_semi")
+        fresh = mart_ops.daily_vault_summary(
+            conform_flows(live_rows(relevant.drop(sinks.MONTH), EVENT_KEY))).join(touched, key, "left_semi")
+        stored = spark.read.parquet(target)
+        kept = (stored.where(F.col(sinks.MONTH).isin(touched_months))
+                .join(touched, key, "left_anti").drop(sinks.MONTH))
+        write_daily(kept.select(*mart_ops.DAILY_COLUMNS).unionByName(fresh), staging)
     finally:
         touched.unpersist()
     staged = spark.read.parquet(staging)
@@ -112,6 +115,14 @@ def upsert_touched_days(spark: SparkSession, tables: dict[str, DataFrame], targe
             empty.write.mode("overwrite").parquet(f"{target}/{sinks.MONTH}={month}")
 
 
+def upsert_touched_days(spark: SparkSession, tables: dict[str, DataFrame], target: str, since: str,
+                        staging: str) -> None:
+    """Recompute the daily groups touched by rows synced at or after ``since``."""
+    events = vault_events(tables)
+    changed = events.where(F.col("_peerdb_synced_at") >= F.to_timestamp(F.lit(since)))
+    upsert_changed(spark, events, changed, target, staging)
+
+
 def two_load_refresh(spark: SparkSession, tables: dict[str, DataFrame], target: str, cutoff: str,
                      upsert: bool, staging: str) -> DataFrame:
     """Load 1 sees rows synced before ``cutoff``; load 2 sees everything."""
