@@ -257,3 +257,264 @@ FROM ({STG_WETH_DEPOSITS_SQL})
 UNION ALL SELECT 'WETH Withdrawals', CAST(count(*) AS BIGINT), min(approximate_timestamp), max(approximate_timestamp)
 FROM ({STG_WETH_WITHDRAWALS_SQL})
 ORDER BY model_name"""
+
+
+# ---------------------------------------------------------------- refresh laws
+
+def _live_where(table: str, where: str) -> str:
+    return (f"(SELECT * FROM {table} WHERE {where} QUALIFY row_number() OVER "
+            f"(PARTITION BY rindexer_id ORDER BY _peerdb_version DESC) = 1) AS l "
+            f"WHERE l._peerdb_is_deleted = false")
+
+
+def _flows_seen(where: str) -> str:
+    parts = []
+    for table, asset, dec, dep in (("usdc_vault_deposit", "USDC", 6, True), ("usdc_vault_withdraw", "USDC", 6, False),
+                                   ("weth_vault_deposit", "WETH", 18, True), ("weth_vault_withdraw", "WETH", 18, False)):
+        parts.append(_flow_branch(table, asset, dec, dep).replace(f"FROM {_live(table)}", f"FROM {_live_where(table, where)}"))
+    return " UNION ALL ".join(parts)
+
+
+_CUTOFF = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
+_LOAD1 = DAILY_VAULT_SUMMARY_SQL.replace(f"WITH f AS ({VAULT_FLOWS_SQL})", f"WITH f AS ({_flows_seen(f'_peerdb_synced_at < {_CUTOFF}')})")
+
+DAILY_SUMMARY_INCREMENTAL_SQL = f"""
+WITH load1 AS ({_LOAD1}),
+full_build AS ({DAILY_VAULT_SUMMARY_SQL}),
+hw AS (SELECT coalesce(max(transaction_date), DATE '0001-01-01') AS d FROM load1)
+SELECT * FROM load1
+UNION ALL
+SELECT full_build.* FROM full_build, hw WHERE full_build.transaction_date > hw.d"""
+
+# Recomputing touched days must give the same mart as a full build.
+DAILY_SUMMARY_UPSERT_SQL = DAILY_VAULT_SUMMARY_SQL
+DAILY_SUMMARY_STREAM_SQL = DAILY_VAULT_SUMMARY_SQL
+
+
+# ---------------------------------------------------------------- logs
+
+_ROUTES = """SELECT table_name, network, lower(trim(contract_address)) AS a, lower(trim(topic0)) AS t0,
+                    start_block, end_block FROM subscriptions"""
+
+LOG_SELECT_SQL = f"""
+WITH s AS ({_ROUTES}),
+m AS (
+  SELECT s.table_name, l.network, lower(l.address) AS address, l.topics, l.data, l.tx_hash, l.block_number,
+         l.block_hash, l.tx_index, l.log_index, l.landed_at
+  FROM chain_logs l JOIN s
+    ON l.network = s.network AND lower(l.address) = s.a AND lower(l.topics[1]) = s.t0
+   AND l.block_number BETWEEN s.start_block AND s.end_block
+  WHERE l.removed = false AND len(l.topics) > 0)
+SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY network, block_hash, log_index ORDER BY landed_at) = 1"""
+
+_REPLICATED = ", ".join(f"'{t}'" for t in (
+    "core_supply", "core_withdraw", "core_borrow", "core_repay", "core_supply_collateral",
+    "core_withdraw_collateral", "core_liquidate", "core_flash_loan", "core_create_market",
+    "core_accrue_interest", "allocator_withdrawal", "allocator_reallocate_to", "factory_create_vault",
+    "usdc_vault_deposit", "usdc_vault_withdraw", "usdc_vault_accrue_interest", "usdc_vault_reallocate_supply",
+    "usdc_vault_reallocate_withdraw", "weth_vault_deposit", "weth_vault_withdraw", "weth_vault_accrue_interest",
+    "weth_vault_reallocate_supply", "weth_vault_reallocate_withdraw"))
+
+NONEMPTY_TABLES_SQL = f"""
+SELECT table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({LOG_SELECT_SQL})
+WHERE table_name IN ({_REPLICATED}) GROUP BY table_name"""
+
+_BLOCK_EPOCH = "(1734648023 + (block_number - 21439512) * 12)"
+
+LOG_LANDING_AUDIT_SQL = f"""
+WITH r AS (SELECT lower(trim(contract_address)) AS a, min(start_block) AS lo, max(end_block) AS hi
+           FROM subscriptions GROUP BY 1),
+l AS (
+  SELECT CAST(timezone('UTC', c.landed_at) AS DATE) AS landing_date, c.network, c.block_hash, c.log_index, c.removed,
+         r.a IS NOT NULL AND NOT (c.block_number BETWEEN r.lo AND r.hi) AS off_range,
+         CAST(floor((epoch_us(c.landed_at) - {_BLOCK_EPOCH.replace('block_number', 'c.block_number')} * 1000000) / 1000000.0) AS BIGINT) AS lag
+  FROM chain_logs c LEFT JOIN r ON lower(c.address) = r.a)
+SELECT landing_date, CAST(count(*) AS BIGINT) AS landed_rows,
+       CAST(count(DISTINCT (network, block_hash, log_index)) AS BIGINT) AS distinct_logs,
+       CAST(count(*) - count(DISTINCT (network, block_hash, log_index)) AS BIGINT) AS repeated_rows,
+       CAST(count(*) FILTER (WHERE removed) AS BIGINT) AS removed_rows,
+       CAST(count(*) FILTER (WHERE network <> 'ethereum') AS BIGINT) AS other_network_rows,
+       CAST(count(*) FILTER (WHERE off_range) AS BIGINT) AS off_range_rows,
+       max(lag) AS max_lag_seconds
+FROM l GROUP BY landing_date"""
+
+
+# ---------------------------------------------------------------- change feed
+
+_VALID_JSON = "coalesce(json_valid(_peerdb_data) AND json_type(_peerdb_data) = 'OBJECT', false)"
+
+
+def _digits(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[0-9]{{1,38}}') THEN CAST({expr} AS DECIMAL(38,0)) END"
+
+
+CDC_REPLICATE_SQL = f"""
+WITH p AS (
+  SELECT _peerdb_destination_table_name AS table_name,
+         coalesce(TRY_CAST(json_extract_string(_peerdb_data, '$.rindexer_id') AS BIGINT),
+                  TRY_CAST(json_extract_string(_peerdb_match_data, '$.rindexer_id') AS BIGINT)) AS rindexer_id,
+         json_extract_string(_peerdb_data, '$.contract_address') AS contract_address,
+         json_extract_string(_peerdb_data, '$.sender') AS sender,
+         json_extract_string(_peerdb_data, '$.owner') AS owner,
+         CASE WHEN _peerdb_destination_table_name LIKE '%\\_deposit' ESCAPE '\\' THEN NULL
+              ELSE json_extract_string(_peerdb_data, '$.receiver') END AS receiver,
+         {_digits("json_extract_string(_peerdb_data, '$.assets')")} AS assets,
+         {_digits("json_extract_string(_peerdb_data, '$.shares')")} AS shares,
+         json_extract_string(_peerdb_data, '$.tx_hash') AS tx_hash,
+         TRY_CAST(json_extract_string(_peerdb_data, '$.block_number') AS BIGINT) AS block_number,
+         json_extract_string(_peerdb_data, '$.block_hash') AS block_hash,
+         json_extract_string(_peerdb_data, '$.network') AS network,
+         TRY_CAST(json_extract_string(_peerdb_data, '$.tx_index') AS INTEGER) AS tx_index,
+         TRY_CAST(json_extract_string(_peerdb_data, '$.log_index') AS INTEGER) AS log_index,
+         _peerdb_timestamp AS version, _peerdb_record_type = 2 AS is_deleted
+  FROM change_records WHERE {_VALID_JSON}),
+w AS (SELECT * FROM p WHERE rindexer_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY table_name, rindexer_id ORDER BY version DESC, is_deleted DESC) = 1)
+SELECT table_name, rindexer_id, contract_address, sender, owner, receiver, assets, shares, tx_hash, block_number,
+       block_hash, network, tx_index, log_index, version
+FROM w WHERE NOT is_deleted"""
+
+CDC_APPLY_STREAM_SQL = CDC_REPLICATE_SQL
+
+_IDENTITY = ("_peerdb_uid, _peerdb_timestamp, _peerdb_destination_table_name, _peerdb_data, _peerdb_record_type, "
+             "_peerdb_match_data, _peerdb_unchanged_toast_columns")
+
+CHANGE_FEED_AUDIT_SQL = f"""
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY {_IDENTITY}) AS copies FROM change_records),
+b AS (SELECT _peerdb_batch_id, max(_peerdb_timestamp) AS mx FROM change_records GROUP BY 1),
+w AS (SELECT _peerdb_batch_id, max(mx) OVER (ORDER BY _peerdb_batch_id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM b)
+SELECT c._peerdb_batch_id AS batch_id, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE _peerdb_record_type = 0) AS BIGINT) AS inserts,
+       CAST(count(*) FILTER (WHERE _peerdb_record_type = 1) AS BIGINT) AS updates,
+       CAST(count(*) FILTER (WHERE _peerdb_record_type = 2) AS BIGINT) AS deletes,
+       CAST(count(*) - count(DISTINCT _peerdb_uid) AS BIGINT) AS repeated_records,
+       CAST(count(*) FILTER (WHERE NOT {_VALID_JSON}) AS BIGINT) AS bad_payloads,
+       min(_peerdb_timestamp) AS min_timestamp, max(_peerdb_timestamp) AS max_timestamp,
+       CAST(count(*) FILTER (WHERE _peerdb_timestamp < w.prior) AS BIGINT) AS late_records,
+       bool_and(copies > 1) AS replayed
+FROM c JOIN w USING (_peerdb_batch_id) GROUP BY c._peerdb_batch_id"""
+
+
+# ---------------------------------------------------------------- quality and audits
+
+_LIVE_DEPOSITS = """
+SELECT * FROM (SELECT 'usdc' AS t, * FROM usdc_vault_deposit UNION ALL SELECT 'weth' AS t, * FROM weth_vault_deposit)
+QUALIFY row_number() OVER (PARTITION BY t, rindexer_id ORDER BY _peerdb_version DESC) = 1"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH ours AS (
+  SELECT lower(contract_address) AS contract_address, CAST({_TS} AS DATE) AS window_date, count(*) AS n
+  FROM ({_LIVE_DEPOSITS}) WHERE _peerdb_is_deleted = false GROUP BY ALL),
+theirs AS (
+  SELECT lower(contract_address) AS contract_address, CAST({_TS} AS DATE) AS window_date, count(*) AS n
+  FROM trusted_deposits GROUP BY ALL)
+SELECT coalesce(o.contract_address, t.contract_address) AS contract_address,
+       coalesce(o.window_date, t.window_date) AS window_date,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS our_count, CAST(coalesce(t.n, 0) AS BIGINT) AS trusted_count,
+       CAST(coalesce(o.n, 0) - coalesce(t.n, 0) AS BIGINT) AS difference
+FROM ours o FULL OUTER JOIN theirs t ON o.contract_address = t.contract_address AND o.window_date = t.window_date"""
+
+_SAMPLE_FIELDS = ("contract_address", "sender", "owner", "assets", "shares", "block_number", "block_hash",
+                  "network", "tx_index")
+
+RECONCILE_SAMPLE_SQL = f"""
+WITH s AS (SELECT * FROM ({_LIVE_DEPOSITS}) WHERE _peerdb_is_deleted = false
+           ORDER BY assets DESC, tx_hash ASC, log_index ASC LIMIT 100),
+j AS (SELECT s.tx_hash, s.log_index, t.tx_hash IS NOT NULL AS found,
+             {", ".join(f"CAST(s.{c} AS VARCHAR) AS o_{c}, CAST(t.{c} AS VARCHAR) AS t_{c}" for c in _SAMPLE_FIELDS)}
+      FROM s LEFT JOIN trusted_deposits t ON s.tx_hash = t.tx_hash AND s.log_index = t.log_index)
+SELECT tx_hash, log_index, 'missing' AS field_name, CAST(NULL AS VARCHAR) AS our_value,
+       CAST(NULL AS VARCHAR) AS trusted_value FROM j WHERE NOT found
+""" + "".join(f"""UNION ALL SELECT tx_hash, log_index, '{c}', o_{c}, t_{c} FROM j
+WHERE found AND o_{c} IS DISTINCT FROM t_{c}
+""" for c in _SAMPLE_FIELDS)
+
+BLOCK_GAPS_SQL = """
+WITH b AS (
+  SELECT DISTINCT 'usdc_vault_deposit' AS table_name, block_number FROM usdc_vault_deposit
+  UNION SELECT DISTINCT 'usdc_vault_withdraw', block_number FROM usdc_vault_withdraw
+  UNION SELECT DISTINCT 'weth_vault_deposit', block_number FROM weth_vault_deposit
+  UNION SELECT DISTINCT 'weth_vault_withdraw', block_number FROM weth_vault_withdraw),
+p AS (SELECT table_name, lag(block_number) OVER (PARTITION BY table_name ORDER BY block_number) AS b1,
+             block_number AS b2 FROM b WHERE block_number IS NOT NULL)
+SELECT table_name, b1 AS gap_start_block, b2 AS gap_end_block, b2 - b1 - 1 AS missing_blocks
+FROM p WHERE b1 IS NOT NULL AND b2 - b1 > 3600"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH l AS (
+  SELECT 'usdc_vault_deposit' AS table_name, max(_peerdb_synced_at) AS latest FROM usdc_vault_deposit
+  UNION ALL SELECT 'usdc_vault_withdraw', max(_peerdb_synced_at) FROM usdc_vault_withdraw
+  UNION ALL SELECT 'weth_vault_deposit', max(_peerdb_synced_at) FROM weth_vault_deposit
+  UNION ALL SELECT 'weth_vault_withdraw', max(_peerdb_synced_at) FROM weth_vault_withdraw
+  UNION ALL SELECT 'loose_market_supply', max(_peerdb_synced_at) FROM loose_market_supply),
+a AS (SELECT table_name, latest,
+             CAST(floor((epoch_us(TIMESTAMPTZ '2025-05-10 00:00:00+00') - epoch_us(latest)) / 1000000.0) AS BIGINT) AS age
+      FROM l)
+SELECT table_name, latest AS latest_synced_at, age AS age_seconds,
+       CASE WHEN latest IS NULL OR age > 86400 THEN 'stale' ELSE 'fresh' END AS status
+FROM a"""
+
+EVENT_TABLE_RETYPE_SQL = """
+WITH t AS (
+  SELECT rindexer_id, lower(trim(contract_address)) AS contract_address,
+         CASE WHEN octet_length(id) = 32 THEN '0x' || lower(hex(id)) END AS id,
+         lower(trim(caller)) AS caller, lower(trim(on_behalf)) AS on_behalf,
+         CASE WHEN regexp_full_match(assets, '[0-9]{1,38}') THEN CAST(assets AS DECIMAL(38,0)) END AS assets,
+         CASE WHEN regexp_full_match(shares, '[0-9]{1,38}') THEN CAST(shares AS DECIMAL(38,0)) END AS shares,
+         lower(trim(tx_hash)) AS tx_hash, TRY_CAST(block_number AS BIGINT) AS block_number,
+         lower(trim(block_hash)) AS block_hash, network, TRY_CAST(tx_index AS INTEGER) AS tx_index,
+         TRY_CAST(log_index AS INTEGER) AS log_index, _peerdb_synced_at, _peerdb_is_deleted, _peerdb_version
+  FROM loose_market_supply)
+SELECT * FROM t
+WHERE regexp_full_match(contract_address, '0x[0-9a-f]{40}') AND regexp_full_match(caller, '0x[0-9a-f]{40}')
+  AND regexp_full_match(on_behalf, '0x[0-9a-f]{40}') AND regexp_full_match(tx_hash, '0x[0-9a-f]{64}')
+  AND regexp_full_match(block_hash, '0x[0-9a-f]{64}') AND id IS NOT NULL AND assets IS NOT NULL
+  AND shares IS NOT NULL AND block_number IS NOT NULL AND tx_index IS NOT NULL AND log_index IS NOT NULL"""
+
+
+# ---------------------------------------------------------------- user behaviour
+
+USER_DAILY_POSITIONS_SQL = f"""
+WITH f AS ({VAULT_FLOWS_SQL}),
+d AS (SELECT actor_address AS user_address, vault_asset, transaction_date, count(*) AS flows,
+             sum(assets_raw * flow_multiplier) AS net_raw
+      FROM f WHERE actor_address IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, sum(net_raw) OVER (PARTITION BY user_address, vault_asset ORDER BY transaction_date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM d)
+SELECT user_address, vault_asset, transaction_date, CAST(flows AS BIGINT) AS flows,
+       {_scaled('net_raw', _DEC)} AS day_net_assets, {_scaled('cum', _DEC)} AS cumulative_net_assets
+FROM c"""
+
+USER_COHORT_RETENTION_SQL = f"""
+WITH f AS ({VAULT_FLOWS_SQL}),
+uw AS (SELECT DISTINCT actor_address, CAST(date_trunc('week', transaction_date) AS DATE) AS week
+       FROM f WHERE actor_address IS NOT NULL),
+c AS (SELECT actor_address, min(week) AS cohort_week FROM uw GROUP BY 1),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1),
+a AS (SELECT c.cohort_week, CAST(datediff('day', c.cohort_week, uw.week) / 7 AS INTEGER) AS week_offset,
+             count(*) AS active_users
+      FROM uw JOIN c USING (actor_address) GROUP BY 1, 2)
+SELECT a.cohort_week, a.week_offset, CAST(s.cohort_size AS BIGINT) AS cohort_size,
+       CAST(a.active_users AS BIGINT) AS active_users, a.active_users / s.cohort_size AS retention
+FROM a JOIN s USING (cohort_week)"""
+
+FLOW_CONCENTRATION_SQL = f"""
+WITH f AS ({VAULT_FLOWS_SQL}),
+t AS (SELECT vault_asset, actor_address, sum(assets_raw) AS t FROM f
+      WHERE transaction_type = 'deposit' AND actor_address IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY vault_asset ORDER BY t DESC) AS rn,
+             count(*) OVER (PARTITION BY vault_asset) AS n FROM t)
+SELECT vault_asset, CAST(max(n) AS BIGINT) AS depositors,
+       {_scaled('sum(t)', "CASE vault_asset WHEN 'USDC' THEN 6 ELSE 18 END")} AS total_deposited,
+       CAST(sum(t) FILTER (WHERE rn <= ceil(n / 100.0)) AS DOUBLE) / CAST(sum(t) AS DOUBLE) AS top_1pct_share,
+       CAST(sum(t) FILTER (WHERE rn <= 10) AS DOUBLE) / CAST(sum(t) AS DOUBLE) AS top_10_share
+FROM r GROUP BY vault_asset"""
+
+VAULT_SHARE_PRICE_SQL = f"""
+WITH f AS ({VAULT_FLOWS_SQL})
+SELECT vault_asset, transaction_date, CAST(count(*) AS BIGINT) AS flows,
+       CAST(sum(assets_raw) AS DOUBLE) / CAST(sum(shares_raw) AS DOUBLE) AS share_price,
+       min(CAST(assets_raw AS DOUBLE) / CAST(shares_raw AS DOUBLE)) AS min_price,
+       max(CAST(assets_raw AS DOUBLE) / CAST(shares_raw AS DOUBLE)) AS max_price
+FROM f WHERE shares_raw > 0 GROUP BY vault_asset, transaction_date"""
