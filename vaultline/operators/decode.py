@@ -94,10 +94,8 @@ def check_and_decode(selected: DataFrame, shape: EventShape) -> DataFrame:
             helpers["_n_items"] = F.when(count.isNotNull() & (count <= room), count)
             ok = F.col("_off_items").isNotNull() & F.col("_n_items").isNotNull()
             dynamic_ok.append(ok)
-            first = F.col("_off_items") + 32
-
-            def item(i, first=first):
-                at = first + i * 96
+            def item(i):
+                at = F.col("_off_items") + 32 + i * 96
                 w_id, w_in, w_out = _word_at(h, at), _word_at(h, at + 32), _word_at(h, at + 64)
                 return F.struct(i.cast("int").alias("item_index"), bytes32_of(w_id).alias("market_id"),
                                 uint_of(w_in).alias("max_in"), uint_of(w_out).alias("max_out"),
