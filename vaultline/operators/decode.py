@@ -1,19 +1,23 @@
-"""Decoding selected logs into typed event rows, one event shape at a time.
+"""Decoding selected logs into typed event rows.
 
-``check_and_decode`` returns every log of the shape with its decoded payload,
-the first reason it cannot be decoded (``_reject``) and the amounts too large
-for DECIMAL(38,0) that were written as null (``_nulled``). Callers split that
-into the event table and the quarantine.
+``check_shapes`` returns every log of the given shapes with its decoded
+payload, the first reason it cannot be decoded (``_reject``) and the amounts
+too large for DECIMAL(38,0) that were written as null (``_nulled``). Callers
+split that into event tables and the quarantine.
+
+Each shape is one small projection of SQL expressions over the logs of its
+tables; several shapes are a union of such projections with one fixed column
+list, so each keeps its own compact generated code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.functions.abi import (address_of, byte_length, bytes32_of, data_is_hex, hex_body,
-                                     small_uint_of, topic_is_word, topic_word, uint_fits_decimal38,
-                                     uint_of, utf8_text, word, word_at_byte)
+from vaultline.functions.abi import (BYTE_LENGTH_SQL, DATA_IS_HEX_SQL, HEX_BODY_SQL, address_sql, bytes32_sql,
+                                     small_uint_sql, topic_is_word_sql, topic_sql, uint_fits_sql, uint_sql,
+                                     utf8_sql, word_at_sql, word_sql)
 from vaultline.specs import (ADDRESS, BYTES32, CAP_ARRAY, INT64, STRING, UINT256, EventShape,
                              tables_of_shape)
 
@@ -27,6 +31,11 @@ REJECT_BAD_DATA = "malformed_data"
 REJECT_SHORT_DATA = "short_data"
 REJECT_BAD_OFFSET = "bad_dynamic_offset"
 
+_SQL_TYPES = {ADDRESS: "STRING", BYTES32: "STRING", STRING: "STRING", UINT256: "DECIMAL(38,0)", INT64: "BIGINT"}
+_ITEM_TYPES = {"item_index": "INT", "market_id": "STRING", "max_in": "DECIMAL(38,0)", "max_out": "DECIMAL(38,0)"}
+_NULLED_TYPE = "array<struct<column:string,word:string>>"
+_NO_NULLED = f"CAST(array() AS {_NULLED_TYPE})"
+
 
 def payload_columns(shape: EventShape) -> list[str]:
     """Output payload columns of a shape, in ABI order."""
@@ -36,109 +45,115 @@ def payload_columns(shape: EventShape) -> list[str]:
     return cols
 
 
+def payload_types(shape: EventShape) -> dict[str, str]:
+    out: dict[str, str] = {}
+    for f in shape.fields:
+        out.update(_ITEM_TYPES if f.kind == CAP_ARRAY else {f.name: _SQL_TYPES[f.kind]})
+    return out
+
+
 def event_columns(shape: EventShape) -> list[str]:
     """Columns of a decoded event table."""
     head = list(ENVELOPE_HEAD) + (["table_name"] if shape.per_vault else [])
     return head + payload_columns(shape) + list(ENVELOPE_TAIL)
 
 
-def _static_value(kind: str, w: Column) -> Column:
-    if kind == ADDRESS:
-        return address_of(w)
-    if kind == BYTES32:
-        return bytes32_of(w)
-    if kind == UINT256:
-        return uint_of(w)
-    if kind == INT64:
-        return small_uint_of(w)
-    raise ValueError(kind)
-
-
-def _safe_offset(offset: Column, limit: Column) -> Column:
-    """An offset, or null when it points past ``limit`` bytes."""
-    return F.when(offset.isNotNull() & (offset <= limit), offset)
+def _nulled_entry(name: str, w: str) -> str:
+    return f"CASE WHEN NOT {uint_fits_sql(w)} THEN named_struct('column', '{name}', 'word', {w}) END"
 
 
-def _word_at(body: Column, byte_offset: Column) -> Column:
-    return body.substr((byte_offset * 2 + 1).cast("int"), F.lit(64))
-
-
-def check_and_decode(selected: DataFrame, shape: EventShape) -> DataFrame:
-    """Decode the logs of one shape; see the module docstring for the extra columns."""
-    logs = selected.where(F.col("table_name").isin(tables_of_shape(shape.key)))
-    base = logs.withColumn("_h", hex_body(F.col("data"))).withColumn("_nb", byte_length(F.col("_h")))
-    h, nb = F.col("_h"), F.col("_nb")
-    n_idx = len(shape.indexed)
-    n_words = len(shape.words)
-
-    dynamic_ok: list[Column] = []
-    values: dict[str, Column] = {}
-    nulled: list[Column] = []
-    helpers: dict[str, Column] = {}
+def _shape_sql(shape: EventShape):
+    """(helper columns, payload values, reject reason, nulled amounts, items) as SQL text."""
+    helpers: dict[str, str] = {}
+    values: dict[str, str] = {}
+    nulled: list[str] = []
+    dynamic_ok: list[str] = []
+    items = None
     for f in shape.fields:
-        w = topic_word(F.col("topics"), shape.topic_of(f.name)) if f.indexed else word(h, shape.word_of(f.name))
+        w = topic_sql(shape.topic_of(f.name)) if f.indexed else word_sql(shape.word_of(f.name))
         if f.kind == STRING:
-            off = _safe_offset(small_uint_of(w), nb - 32)
-            helpers[f"_off_{f.name}"] = off
-            length = small_uint_of(_word_at(h, F.col(f"_off_{f.name}")))
-            helpers[f"_len_{f.name}"] = _safe_offset(length, nb - 32 - F.col(f"_off_{f.name}"))
-            ok = F.col(f"_off_{f.name}").isNotNull() & F.col(f"_len_{f.name}").isNotNull()
+            off, length = f"_off_{f.name}", f"_len_{f.name}"
+            helpers[off] = f"CASE WHEN {small_uint_sql(w)} <= _nb - 32 THEN {small_uint_sql(w)} END"
+            n = small_uint_sql(word_at_sql(off))
+            helpers[length] = f"CASE WHEN {n} <= _nb - 32 - {off} THEN {n} END"
+            ok = f"({off} IS NOT NULL AND {length} IS NOT NULL)"
             dynamic_ok.append(ok)
-            start = (F.col(f"_off_{f.name}") * 2 + 65).cast("int")
-            values[f.name] = F.when(ok, utf8_text(h.substr(start, (F.col(f"_len_{f.name}") * 2).cast("int"))))
+            text = utf8_sql(f"substr(_h, CAST({off} * 2 + 65 AS INT), CAST({length} * 2 AS INT))")
+            values[f.name] = f"CASE WHEN {ok} THEN {text} END"
         elif f.kind == CAP_ARRAY:
-            off = _safe_offset(small_uint_of(w), nb - 32)
-            helpers["_off_items"] = off
-            count = small_uint_of(_word_at(h, F.col("_off_items")))
-            room = F.floor((nb - 32 - F.col("_off_items")) / 96)
-            helpers["_n_items"] = F.when(count.isNotNull() & (count <= room), count)
-            ok = F.col("_off_items").isNotNull() & F.col("_n_items").isNotNull()
+            helpers["_off_items"] = f"CASE WHEN {small_uint_sql(w)} <= _nb - 32 THEN {small_uint_sql(w)} END"
+            n = small_uint_sql(word_at_sql("_off_items"))
+            helpers["_n_items"] = f"CASE WHEN {n} <= floor((_nb - 32 - _off_items) / 96) THEN {n} END"
+            ok = "(_off_items IS NOT NULL AND _n_items IS NOT NULL)"
             dynamic_ok.append(ok)
-            def item(i):
-                at = F.col("_off_items") + 32 + i * 96
-                w_id, w_in, w_out = _word_at(h, at), _word_at(h, at + 32), _word_at(h, at + 64)
-                return F.struct(i.cast("int").alias("item_index"), bytes32_of(w_id).alias("market_id"),
-                                uint_of(w_in).alias("max_in"), uint_of(w_out).alias("max_out"),
-                                F.array_compact(F.array(
-                                    F.when(~uint_fits_decimal38(w_in), F.struct(F.lit("max_in").alias("column"), w_in.alias("word"))),
-                                    F.when(~uint_fits_decimal38(w_out), F.struct(F.lit("max_out").alias("column"), w_out.alias("word"))),
-                                )).alias("_nulled"))
-
-            values["_items"] = F.when(ok & (F.col("_n_items") > 0),
-                                      F.transform(F.sequence(F.lit(0).cast("long"), F.col("_n_items") - 1), item))
+            w_id, w_in, w_out = (word_at_sql(f"_off_items + 32 + i * 96 + {k}") for k in (0, 32, 64))
+            item = (f"named_struct('item_index', CAST(i AS INT), 'market_id', {bytes32_sql(w_id)}, "
+                    f"'max_in', {uint_sql(w_in)}, 'max_out', {uint_sql(w_out)}, "
+                    f"'_nulled', array_compact(array({_nulled_entry('max_in', w_in)}, {_nulled_entry('max_out', w_out)})))")
+            items = (f"CASE WHEN {ok} AND _n_items > 0 THEN "
+                     f"transform(sequence(CAST(0 AS BIGINT), _n_items - 1), i -> {item}) END")
+        elif f.kind == ADDRESS:
+            values[f.name] = address_sql(w)
+        elif f.kind == BYTES32:
+            values[f.name] = bytes32_sql(w)
+        elif f.kind == INT64:
+            values[f.name] = small_uint_sql(w)
         else:
-            values[f.name] = _static_value(f.kind, w)
-            if f.kind == UINT256:
-                nulled.append(F.when(~uint_fits_decimal38(w),
-                                     F.struct(F.lit(f.name).alias("column"), w.alias("word"))))
-
-    topics_ok = F.lit(True)
-    for i in range(1, n_idx + 1):
-        topics_ok = topics_ok & topic_is_word(F.col("topics"), i)
-    all_dynamic_ok = F.lit(True)
-    for ok in dynamic_ok:
-        all_dynamic_ok = all_dynamic_ok & ok
-    reject = (F.when(F.size("topics") < 1 + n_idx, F.lit(REJECT_TOO_FEW_TOPICS))
-              .when(~topics_ok, F.lit(REJECT_BAD_TOPIC))
-              .when(~data_is_hex(F.col("data")), F.lit(REJECT_BAD_DATA))
-              .when(nb < 32 * n_words, F.lit(REJECT_SHORT_DATA))
-              .when(~all_dynamic_ok, F.lit(REJECT_BAD_OFFSET)))
-
-    staged = base.withColumns(helpers) if helpers else base
-    empty_nulled = F.array().cast("array<struct<column:string,word:string>>")
-    decoded = staged.select(
-        "table_name", F.col("address").alias("contract_address"),
-        *[v.alias(k) for k, v in values.items()],
-        *ENVELOPE_TAIL,
-        reject.alias("_reject"),
-        (F.array_compact(F.array(*nulled)) if nulled else empty_nulled).alias("_nulled"),
-        "data", "topics")
-    if "_items" in values:
-        decoded = (decoded.withColumn("_item", F.explode_outer("_items"))
-                   .withColumn("_nulled", F.concat(F.col("_nulled"), F.coalesce(F.col("_item._nulled"), empty_nulled)))
-                   .select("*", *[F.col(f"_item.{c}").alias(c) for c in CAP_ITEM_COLUMNS])
-                   .drop("_items", "_item"))
-    return decoded
+            values[f.name] = uint_sql(w)
+            nulled.append(_nulled_entry(f.name, w))
+    n_idx, n_words = len(shape.indexed), len(shape.words)
+    topics_ok = " AND ".join([topic_is_word_sql(i) for i in range(1, n_idx + 1)]) or "true"
+    reject = (f"CASE WHEN size(topics) < {1 + n_idx} THEN '{REJECT_TOO_FEW_TOPICS}' "
+              f"WHEN NOT ({topics_ok}) THEN '{REJECT_BAD_TOPIC}' "
+              f"WHEN NOT ({DATA_IS_HEX_SQL}) THEN '{REJECT_BAD_DATA}' "
+              f"WHEN _nb < {32 * n_words} THEN '{REJECT_SHORT_DATA}' "
+              + (f"WHEN NOT ({' AND '.join(dynamic_ok)}) THEN '{REJECT_BAD_OFFSET}' " if dynamic_ok else "")
+              + "END")
+    nulled_sql = f"array_compact(array({', '.join(nulled)}))" if nulled else _NO_NULLED
+    return helpers, values, reject, nulled_sql, items
+
+
+def _shape_select(shape: EventShape, columns: dict[str, str]) -> str:
+    """One SELECT that checks and decodes the logs of one shape from ``{logs}``."""
+    helpers, values, reject, nulled, items = _shape_sql(shape)
+    tables = ", ".join(f"'{t}'" for t in tables_of_shape(shape.key))
+    source = (f"(SELECT *, {BYTE_LENGTH_SQL} AS _nb FROM "
+              f"(SELECT *, {HEX_BODY_SQL} AS _h FROM {{logs}} WHERE table_name IN ({tables})))")
+    first = {k: v for k, v in helpers.items() if k.startswith("_off_")}
+    second = {k: v for k, v in helpers.items() if not k.startswith("_off_")}
+    for level in (first, second):
+        if level:
+            source = f"(SELECT *, {', '.join(f'{v} AS {k}' for k, v in level.items())} FROM {source})"
+    own = dict(values)
+    if items is not None:
+        source = f"(SELECT *, explode_outer({items}) AS _item FROM {source})"
+        own.update({c: f"_item.{c}" for c in CAP_ITEM_COLUMNS})
+        nulled = f"concat({nulled}, coalesce(_item._nulled, {_NO_NULLED}))"
+    payload = [f"{own[c] if c in own else f'CAST(NULL AS {t})'} AS {c}" for c, t in columns.items()]
+    return (f"SELECT table_name, address AS contract_address, {', '.join(payload)}, "
+            f"{', '.join(ENVELOPE_TAIL)}, {reject} AS _reject, {nulled} AS _nulled, data, topics FROM {source}")
+
+
+def check_shapes(selected: DataFrame, shapes) -> DataFrame:
+    """Check and decode the logs of several shapes; columns a shape lacks are null on its rows.
+
+    The decoder of every shape is SQL text, and all of them form one
+    ``UNION ALL`` statement over the selected logs, so building it costs one
+    parse and one analysis however many shapes there are.
+    """
+    shapes = list(shapes)
+    columns: dict[str, str] = {}
+    for s in shapes:
+        for c, t in payload_types(s).items():
+            columns.setdefault(c, t)
+    statement = " UNION ALL ".join(_shape_select(s, columns) for s in shapes)
+    escaped = statement.replace("{", "{{").replace("}", "}}").replace("{{logs}}", "{logs}")
+    return selected.sparkSession.sql(escaped, logs=selected)
+
+
+def check_and_decode(selected: DataFrame, shape: EventShape) -> DataFrame:
+    """Check and decode the logs of one shape."""
+    return check_shapes(selected, [shape])
 
 
 def decoded_rows(checked: DataFrame, shape: EventShape) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Log ingestion: select subscribed logs once, decode each shape, write tables and quarantine.
+"""Log ingestion: select subscribed logs once, decode every shape in one pass, write tables.
 
 Layout under the output folder:
 
 * ``selected/table_name=<t>/`` the selected, deduplicated logs, landed once;
-* ``events/<shape>/table_name=<t>/`` one event table per subscription;
-* ``quarantine/<shape>/`` logs that cannot be decoded and amounts too large
-  for DECIMAL(38,0), with the reason and the raw hex.
+* ``events/table_name=<t>/`` one event table per subscription. All shapes are
+  decoded in a single plan whose schema is the union of their columns, so the
+  selection is scanned once, rows are numbered with one shuffle and all tables
+  are written by one job; each table reads back with its own columns
+  (``read_events``), the others being null and costing nothing in Parquet;
+* ``quarantine/`` logs that cannot be decoded and amounts too large for
+  DECIMAL(38,0), with the reason and the raw hex.
 
 Every write overwrites its own folder, so running again on the same input
 rewrites the same tables.
@@ -13,28 +17,20 @@ rewrites the same tables.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from vaultline.functions.numbering import number_in_chain_order
-from vaultline.operators.decode import (check_and_decode, decoded_rows, event_columns,
-                                        nulled_values, rejected_logs)
+from vaultline.operators.decode import (check_and_decode, check_shapes, decoded_rows, event_columns, nulled_values,
+                                        payload_columns, rejected_logs)
 from vaultline.sources.logs import log_select
-from vaultline.specs import CAP_ARRAY, SHAPES, SHAPES_BY_KEY, EventShape, tables_of_shape
+from vaultline.specs import SHAPES, SHAPES_BY_KEY, EventShape, tables_of_shape
 
 COUNT_COLUMNS = ("table_name", "rows_written", "rows_rejected", "values_nulled")
-
-
-def chain_order(shape: EventShape) -> list[str]:
-    cols = ["block_number", "tx_index", "log_index"]
-    if any(f.kind == CAP_ARRAY for f in shape.fields):
-        cols.append("item_index")
-    return cols + ["block_hash"]
+ENVELOPE_TAIL = ("tx_hash", "block_number", "block_hash", "network", "tx_index", "log_index")
 
 
 def decode_in_plan(selected: DataFrame, shape: EventShape) -> DataFrame:
@@ -42,66 +38,103 @@ def decode_in_plan(selected: DataFrame, shape: EventShape) -> DataFrame:
     return decoded_rows(check_and_decode(selected, shape), shape)
 
 
-def numbered_events(checked: DataFrame, shape: EventShape) -> DataFrame:
-    rows = decoded_rows(checked, shape)
-    numbered = number_in_chain_order(rows, ["table_name"], chain_order(shape))
-    cols = event_columns(shape)
-    return numbered.select(*cols, *([] if "table_name" in cols else ["table_name"]))
+def union_payload_columns(shapes) -> list[str]:
+    seen: list[str] = []
+    for s in shapes:
+        for c in payload_columns(s):
+            if c not in seen:
+                seen.append(c)
+    return seen
 
 
-def write_shape(selected: DataFrame, shape: EventShape, out_root: str) -> None:
-    """Decode one shape, write its event tables and its quarantine."""
-    checked = check_and_decode(selected, shape).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (numbered_events(checked, shape).write.mode("overwrite")
-         .partitionBy("table_name").parquet(event_path(out_root, shape.key)))
-        quarantine = rejected_logs(checked).unionByName(nulled_values(checked))
-        quarantine.write.mode("overwrite").parquet(quarantine_path(out_root, shape.key))
-    finally:
-        checked.unpersist()
+def check_all(selected: DataFrame, shapes=SHAPES) -> DataFrame:
+    """Every shape checked and decoded in one plan, columns unioned by name."""
+    return check_shapes(selected, shapes)
+
+
+def numbered_events(checked: DataFrame, shapes, id_offset: int = 0) -> DataFrame:
+    """Decodable rows numbered 1, 2, ... per table in chain order (plus ``id_offset``)."""
+    rows = checked.where(F.col("_reject").isNull())
+    order = ["block_number", "tx_index", "log_index"]
+    if "item_index" in rows.columns:
+        order.append("item_index")
+    numbered = number_in_chain_order(rows, ["table_name"], order + ["block_hash"])
+    if id_offset:
+        numbered = numbered.withColumn("rindexer_id", F.col("rindexer_id") + F.lit(id_offset))
+    payload = [c for c in union_payload_columns(shapes) if c in rows.columns]
+    return numbered.select("rindexer_id", "contract_address", "table_name", *payload, *ENVELOPE_TAIL)
+
+
+def _chain_sorted(df: DataFrame) -> DataFrame:
+    """Range-partition on (table, block) and sort, so each table's files cover narrow block ranges.
 
+    With AQE the range partitions are sized to the data: a small table lands in
+    one file, a large one in many, each with tight block-number statistics.
+    """
+    order = ["table_name", "block_number", "tx_index", "log_index"]
+    return df.repartitionByRange("table_name", "block_number").sortWithinPartitions(*order)
 
-def event_path(out_root: str, shape_key: str) -> str:
-    return f"{out_root}/events/{shape_key}"
 
+def write_decoded(checked: DataFrame, shapes, events_path: str, quarantine_path: str,
+                  id_offset: int = 0) -> None:
+    """Write the event tables (partitioned by table) and the quarantine of checked logs.
 
-def quarantine_path(out_root: str, shape_key: str) -> str:
-    return f"{out_root}/quarantine/{shape_key}"
+    The checked rows are written once next to the quarantine and read back:
+    the decoder's plan is large, and cutting the lineage there keeps the
+    numbering and quarantine plans small and lets each be planned once.
+    """
+    spark = checked.sparkSession
+    staged = f"{quarantine_path}_checked"
+    checked.write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
+    (_chain_sorted(numbered_events(rows, shapes, id_offset)).write.mode("overwrite")
+     .partitionBy("table_name").parquet(events_path))
+    quarantine = rejected_logs(rows).unionByName(nulled_values(rows))
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+
+
+def events_path(out_root: str) -> str:
+    return f"{out_root}/events"
+
+
+def quarantine_path(out_root: str) -> str:
+    return f"{out_root}/quarantine"
+
+
+def write_shape(selected: DataFrame, shape: EventShape, out_root: str) -> None:
+    """Decode one shape and write its event tables and quarantine."""
+    write_decoded(check_and_decode(selected, shape), [shape], events_path(out_root), quarantine_path(out_root))
 
 
 def read_events(spark: SparkSession, out_root: str, shape_key: str) -> DataFrame:
     """A decoded event table as written, with the shape's columns."""
     shape = SHAPES_BY_KEY[shape_key]
-    return spark.read.parquet(event_path(out_root, shape_key)).select(*event_columns(shape))
+    return (spark.read.parquet(events_path(out_root))
+            .where(F.col("table_name").isin(tables_of_shape(shape_key)))
+            .select(*event_columns(shape)))
 
 
 def land_selected(logs: DataFrame, subs: DataFrame, out_root: str) -> str:
     """Select and deduplicate subscribed logs once and write them by table."""
     path = f"{out_root}/selected"
-    log_select(logs, subs).write.mode("overwrite").partitionBy("table_name").parquet(path)
+    _chain_sorted(log_select(logs, subs)).write.mode("overwrite").partitionBy("table_name").parquet(path)
     return path
 
 
-def _readable(spark: SparkSession, path: str) -> bool:
+def _read_or_empty(spark: SparkSession, path: str, cols: str) -> DataFrame:
+    names = [c.split()[0] for c in cols.split(",")]
     try:
-        spark.read.parquet(path).schema
-        return True
+        return spark.read.parquet(path).select(*names)
     except AnalysisException:
-        return False
+        return spark.createDataFrame([], cols)
 
 
-def ingest_counts(spark: SparkSession, subs: DataFrame, out_root: str, shapes=SHAPES) -> DataFrame:
-    """Rows written, rejected and nulled per subscribed table, zeros included."""
-    written_parts = [spark.read.parquet(event_path(out_root, s.key)).select("table_name", "block_hash", "log_index")
-                     for s in shapes if _readable(spark, event_path(out_root, s.key))]
-    empty = spark.createDataFrame([], "table_name string, block_hash string, log_index int")
-    written = reduce(DataFrame.unionByName, written_parts, empty)
+def ingest_counts(spark: SparkSession, subs: DataFrame, out_root: str) -> DataFrame:
+    """Logs written, rejected and values nulled per subscribed table, zeros included."""
+    written = _read_or_empty(spark, events_path(out_root), "table_name string, block_hash string, log_index int")
     written_counts = (written.groupBy("table_name")
                       .agg(F.count_distinct("block_hash", "log_index").alias("rows_written")))
-    quarantine = reduce(DataFrame.unionByName, [
-        spark.read.parquet(quarantine_path(out_root, s.key)).select("table_name", "reason")
-        for s in shapes if _readable(spark, quarantine_path(out_root, s.key))],
-        spark.createDataFrame([], "table_name string, reason string"))
+    quarantine = _read_or_empty(spark, quarantine_path(out_root), "table_name string, reason string")
     q_counts = quarantine.groupBy("table_name").agg(
         F.count_if(F.col("reason") != F.lit("value_above_decimal38")).alias("rows_rejected"),
         F.count_if(F.col("reason") == F.lit("value_above_decimal38")).alias("values_nulled"))
@@ -111,18 +144,8 @@ def ingest_counts(spark: SparkSession, subs: DataFrame, out_root: str, shapes=SH
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS[1:]]))
 
 
-def log_ingest(spark: SparkSession, logs: DataFrame, subs: DataFrame, out_root: str,
-               parallel_jobs: int = 8) -> DataFrame:
+def log_ingest(spark: SparkSession, logs: DataFrame, subs: DataFrame, out_root: str) -> DataFrame:
     """Decode every subscribed log into its event table and report counts per table."""
-    selected_path = land_selected(logs, subs, out_root)
-    selected = spark.read.parquet(selected_path)
-
-    def run(shape: EventShape) -> None:
-        part = selected.where(F.col("table_name").isin(tables_of_shape(shape.key)))
-        write_shape(part, shape, out_root)
-
-    # the shapes are independent jobs over disjoint partitions of the landed
-    # selection; submitting them together lets small shapes share the cluster
-    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        list(pool.map(run, SHAPES))
+    selected = spark.read.parquet(land_selected(logs, subs, out_root))
+    write_decoded(check_all(selected), SHAPES, events_path(out_root), quarantine_path(out_root))
     return ingest_counts(spark, subs, out_root)

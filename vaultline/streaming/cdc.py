@@ -53,7 +53,9 @@ def cdc_apply_stream(spark: SparkSession, changes: DataFrame, out_root: str, che
                 stored = winners.limit(0)
             merged = merge_winners(stored, winners).withColumn(BUCKET, _bucket_of())
             staging = f"{out_root}/_staging/batch_id={batch_id}"
-            merged.write.mode("overwrite").partitionBy("table_name", BUCKET).parquet(staging)
+            # one task per (table, bucket) so each bucket folder gets one file per batch
+            (merged.repartition("table_name", BUCKET)
+             .write.mode("overwrite").partitionBy("table_name", BUCKET).parquet(staging))
         finally:
             winners.unpersist()
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

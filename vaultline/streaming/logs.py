@@ -9,18 +9,13 @@ same files instead of adding copies.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.amounts import block_time
-from vaultline.functions.numbering import number_in_chain_order
-from vaultline.operators.decode import check_and_decode, decoded_rows, event_columns, nulled_values, rejected_logs
-from vaultline.plans.ingest import chain_order, event_path, ingest_counts, quarantine_path
+from vaultline.plans.ingest import check_all, events_path, ingest_counts, quarantine_path, write_decoded
 from vaultline.sources.logs import LOG_KEY, matched_logs
-from vaultline.specs import SHAPES, shape_of_table
+from vaultline.specs import SHAPES
 from vaultline.streaming.common import run_available
 
 # Row ids of streamed tables are the batch id times this plus the row's number
@@ -28,35 +23,17 @@ from vaultline.streaming.common import run_available
 BATCH_ID_STRIDE = 1 << 32
 
 
-def _write_batch_shape(batch: DataFrame, shape, out_root: str, batch_id: int) -> None:
-    checked = check_and_decode(batch, shape)
-    rows = number_in_chain_order(decoded_rows(checked, shape), ["table_name"], chain_order(shape))
-    rows = rows.withColumn("rindexer_id", F.col("rindexer_id") + F.lit(batch_id * BATCH_ID_STRIDE))
-    cols = event_columns(shape)
-    (rows.select(*cols, *([] if "table_name" in cols else ["table_name"]))
-     .write.mode("overwrite").partitionBy("table_name")
-     .parquet(f"{event_path(out_root, shape.key)}/batch_id={batch_id}"))
-    (rejected_logs(checked).unionByName(nulled_values(checked))
-     .write.mode("overwrite").parquet(f"{quarantine_path(out_root, shape.key)}/batch_id={batch_id}"))
-
-
 def log_ingest_stream(spark: SparkSession, logs: DataFrame, subs: DataFrame, out_root: str,
-                      checkpoint: str, parallel_jobs: int = 8) -> DataFrame:
+                      checkpoint: str) -> DataFrame:
     """Decode subscribed logs as they land; counts per table once the stream has caught up."""
     deduped = matched_logs(logs, subs).dropDuplicates(list(LOG_KEY))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tables = [r[0] for r in batch.select("table_name").distinct().collect()]
-            shapes = {shape_of_table(t).key: shape_of_table(t) for t in tables}
-            with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-                list(pool.map(lambda s: _write_batch_shape(batch, s, out_root, batch_id), shapes.values()))
-        finally:
-            batch.unpersist()
+        write_decoded(check_all(batch), SHAPES, f"{events_path(out_root)}/batch_id={batch_id}",
+                      f"{quarantine_path(out_root)}/batch_id={batch_id}", batch_id * BATCH_ID_STRIDE)
 
     run_available(deduped.writeStream.foreachBatch(per_batch), checkpoint)
-    return ingest_counts(spark, subs, out_root, SHAPES)
+    return ingest_counts(spark, subs, out_root)
 
 
 def stream_hourly_log_counts(spark: SparkSession, logs: DataFrame, subs: DataFrame, out_root: str,
