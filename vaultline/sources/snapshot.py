@@ -16,10 +16,10 @@ from vaultline.sources.tables import schema_of
 
 def block_bounds(spark: SparkSession, url: str, table: str, properties: dict,
                  column: str = "block_number") -> tuple[int, int]:
-    bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
-                             properties=properties).collect()[0]
-    return int(bounds["LO"] if "LO" in bounds else bounds["lo"] or 0), int(
-        bounds["HI"] if "HI" in bounds else bounds["hi"] or 0)
+    row = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
+                          properties=properties).collect()[0].asDict()
+    values = {k.lower(): v for k, v in row.items()}
+    return int(values["lo"] or 0), int(values["hi"] or 0)
 
 
 def snapshot_load(spark: SparkSession, url: str, table: str, properties: dict, num_partitions: int = 64,
