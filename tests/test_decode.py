@@ -8,7 +8,7 @@ from tests.brute_decode import decode
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from vaultline import jobs
-from vaultline.operators import reference_sql as ref
+from vaultline.operators import equivalent_sql as ref
 from vaultline.operators.decode import event_columns, payload_columns
 from vaultline.specs import CAP_ARRAY, SHAPES, tables_of_shape
 

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from vaultline import jobs
-from vaultline.operators import reference_sql as ref
+from vaultline.operators import equivalent_sql as ref
 
 CASES = [
     "log_select", "nonempty_tables", "log_landing_audit", "cdc_replicate", "change_feed_audit",
