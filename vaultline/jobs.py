@@ -74,19 +74,23 @@ def stg_weth_withdrawals(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- fact and marts
 
 
-def flows_in_plan(spark: SparkSession, root: str) -> DataFrame:
-    """The flow fact as a lazy plan over the four replicated vault tables."""
+def flows_in_plan(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """The flow fact as a lazy plan over the four replicated vault tables.
+
+    ``columns`` names the replicated columns the caller needs (all by default);
+    the rest are never read.
+    """
     use_utc(spark)
-    return flow_ops.vault_flows(read_vault_tables(spark, root))
+    return flow_ops.vault_flows(read_vault_tables(spark, root), columns)
 
 
 def daily_in_plan(spark: SparkSession, root: str) -> DataFrame:
     """Daily mart with exact raw sums, as a lazy plan."""
-    return mart_ops.daily_summary_with_raw(flows_in_plan(spark, root))
+    return mart_ops.daily_summary_with_raw(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
 def users_in_plan(spark: SparkSession, root: str) -> DataFrame:
-    return mart_ops.user_activity(flows_in_plan(spark, root))
+    return mart_ops.user_activity(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
 def vault_flows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -149,12 +153,12 @@ def vault_utilization(spark: SparkSession, root: str, as_of: str = "2025-05-09",
 
 def transaction_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Size distribution per asset and transaction type."""
-    return report_ops.transaction_sizes(flows_in_plan(spark, root))
+    return report_ops.transaction_sizes(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
 def large_transactions(spark: SparkSession, root: str, as_of: str = "2025-05-09", days: int = 7) -> DataFrame:
     """Recent large flows with a USD estimate."""
-    return report_ops.large_transactions(flows_in_plan(spark, root), as_of, days)
+    return report_ops.large_transactions(flows_in_plan(spark, root, flow_ops.MART_INPUT + ("tx_hash", "log_index")), as_of, days)
 
 
 def cross_vault_users(spark: SparkSession, root: str) -> DataFrame:
@@ -550,37 +554,37 @@ def refresh_all(spark: SparkSession, root: str, warehouse: str | None = None) ->
 
 def user_daily_positions(spark: SparkSession, root: str) -> DataFrame:
     """Running net position of every user per vault over the days they acted."""
-    return behaviour_ops.user_daily_positions(flows_in_plan(spark, root))
+    return behaviour_ops.user_daily_positions(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
 def user_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Weekly first-action cohorts and their activity in later weeks."""
-    return behaviour_ops.user_cohort_retention(flows_in_plan(spark, root))
+    return behaviour_ops.user_cohort_retention(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
 def flow_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Deposit share of the top 1% and top 10 depositors per vault."""
-    return behaviour_ops.flow_concentration(flows_in_plan(spark, root))
+    return behaviour_ops.flow_concentration(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
 def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Connected clusters of addresses that act for one another."""
-    return behaviour_ops.wallet_clusters(spark, flows_in_plan(spark, root))
+    return behaviour_ops.wallet_clusters(spark, flows_in_plan(spark, root, flow_ops.MART_INPUT + ("owner", "receiver")))
 
 
 def approx_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users and depositors per day and asset."""
-    return behaviour_ops.approx_daily_unique_users(flows_in_plan(spark, root))
+    return behaviour_ops.approx_daily_unique_users(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
 def approx_transaction_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Approximate size percentiles per asset and type."""
-    return behaviour_ops.approx_transaction_sizes(flows_in_plan(spark, root))
+    return behaviour_ops.approx_transaction_sizes(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
 def vault_share_price(spark: SparkSession, root: str) -> DataFrame:
     """Daily implied share price per vault."""
-    return behaviour_ops.vault_share_price(flows_in_plan(spark, root))
+    return behaviour_ops.vault_share_price(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
 # ---------------------------------------------------------------- streaming

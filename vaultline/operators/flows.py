@@ -22,23 +22,41 @@ FLOW_COLUMNS = (
 EVENT_KEY = ("vault_asset", "transaction_type", "rindexer_id")
 
 
-def vault_events(tables: dict[str, DataFrame]) -> DataFrame:
-    """All replicated vault rows in one layout, tagged with asset and type.
+# Replicated columns a flow can carry, with their types.
+EVENT_COLUMNS = {
+    "contract_address": "string", "sender": "string", "owner": "string", "receiver": "string",
+    "assets": "decimal(38,0)", "shares": "decimal(38,0)", "tx_hash": "string", "block_number": "bigint",
+    "block_hash": "string", "tx_index": "int", "log_index": "int", "_peerdb_synced_at": "timestamp",
+}
+# What the marts and most reports read: everything else can stay unread.
+MART_INPUT = ("contract_address", "sender", "assets", "shares", "block_number")
+
+
+def vault_events(tables: dict[str, DataFrame], columns=None) -> DataFrame:
+    """All replicated vault rows in one layout, tagged with table, asset and type.
 
     Unioning before the live-row rule lets one exchange, keyed on
-    (asset, type, id), resolve the versions of all four tables.
+    (asset, type, id), resolve the versions of all four tables. ``columns``
+    limits the payload that is read; the others become null literals, so the
+    latest-version aggregate carries, and the scan reads, only what the
+    caller needs.
     """
+    keep = set(EVENT_COLUMNS) if columns is None else set(columns)
     parts = []
     for v in VAULTS:
         for kind, name in (("deposit", v.deposit_table), ("withdrawal", v.withdraw_table)):
             df = tables[name]
-            receiver = F.col("receiver") if kind == "withdrawal" else F.lit(None).cast("string")
+
+            def col(c, df=df, kind=kind):
+                if c in keep and (c != "receiver" or kind == "withdrawal"):
+                    return F.col(c)
+                return F.lit(None).cast(EVENT_COLUMNS[c])
+
             parts.append(df.select(
                 F.lit(name).alias("table_name"),
                 F.lit(v.asset).alias("vault_asset"), F.lit(kind).alias("transaction_type"),
-                "rindexer_id", "contract_address", "sender", "owner", receiver.alias("receiver"),
-                "assets", "shares", "tx_hash", "block_number", "block_hash", "tx_index",
-                "log_index", "_peerdb_synced_at", "_peerdb_is_deleted", "_peerdb_version"))
+                "rindexer_id", *[col(c).alias(c) for c in EVENT_COLUMNS],
+                "_peerdb_is_deleted", "_peerdb_version"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -70,6 +88,6 @@ def conform_flows(live: DataFrame) -> DataFrame:
     )
 
 
-def vault_flows(tables: dict[str, DataFrame]) -> DataFrame:
-    """The flow fact from the four replicated vault tables."""
-    return conform_flows(live_rows(vault_events(tables), EVENT_KEY))
+def vault_flows(tables: dict[str, DataFrame], columns=None) -> DataFrame:
+    """The flow fact from the four replicated vault tables (``columns``: see ``vault_events``)."""
+    return conform_flows(live_rows(vault_events(tables, columns), EVENT_KEY))
