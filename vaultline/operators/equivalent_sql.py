@@ -341,7 +341,8 @@ FROM l GROUP BY landing_date"""
 
 # ---------------------------------------------------------------- change feed
 
-_VALID_JSON = "coalesce(json_valid(_peerdb_data) AND json_type(_peerdb_data) = 'OBJECT', false)"
+_VALID_JSON = ("CASE WHEN coalesce(json_valid(_peerdb_data), false) "
+               "THEN json_type(_peerdb_data) = 'OBJECT' ELSE false END")
 
 
 def _digits(expr: str) -> str:
@@ -367,7 +368,7 @@ WITH p AS (
          TRY_CAST(json_extract_string(_peerdb_data, '$.tx_index') AS INTEGER) AS tx_index,
          TRY_CAST(json_extract_string(_peerdb_data, '$.log_index') AS INTEGER) AS log_index,
          _peerdb_timestamp AS version, _peerdb_record_type = 2 AS is_deleted
-  FROM change_records WHERE {_VALID_JSON}),
+  FROM (SELECT * FROM change_records WHERE {_VALID_JSON})),
 w AS (SELECT * FROM p WHERE rindexer_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY table_name, rindexer_id ORDER BY version DESC, is_deleted DESC) = 1)
 SELECT table_name, rindexer_id, contract_address, sender, owner, receiver, assets, shares, tx_hash, block_number,
@@ -503,7 +504,7 @@ FLOW_CONCENTRATION_SQL = f"""
 WITH f AS ({VAULT_FLOWS_SQL}),
 t AS (SELECT vault_asset, actor_address, sum(assets_raw) AS t FROM f
       WHERE transaction_type = 'deposit' AND actor_address IS NOT NULL GROUP BY ALL),
-r AS (SELECT *, row_number() OVER (PARTITION BY vault_asset ORDER BY t DESC) AS rn,
+r AS (SELECT *, row_number() OVER (PARTITION BY vault_asset ORDER BY t DESC NULLS LAST) AS rn,
              count(*) OVER (PARTITION BY vault_asset) AS n FROM t)
 SELECT vault_asset, CAST(max(n) AS BIGINT) AS depositors,
        {_scaled('sum(t)', "CASE vault_asset WHEN 'USDC' THEN 6 ELSE 18 END")} AS total_deposited,
