@@ -75,18 +75,17 @@ def _chain_sorted(df: DataFrame) -> DataFrame:
     return df.repartitionByRange("table_name", "block_number").sortWithinPartitions(*order)
 
 
-def write_decoded(checked: DataFrame, shapes, events_path: str, quarantine_path: str,
+def write_decoded(checked: DataFrame, shapes, events_path: str, quarantine_path: str, staging: str,
                   id_offset: int = 0) -> None:
     """Write the event tables (partitioned by table) and the quarantine of checked logs.
 
-    The checked rows are written once next to the quarantine and read back:
+    The checked rows are written once to ``staging`` and read back:
     the decoder's plan is large, and cutting the lineage there keeps the
     numbering and quarantine plans small and lets each be planned once.
     """
     spark = checked.sparkSession
-    staged = f"{quarantine_path}_checked"
-    checked.write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
+    checked.write.mode("overwrite").parquet(staging)
+    rows = spark.read.parquet(staging)
     (_chain_sorted(numbered_events(rows, shapes, id_offset)).write.mode("overwrite")
      .partitionBy("table_name").parquet(events_path))
     quarantine = rejected_logs(rows).unionByName(nulled_values(rows))
@@ -103,7 +102,8 @@ def quarantine_path(out_root: str) -> str:
 
 def write_shape(selected: DataFrame, shape: EventShape, out_root: str) -> None:
     """Decode one shape and write its event tables and quarantine."""
-    write_decoded(check_and_decode(selected, shape), [shape], events_path(out_root), quarantine_path(out_root))
+    write_decoded(check_and_decode(selected, shape), [shape], events_path(out_root), quarantine_path(out_root),
+                  f"{out_root}/_checked")
 
 
 def read_events(spark: SparkSession, out_root: str, shape_key: str) -> DataFrame:
@@ -147,5 +147,6 @@ def ingest_counts(spark: SparkSession, subs: DataFrame, out_root: str) -> DataFr
 def log_ingest(spark: SparkSession, logs: DataFrame, subs: DataFrame, out_root: str) -> DataFrame:
     """Decode every subscribed log into its event table and report counts per table."""
     selected = spark.read.parquet(land_selected(logs, subs, out_root))
-    write_decoded(check_all(selected), SHAPES, events_path(out_root), quarantine_path(out_root))
+    write_decoded(check_all(selected), SHAPES, events_path(out_root), quarantine_path(out_root),
+                  f"{out_root}/_checked")
     return ingest_counts(spark, subs, out_root)

@@ -30,7 +30,8 @@ def log_ingest_stream(spark: SparkSession, logs: DataFrame, subs: DataFrame, out
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_decoded(check_all(batch), SHAPES, f"{events_path(out_root)}/batch_id={batch_id}",
-                      f"{quarantine_path(out_root)}/batch_id={batch_id}", batch_id * BATCH_ID_STRIDE)
+                      f"{quarantine_path(out_root)}/batch_id={batch_id}",
+                      f"{out_root}/_checked/batch_id={batch_id}", batch_id * BATCH_ID_STRIDE)
 
     run_available(deduped.writeStream.foreachBatch(per_batch), checkpoint)
     return ingest_counts(spark, subs, out_root)
