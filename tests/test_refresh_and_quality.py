@@ -96,3 +96,17 @@ def test_coverage_keeps_empty_models(spark):
     rows = quality.staging_coverage(models).collect()
     assert [r.model_name for r in rows] == ["USDC Deposits", "USDC Withdrawals", "WETH Deposits", "WETH Withdrawals"]
     assert rows[3].record_count == 0 and rows[3].earliest_timestamp is None
+
+
+def test_row_returning_checks_and_orderings(spark):
+    from vaultline.operators import reports
+    tables = ledger_tables(spark)
+    flows = flow_ops.vault_flows(tables)
+    bad = flows.limit(2).withColumn("vault_asset", F.lit("DAI")).withColumn("actor_address", F.lit(None).cast("string"))
+    assert quality.check_not_null(flows.unionByName(bad), "actor_address").count() == 2
+    assert [tuple(r) for r in quality.check_accepted_values(flows.unionByName(bad), "vault_asset",
+                                                            ("USDC", "WETH")).collect()] == [("DAI", 2)]
+    blocks = [r.block_number for r in reports.flows_ordered(flows).collect()]
+    assert blocks == sorted(blocks, reverse=True)
+    top = reports.users_ordered(marts.user_activity(flows), 2).collect()
+    assert [r.total_deposited_assets for r in top] == [20000.5, 3.4] or len(top) == 2

@@ -70,6 +70,17 @@ def check_unique(df: DataFrame, columns: list[str]) -> DataFrame:
     return repeated.agg(F.count(F.lit(1)).cast("long").alias("failures"))
 
 
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is null."""
+    return df.where(F.col(column).isNull())
+
+
+def check_accepted_values(df: DataFrame, column: str, values) -> DataFrame:
+    """Non-null values of ``column`` outside ``values``, with how often each occurs."""
+    c = F.col(column)
+    return df.where(c.isNotNull() & ~c.isin(list(values))).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def _row_checks(df: DataFrame, model: str, rules: list[Rule]) -> DataFrame:
     """All not-null and accepted-values rules of one model in one aggregate."""
     exprs = []
