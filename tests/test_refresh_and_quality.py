@@ -109,4 +109,4 @@ def test_row_returning_checks_and_orderings(spark):
     blocks = [r.block_number for r in reports.flows_ordered(flows).collect()]
     assert blocks == sorted(blocks, reverse=True)
     top = reports.users_ordered(marts.user_activity(flows), 2).collect()
-    assert [r.total_deposited_assets for r in top] == [20000.5, 3.4] or len(top) == 2
+    assert [r.total_deposited_assets for r in top] == [20000.5, 100.0]
