@@ -157,3 +157,23 @@ def test_fee_history_and_total_assets(spark, tables_dir, events):
                          max((r["new_total_assets"] for r in rs if r["new_total_assets"] is not None), default=None),
                          exact(r["fee_shares"] for r in rs)))
     assert_same_rows(jobs.vault_total_assets_daily(spark, tables_dir).collect(), expected)
+
+
+def test_market_utilization_daily(spark, tables_dir, events):
+    kinds = {"supply": "core_supply", "withdraw": "core_withdraw", "borrow": "core_borrow", "repay": "core_repay"}
+    days = defaultdict(lambda: {k: [] for k in kinds})
+    for k, shape in kinds.items():
+        for r in events(shape):
+            days[(r["id"], block_day(r["block_number"]))][k].append(r["assets"])
+    expected = []
+    for mid in {m for m, _ in days}:
+        supplied = borrowed = 0
+        for day in sorted(d for m, d in days if m == mid):
+            g = {k: exact(v) for k, v in days[(mid, day)].items()}
+            ns = None if g["supply"] is None or g["withdraw"] is None else g["supply"] - g["withdraw"]
+            nb = None if g["borrow"] is None or g["repay"] is None else g["borrow"] - g["repay"]
+            supplied = None if supplied is None or ns is None or abs(supplied + ns) > LIMIT else supplied + ns
+            borrowed = None if borrowed is None or nb is None or abs(borrowed + nb) > LIMIT else borrowed + nb
+            util = borrowed / supplied if supplied and supplied > 0 and borrowed is not None else None
+            expected.append((mid, day, ns, nb, supplied, borrowed, util))
+    assert_same_rows(jobs.market_utilization_daily(spark, tables_dir).collect(), expected)

@@ -638,3 +638,8 @@ def stream_large_transactions(spark: SparkSession, root: str, out_root: str | No
     work = out_root or new_work_dir(spark, "stream_large_transactions")
     events = flow_ops.vault_events(_vault_streams(spark, root))
     return stream_alerts.stream_large_transactions(spark, events, f"{work}/tables", f"{work}/_checkpoint")
+
+
+def market_utilization_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Running supplied and borrowed balances per lending market and their ratio, day by day."""
+    return lending_ops.market_utilization_daily(market_daily_activity(spark, root))

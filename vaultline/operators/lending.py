@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.amounts import block_date, block_time, exact_sum_or_zero
@@ -122,3 +122,26 @@ def borrower_positions(borrow: DataFrame, repay: DataFrame, liquidate: DataFrame
                   exact_sum_or_zero(F.when(is_["liquidate"], F.col("b")))).alias("liquidated_shares"))
     return agg.withColumn("net_borrow_shares", F.try_subtract(
         F.try_subtract("borrowed_shares", "repaid_shares"), F.col("liquidated_shares")))
+
+
+def market_utilization_daily(daily_activity: DataFrame) -> DataFrame:
+    """Running supplied and borrowed balances per market and the borrowed share of supply.
+
+    Balances start at zero at the first indexed block and add each active
+    day's net supply (supplied minus withdrawn) and net borrow (borrowed minus
+    repaid). A balance is null from the first day whose net amount is unknown
+    or whose running sum passes 10^38 - 1, and stays null after it. The window partition of a market holds one row per
+    active day, so it stays small however busy the market is.
+    """
+    upto = Window.partitionBy("market_id").orderBy("activity_date").rowsBetween(Window.unboundedPreceding, 0)
+
+    def balance(col):
+        unknown = F.max(F.col(col).isNull().cast("int")).over(upto)
+        return F.when(unknown == 0, F.try_sum(col).over(upto))
+
+    out = daily_activity.select("market_id", "activity_date", "net_supply_assets", "net_borrow_assets",
+                                balance("net_supply_assets").alias("supplied_balance"),
+                                balance("net_borrow_assets").alias("borrowed_balance"))
+    return out.withColumn("utilization", F.when(
+        F.col("supplied_balance") > 0,
+        F.col("borrowed_balance").cast("double") / F.col("supplied_balance").cast("double")))
