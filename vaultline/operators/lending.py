@@ -135,13 +135,20 @@ def market_utilization_daily(daily_activity: DataFrame) -> DataFrame:
     """
     upto = Window.partitionBy("market_id").orderBy("activity_date").rowsBetween(Window.unboundedPreceding, 0)
 
-    def balance(col):
-        unknown = F.max(F.col(col).isNull().cast("int")).over(upto)
-        return F.when(unknown == 0, F.try_sum(col).over(upto))
-
-    out = daily_activity.select("market_id", "activity_date", "net_supply_assets", "net_borrow_assets",
-                                balance("net_supply_assets").alias("supplied_balance"),
-                                balance("net_borrow_assets").alias("borrowed_balance"))
+    running = daily_activity.select(
+        "market_id", "activity_date", "net_supply_assets", "net_borrow_assets",
+        F.try_sum("net_supply_assets").over(upto).alias("_s"),
+        F.max(F.col("net_supply_assets").isNull().cast("int")).over(upto).alias("_s_unknown"),
+        F.try_sum("net_borrow_assets").over(upto).alias("_b"),
+        F.max(F.col("net_borrow_assets").isNull().cast("int")).over(upto).alias("_b_unknown"))
+    # once a running sum has been null (unknown day or overflow) it stays null
+    flagged = running.select(
+        "market_id", "activity_date", "net_supply_assets", "net_borrow_assets", "_s", "_b",
+        F.max((F.col("_s").isNull() | (F.col("_s_unknown") > 0)).cast("int")).over(upto).alias("_s_bad"),
+        F.max((F.col("_b").isNull() | (F.col("_b_unknown") > 0)).cast("int")).over(upto).alias("_b_bad"))
+    out = flagged.select("market_id", "activity_date", "net_supply_assets", "net_borrow_assets",
+                         F.when(F.col("_s_bad") == 0, F.col("_s")).alias("supplied_balance"),
+                         F.when(F.col("_b_bad") == 0, F.col("_b")).alias("borrowed_balance"))
     return out.withColumn("utilization", F.when(
         F.col("supplied_balance") > 0,
         F.col("borrowed_balance").cast("double") / F.col("supplied_balance").cast("double")))
