@@ -458,13 +458,13 @@ FROM a"""
 
 EVENT_TABLE_RETYPE_SQL = """
 WITH t AS (
-  SELECT rindexer_id, lower(trim(contract_address)) AS contract_address,
+  SELECT rindexer_id, lower(regexp_replace(contract_address, '^\\s+|\\s+$', '', 'g')) AS contract_address,
          CASE WHEN octet_length(id) = 32 THEN '0x' || lower(hex(id)) END AS id,
-         lower(trim(caller)) AS caller, lower(trim(on_behalf)) AS on_behalf,
+         lower(regexp_replace(caller, '^\\s+|\\s+$', '', 'g')) AS caller, lower(regexp_replace(on_behalf, '^\\s+|\\s+$', '', 'g')) AS on_behalf,
          CASE WHEN regexp_full_match(assets, '[0-9]{1,38}') THEN CAST(assets AS DECIMAL(38,0)) END AS assets,
          CASE WHEN regexp_full_match(shares, '[0-9]{1,38}') THEN CAST(shares AS DECIMAL(38,0)) END AS shares,
-         lower(trim(tx_hash)) AS tx_hash, TRY_CAST(block_number AS BIGINT) AS block_number,
-         lower(trim(block_hash)) AS block_hash, network, TRY_CAST(tx_index AS INTEGER) AS tx_index,
+         lower(regexp_replace(tx_hash, '^\\s+|\\s+$', '', 'g')) AS tx_hash, TRY_CAST(block_number AS BIGINT) AS block_number,
+         lower(regexp_replace(block_hash, '^\\s+|\\s+$', '', 'g')) AS block_hash, network, TRY_CAST(tx_index AS INTEGER) AS tx_index,
          TRY_CAST(log_index AS INTEGER) AS log_index, _peerdb_synced_at, _peerdb_is_deleted, _peerdb_version
   FROM loose_market_supply)
 SELECT * FROM t

@@ -23,7 +23,9 @@ AMOUNT_COLUMNS = ("assets", "shares")
 
 def _typing() -> tuple[dict[str, Column], Column]:
     """Typed value of each column and the list of failed rules of a row."""
-    typed: dict[str, Column] = {c: F.lower(F.trim(F.col(c))) for c in ADDRESS_COLUMNS + HASH_COLUMNS}
+    # surrounding white space of any kind (spaces, tabs, line breaks) is removed
+    typed: dict[str, Column] = {c: F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+                                for c in ADDRESS_COLUMNS + HASH_COLUMNS}
     typed["id"] = F.when(F.length("id") == 32, F.concat(F.lit("0x"), F.lower(F.hex("id"))))
     for c in AMOUNT_COLUMNS:
         typed[c] = F.when(F.col(c).rlike("^[0-9]{1,38}$"), F.col(c).try_cast("decimal(38,0)"))
