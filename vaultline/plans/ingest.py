@@ -65,7 +65,7 @@ def numbered_events(checked: DataFrame, shapes, id_offset: int = 0) -> DataFrame
     return numbered.select("rindexer_id", "contract_address", "table_name", *payload, *ENVELOPE_TAIL)
 
 
-def _chain_sorted(df: DataFrame) -> DataFrame:
+def chain_sorted(df: DataFrame) -> DataFrame:
     """Range-partition on (table, block) and sort, so each table's files cover narrow block ranges.
 
     With AQE the range partitions are sized to the data: a small table lands in
@@ -85,8 +85,8 @@ def write_decoded(checked: DataFrame, shapes, events_path: str, quarantine_path:
     """
     spark = checked.sparkSession
     checked.write.mode("overwrite").parquet(staging)
-    rows = spark.read.parquet(staging)
-    (_chain_sorted(numbered_events(rows, shapes, id_offset)).write.mode("overwrite")
+    rows = spark.read.schema(checked.schema).parquet(staging)
+    (chain_sorted(numbered_events(rows, shapes, id_offset)).write.mode("overwrite")
      .partitionBy("table_name").parquet(events_path))
     quarantine = rejected_logs(rows).unionByName(nulled_values(rows))
     quarantine.write.mode("overwrite").parquet(quarantine_path)
@@ -114,11 +114,12 @@ def read_events(spark: SparkSession, out_root: str, shape_key: str) -> DataFrame
             .select(*event_columns(shape)))
 
 
-def land_selected(logs: DataFrame, subs: DataFrame, out_root: str) -> str:
-    """Select and deduplicate subscribed logs once and write them by table."""
+def land_selected(logs: DataFrame, subs: DataFrame, out_root: str) -> DataFrame:
+    """Select and deduplicate subscribed logs once, write them by table and read them back."""
     path = f"{out_root}/selected"
-    _chain_sorted(log_select(logs, subs)).write.mode("overwrite").partitionBy("table_name").parquet(path)
-    return path
+    selected = log_select(logs, subs)
+    chain_sorted(selected).write.mode("overwrite").partitionBy("table_name").parquet(path)
+    return selected.sparkSession.read.schema(selected.schema).parquet(path)
 
 
 def _read_or_empty(spark: SparkSession, path: str, cols: str) -> DataFrame:
@@ -146,7 +147,7 @@ def ingest_counts(spark: SparkSession, subs: DataFrame, out_root: str) -> DataFr
 
 def log_ingest(spark: SparkSession, logs: DataFrame, subs: DataFrame, out_root: str) -> DataFrame:
     """Decode every subscribed log into its event table and report counts per table."""
-    selected = spark.read.parquet(land_selected(logs, subs, out_root))
+    selected = land_selected(logs, subs, out_root)
     write_decoded(check_all(selected), SHAPES, events_path(out_root), quarantine_path(out_root),
                   f"{out_root}/_checked")
     return ingest_counts(spark, subs, out_root)

@@ -39,7 +39,7 @@ def cdc_apply_stream(spark: SparkSession, changes: DataFrame, out_root: str, che
     replicas = f"{out_root}/replicas"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_changes(batch)
+        parsed = parse_changes(batch).persist()
         unparsable(parsed).write.mode("overwrite").parquet(f"{out_root}/unparsable/batch_id={batch_id}")
         winners = latest_changes(parsed).withColumn(BUCKET, _bucket_of()).persist()
         try:
@@ -58,6 +58,7 @@ def cdc_apply_stream(spark: SparkSession, changes: DataFrame, out_root: str, che
              .write.mode("overwrite").partitionBy("table_name", BUCKET).parquet(staging))
         finally:
             winners.unpersist()
+            parsed.unpersist()
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("table_name", BUCKET).parquet(replicas))
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.amounts import block_time
-from vaultline.plans.ingest import check_all, events_path, ingest_counts, quarantine_path, write_decoded
+from vaultline.plans.ingest import (chain_sorted, check_all, events_path, ingest_counts, quarantine_path,
+                                    write_decoded)
 from vaultline.sources.logs import LOG_KEY, matched_logs
 from vaultline.specs import SHAPES
 from vaultline.streaming.common import run_available
@@ -29,7 +30,14 @@ def log_ingest_stream(spark: SparkSession, logs: DataFrame, subs: DataFrame, out
     deduped = matched_logs(logs, subs).dropDuplicates(list(LOG_KEY))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_decoded(check_all(batch), SHAPES, f"{events_path(out_root)}/batch_id={batch_id}",
+        # land the batch by table first, as the batch ingest does: each shape's
+        # decoder then reads only its own tables' files, and the batch's
+        # lineage (with the deduplication state) runs once
+        landed = f"{out_root}/_landed/batch_id={batch_id}"
+        chain_sorted(batch).write.mode("overwrite").partitionBy("table_name").parquet(landed)
+        # read with the written schema, so an empty batch reads back as no rows
+        selected = spark.read.schema(batch.schema).parquet(landed)
+        write_decoded(check_all(selected), SHAPES, f"{events_path(out_root)}/batch_id={batch_id}",
                       f"{quarantine_path(out_root)}/batch_id={batch_id}",
                       f"{out_root}/_checked/batch_id={batch_id}", batch_id * BATCH_ID_STRIDE)
 
