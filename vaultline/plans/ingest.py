@@ -17,7 +17,6 @@ rewrites the same tables.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
