@@ -120,3 +120,26 @@ def test_column_profile_matches_python(spark, tables_dir):
             assert p.narrowest_type == "BINARY"
         else:
             assert p.max_length is None and p.narrowest_type == declared
+
+
+def test_retype_table_for_another_shape(spark):
+    from vaultline.operators.retype import retype_table
+    from vaultline.specs import SHAPES_BY_KEY
+    # made-up loosely typed vault deposits: one clean row and one row per broken rule
+    a, h = "0x" + "ab" * 20, "0x" + "cd" * 32
+    base = dict(rindexer_id=1, contract_address=f"\t{a.upper()} ", sender=a, owner=a, assets="42", shares="7",
+                tx_hash=h, block_number="100", block_hash=h, network="ethereum", tx_index="1", log_index="2",
+                _peerdb_synced_at=None, _peerdb_is_deleted=False, _peerdb_version=1)
+    broken = [dict(base, rindexer_id=2, assets="1e3"), dict(base, rindexer_id=3, shares="9" * 39),
+              dict(base, rindexer_id=4, owner=h), dict(base, rindexer_id=5, tx_index=str(2**31)),
+              dict(base, rindexer_id=6, assets=" 42")]
+    schema = ("rindexer_id long, contract_address string, sender string, owner string, assets string, "
+              "shares string, tx_hash string, block_number string, block_hash string, network string, "
+              "tx_index string, log_index string, _peerdb_synced_at timestamp, _peerdb_is_deleted boolean, "
+              "_peerdb_version long")
+    loose = spark.createDataFrame([tuple(r.values()) for r in [base, *broken]], schema)
+    good, bad = retype_table(loose, SHAPES_BY_KEY["vault_deposit"])
+    rows = good.collect()
+    assert [r.rindexer_id for r in rows] == [1] and rows[0].contract_address == a and str(rows[0].assets) == "42"
+    assert {r.rindexer_id: r.failed_rules for r in bad.collect()} == {
+        2: ["assets"], 3: ["shares"], 4: ["owner"], 5: ["tx_index"], 6: ["assets"]}

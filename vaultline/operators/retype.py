@@ -11,57 +11,85 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TYPED_SUPPLY_COLUMNS = (
-    "rindexer_id", "contract_address", "id", "caller", "on_behalf", "assets", "shares", "tx_hash",
-    "block_number", "block_hash", "network", "tx_index", "log_index", "_peerdb_synced_at",
-    "_peerdb_is_deleted", "_peerdb_version",
-)
-ADDRESS_COLUMNS = ("contract_address", "caller", "on_behalf")
+from vaultline.specs import ADDRESS, BYTES32, INT64, SHAPES_BY_KEY, UINT256, EventShape
+
+ENVELOPE_HEAD = ("rindexer_id", "contract_address")
+ENVELOPE_TAIL = ("tx_hash", "block_number", "block_hash", "network", "tx_index", "log_index",
+                 "_peerdb_synced_at", "_peerdb_is_deleted", "_peerdb_version")
 HASH_COLUMNS = ("tx_hash", "block_hash")
-AMOUNT_COLUMNS = ("assets", "shares")
 
 
-def _typing() -> tuple[dict[str, Column], Column]:
-    """Typed value of each column and the list of failed rules of a row."""
+def typed_columns(shape: EventShape) -> list[str]:
+    """Columns of a retyped event table: the envelope around the shape's payload."""
+    return list(ENVELOPE_HEAD) + [f.name for f in shape.fields] + list(ENVELOPE_TAIL)
+
+
+TYPED_SUPPLY_COLUMNS = tuple(typed_columns(SHAPES_BY_KEY["core_supply"]))
+
+
+def _clean(c: str) -> Column:
     # surrounding white space of any kind (spaces, tabs, line breaks) is removed
-    typed: dict[str, Column] = {c: F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
-                                for c in ADDRESS_COLUMNS + HASH_COLUMNS}
-    typed["id"] = F.when(F.length("id") == 32, F.concat(F.lit("0x"), F.lower(F.hex("id"))))
-    for c in AMOUNT_COLUMNS:
-        typed[c] = F.when(F.col(c).rlike("^[0-9]{1,38}$"), F.col(c).try_cast("decimal(38,0)"))
-    typed["block_number"] = F.col("block_number").try_cast("bigint")
-    typed["tx_index"] = F.col("tx_index").try_cast("int")
-    typed["log_index"] = F.col("log_index").try_cast("int")
-    checks = {
-        **{c: typed[c].rlike("^0x[0-9a-f]{40}$") for c in ADDRESS_COLUMNS},
-        **{c: typed[c].rlike("^0x[0-9a-f]{64}$") for c in HASH_COLUMNS},
-        "id": typed["id"].isNotNull(),
-        **{c: typed[c].isNotNull() for c in AMOUNT_COLUMNS},
-        "block_number": typed["block_number"].isNotNull(),
-        "tx_index": typed["tx_index"].isNotNull(),
-        "log_index": typed["log_index"].isNotNull(),
-    }
+    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+
+
+def _typing(schema: T.StructType, shape: EventShape) -> tuple[dict[str, Column], Column]:
+    """Typed value of each column and the list of failed rules of a row."""
+    kinds = {f.name: f.kind for f in shape.fields}
+    types = {f.name: f.dataType for f in schema.fields}
+    typed: dict[str, Column] = {}
+    checks: dict[str, Column] = {}
+    for c in ["contract_address"] + [n for n, k in kinds.items() if k == ADDRESS]:
+        typed[c] = _clean(c)
+        checks[c] = typed[c].rlike("^0x[0-9a-f]{40}$")
+    for c in HASH_COLUMNS:
+        typed[c] = _clean(c)
+        checks[c] = typed[c].rlike("^0x[0-9a-f]{64}$")
+    for c in (n for n, k in kinds.items() if k == BYTES32):
+        if isinstance(types.get(c), T.BinaryType):
+            typed[c] = F.when(F.length(c) == 32, F.concat(F.lit("0x"), F.lower(F.hex(c))))
+        else:
+            typed[c] = F.when(_clean(c).rlike("^0x[0-9a-f]{64}$"), _clean(c))
+        checks[c] = typed[c].isNotNull()
+    for c in (n for n, k in kinds.items() if k == UINT256):
+        text = F.col(c).cast("string")
+        typed[c] = F.when(text.rlike("^[0-9]{1,38}$"), text.try_cast("decimal(38,0)"))
+        checks[c] = typed[c].isNotNull()
+    for c in ["block_number"] + [n for n, k in kinds.items() if k == INT64]:
+        typed[c] = F.col(c).try_cast("bigint")
+        checks[c] = typed[c].isNotNull()
+    for c in ("tx_index", "log_index"):
+        typed[c] = F.col(c).try_cast("int")
+        checks[c] = typed[c].isNotNull()
     failed = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
                                        for name, ok in checks.items()]))
     return typed, failed
 
 
-def retype_supply(loose: DataFrame) -> tuple[DataFrame, DataFrame]:
+def retype_table(loose: DataFrame, shape: EventShape) -> tuple[DataFrame, DataFrame]:
     """(typed rows that pass every rule, rejected rows as loaded with ``failed_rules``).
 
-    One projection computes both the typed values and the failures, so the
-    two outputs come from a single scan of the input.
+    Addresses and hashes are trimmed and lower-cased and must have 40 or 64 hex
+    digits; bytes32 values must be 32 bytes (binary) or ``0x`` + 64 hex digits
+    (text); amounts must be 1 to 38 ASCII digits; block numbers must fit
+    BIGINT and indexes INT. One projection computes both the typed values and
+    the failures, so the two outputs come from a single scan of the input.
     """
-    typed, failed = _typing()
+    typed, failed = _typing(loose.schema, shape)
+    columns = typed_columns(shape)
     full = loose.select(*[F.col(c).alias(f"_raw_{c}") for c in loose.columns],
-                        *[typed.get(c, F.col(c)).alias(c) for c in TYPED_SUPPLY_COLUMNS],
+                        *[typed.get(c, F.col(c)).alias(c) for c in columns],
                         failed.alias("_failed"))
-    good = full.where(F.size("_failed") == 0).select(*TYPED_SUPPLY_COLUMNS)
+    good = full.where(F.size("_failed") == 0).select(*columns)
     bad = full.where(F.size("_failed") > 0).select(
         *[F.col(f"_raw_{c}").alias(c) for c in loose.columns], F.col("_failed").alias("failed_rules"))
     return good, bad
 
 
+def retype_supply(loose: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Retype the loosely typed lending-core supply table."""
+    return retype_table(loose, SHAPES_BY_KEY["core_supply"])
+
+
 _INTEGER_TEXT = "^-?[0-9]+$"
 PROFILE_COLUMNS = ("column_name", "non_null_count", "null_count", "max_length", "narrowest_type")
 
