@@ -40,6 +40,7 @@ class Words(NamedTuple):
     """Word hashes of several texts; those of text i are ``hashes[offsets[i]:offsets[i + 1]]``.
 
     ``starts`` and ``ends`` are the words' places in ``data``, the bytes of all texts.
+    ``heads`` has one row of hashes for each length asked for: of the words' first bytes.
     """
 
     hashes: np.ndarray
@@ -47,6 +48,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    heads: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -77,8 +79,12 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(column: pa.Array, classes: np.ndarray = WORD_CLASSES, fold: np.ndarray = SAME) -> Words:
-    """Split each text into runs of one byte class and hash them after mapping bytes by ``fold``."""
+def hash_words(column: pa.Array, classes: np.ndarray = WORD_CLASSES, fold: np.ndarray = SAME,
+               heads: tuple[int, ...] = ()) -> Words:
+    """Split each text into runs of one byte class and hash them after mapping bytes by ``fold``.
+
+    ``heads`` are numbers of bytes; words are also hashed up to each of them.
+    """
     data, bounds = column_bytes(column)
     kind = classes[data]
     first = np.ones(len(data) + 1, bool)
@@ -90,6 +96,7 @@ def hash_words(column: pa.Array, classes: np.ndarray = WORD_CLASSES, fold: np.nd
     inside = kind[starts] > 0 if len(starts) else np.zeros(0, bool)
     starts, ends = starts[inside], ends[inside]
     hashes = np.empty(len(starts), np.uint64)
+    begun = np.empty((len(heads), len(starts)), np.uint64)
     at = 0
     while at < len(starts):
         low = starts[at]
@@ -99,9 +106,12 @@ def hash_words(column: pa.Array, classes: np.ndarray = WORD_CLASSES, fold: np.nd
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((fold[data[low:low + n]].astype(np.uint64) + np.uint64(1)) * _powers(bits, False)[:n], out=sums[1:])
         s, e = starts[at:to] - low, ends[at:to] - low
-        hashes[at:to] = mix((sums[e] - sums[s]) * _powers(bits, True)[s])
+        unit = _powers(bits, True)[s]
+        hashes[at:to] = mix((sums[e] - sums[s]) * unit)
+        for row, length in zip(begun, heads):
+            row[at:to] = mix((sums[np.minimum(e, s + length)] - sums[s]) * unit)
         at = to
-    return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data)
+    return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data, begun)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
