@@ -12,9 +12,10 @@ documents end there. Exact copies form one class before anything is compared.
 
 Candidates in a table key are compared on their full shingle sets. Keys with few
 classes compare each pair. In a larger key all classes are compared with a hub,
-the class that shares most keys with others. Classes that are still apart then
-meet others of their keys in small random groups, in each of their keys anew,
-until a round of that joins nothing. All of this is linear in the size of a key.
+the class that shares most keys with others. Then each key is dealt into random
+lots, anew in each round, and classes meet the hub of their lot unless they are
+connected already, until a round joins nothing. A round is linear in the size of
+a key.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from vaultline.session import ensure_checkpoint_dir
 
 #: Keys with at most so many classes compare all their pairs.
 SMALL_KEY = 8
+#: Classes in a lot of a larger key, about.
+LOT = 16
 
 
 def _sketch(batch: pa.RecordBatch, size: int, sketches: int, rows: int) -> pa.RecordBatch:
@@ -107,24 +110,14 @@ def _few(keys: DataFrame) -> DataFrame:
     return left.select("x", F.explode(F.slice("g", F.col("i") + 2, SMALL_KEY)).alias("y"))
 
 
-def _with_hubs(keys: DataFrame) -> DataFrame:
-    """Each class of a key beside the key's hub."""
-    hubs = keys.groupBy("key").agg(F.max(F.struct("hub", "node", "n_shingles")).alias("h"))
-    return keys.join(hubs, "key").where(F.col("node") != F.col("h.node")).select(
+def _with_hubs(keys: DataFrame, lots: Column) -> DataFrame:
+    """Each class of a key beside the hub of its lot, where their labels differ."""
+    dealt = keys.withColumn("lot", lots)
+    hubs = dealt.groupBy("key", "lot").agg(F.max(F.struct("hub", "node", "n_shingles", "label")).alias("h"))
+    return dealt.join(hubs, ["key", "lot"]).where(F.col("label") != F.col("h.label")).select(
         F.struct("node", "n_shingles").alias("x"), F.struct("h.node", "h.n_shingles").alias("y"))
 
 
-def _apart(keys: DataFrame, labels: DataFrame, salt: int) -> DataFrame:
-    """Pairs of classes from different components that meet in a small random group of their key."""
-    named = keys.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    split = named.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi")
-    lot = F.pmod(F.xxhash64("key", "node", F.lit(salt)), F.ceil(F.col("n_key") / (2 * SMALL_KEY)))
-    groups = named.join(split, "key", "left_semi").groupBy("key", lot.alias("lot")).agg(
-        F.collect_list(F.struct("node", "n_shingles", "label")).alias("g"))
-    one = groups.select("g", F.explode("g").alias("x"))
-    return one.select("x", F.explode(F.filter("g", lambda y: y["label"] > F.col("x.label"))).alias("y"))
-
-
 def _pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs a < b whose set sizes allow the similarity."""
     sizes = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
@@ -168,14 +161,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = keys.groupBy("node").agg(F.sum("n_key").alias("hub"))
     large = keys.where(F.col("n_key") > SMALL_KEY).join(hubs, "node").checkpoint()
     members = keys.select("node").distinct()
-    sets = shingle_sets(texts.join(members, texts.id == members.node, "left_semi")
-                        .select(F.col("id").alias("node"), "text"), shingle).dropDuplicates(["node"]).checkpoint()
-    tried = _pairs(_few(keys).unionByName(_with_hubs(large)), percent).checkpoint()
+    sets = shingle_sets(texts.join(members, texts.id == members.node, "left_semi").dropDuplicates(["id"])
+                        .select(F.col("id").alias("node"), "text"), shingle).checkpoint()
+    own = large.withColumn("label", F.col("node"))
+    tried = _pairs(_few(keys).unionByName(_with_hubs(own, F.lit(0))), percent).checkpoint()
     links = _confirmed(tried, sets, percent).checkpoint()
     labels = component_labels(links).checkpoint()
     salt = 0
     while True:
-        fresh = _pairs(_apart(large, labels, salt), percent).join(tried, ["a", "b"], "left_anti").checkpoint()
+        named = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        lots = F.pmod(F.xxhash64("key", "node", F.lit(salt)), F.ceil(F.col("n_key") / LOT))
+        fresh = _pairs(_with_hubs(named, lots), percent).join(tried, ["a", "b"], "left_anti").checkpoint()
         found = _confirmed(fresh, sets, percent).checkpoint()
         if found.isEmpty():
             break
