@@ -13,7 +13,7 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int, parts: int = 8) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int) -> DataFrame:
     """About ``most_rows`` rows (text, label) of labelled documents that are not held out.
 
     Rows are chosen by a hash of their id, so reruns agree. Equal texts count
@@ -27,4 +27,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     chosen = usable.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(1_000_000 * share))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
     return (rows.select("text", "label", F.sha2(F.coalesce("text", F.lit("")), 256).alias("print"))
-            .repartition(parts, "print").dropDuplicates(["print"]).select("text", "label").checkpoint())
+            .dropDuplicates(["print"]).select("text", "label").checkpoint())

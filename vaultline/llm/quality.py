@@ -25,6 +25,7 @@ from vaultline.llm.labelled import held_out, labelled_sample
 ROWS, SIZE, ONES, WINDOW, HIDDEN = 8192, 48, 6, 2, 24
 #: Labelled rows that the classifier is fitted on, about.
 SAMPLE_ROWS = 20_000
+SUMS = 8
 _DOCS = 256
 
 
@@ -52,7 +53,10 @@ def _rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def context_sums(sample: DataFrame) -> np.ndarray:
-    """For each row the sum of the index vectors around its words, over the sample."""
+    """For each row the sum of the index vectors around its words, over the sample.
+
+    At most ``SUMS`` tasks send a table of sums each, whatever the number of partitions.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, total = index_vectors(), np.zeros((ROWS, SIZE), np.float64)
         for batch in batches:
@@ -66,7 +70,7 @@ def context_sums(sample: DataFrame) -> np.ndarray:
                         for d in range(SIZE):
                             total[:, d] += np.bincount(to, index[other, d], ROWS)
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
-    parts = sample.select("text").mapInArrow(run, "sums binary").collect()
+    parts = sample.select("text").coalesce(SUMS).mapInArrow(run, "sums binary").collect()
     return sum((np.frombuffer(p["sums"], np.float32).reshape(ROWS, SIZE) for p in parts), np.zeros((ROWS, SIZE), np.float32))
 
 
