@@ -34,7 +34,7 @@ _NEXT = {a: b for kind in IDENTITIES for a, b in zip(kind, kind[1:] + kind[:1])}
 _TERMS = re.compile(rf"\b(?:{'|'.join(_NEXT)})\b")
 SAMPLE_ROWS = 20_000
 #: Words tell the classes apart when their z-score reaches this; at most so many are used.
-LEAST_Z, MOST_WORDS = 5.0, 5000
+LEAST_Z, MOST_WORDS = 5.0, 400
 #: Bytes of the word beginnings that count as features beside whole words.
 STEMS = (4, 5, 6, 7)
 #: A telling word is one feature when it occurs, one more when it occurs twice, and so on: one insulting stem may be
@@ -101,7 +101,7 @@ def _length(column: pa.Array) -> np.ndarray:
 
 
 def labelled_twins(sample: DataFrame, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of each sampled text, features of its twin, and its label."""
+    """Features of each sampled text, what changes of them in twins that differ, and the labels."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in w.blocks(batch, "text"):
@@ -117,18 +117,25 @@ def labelled_twins(sample: DataFrame, words: np.ndarray) -> tuple[np.ndarray, np
                   sample.mapInArrow(run, "own binary, twin binary, label int, length double").collect())
     length = np.array([r[3] for r in rows], np.float32)
 
-    def matrix(side: int) -> np.ndarray:
-        bits = np.frombuffer(b"".join(r[side] for r in rows), np.uint8).reshape(len(rows), -1)
-        held = np.unpackbits(bits, axis=1, count=LEVELS * len(words)) if len(words) else np.zeros((len(rows), 0))
-        return np.column_stack([held, length]).astype(np.float32)
-    return matrix(0), matrix(1), np.array([r[2] for r in rows], np.float64)
-
-
-def fit_weights(x: np.ndarray, twin: np.ndarray, y: np.ndarray, fairness: float, decay: float = 1e-3,
-                steps: int = 600) -> tuple[np.ndarray, float]:
-    """Logistic weights, with ``fairness`` times the mean squared difference between twins' logits."""
-    apart = (x - twin)[np.any(x != twin, axis=1)]
-    weights, bias = np.zeros(x.shape[1]), float(np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3))) if len(y) else -3.0
+    def matrix(sets: list[bytes], last: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(sets), LEVELS * len(words) + 1), np.float32)
+        if len(words) and sets:
+            bits = np.frombuffer(b"".join(sets), np.uint8).reshape(len(sets), -1)
+            out[:, :-1] = np.unpackbits(bits, axis=1, count=LEVELS * len(words))
+        out[:, -1] = last
+        return out
+    other = [i for i, r in enumerate(rows) if r[0] != r[1]]
+    apart = matrix([rows[i][0] for i in other], length[other]) - matrix([rows[i][1] for i in other], length[other])
+    return matrix([r[0] for r in rows], length), apart, np.array([r[2] for r in rows], np.float32)
+
+
+def fit_weights(x: np.ndarray, apart: np.ndarray, y: np.ndarray, fairness: float, decay: float = 1e-4,
+                steps: int = 400) -> tuple[np.ndarray, float]:
+    """Logistic weights, with ``fairness`` times the mean squared difference between twins' logits.
+
+    ``apart`` has the differences between the features of texts and of their twins.
+    """
+    weights, bias = np.zeros(x.shape[1], np.float32), float(np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3))) if len(y) else -3.0
     m, v = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for t in range(1, steps + 1 if len(y) else 1):
         error = 1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30))) - y
@@ -137,16 +144,16 @@ def fit_weights(x: np.ndarray, twin: np.ndarray, y: np.ndarray, fairness: float,
             slope += 2 * fairness * apart.T @ (apart @ weights) / len(apart)
         g = np.r_[slope, error.mean()]
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
-        move = 0.05 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
-        weights, bias = weights - move[:-1], bias - float(move[-1])
+        move = 0.1 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
+        weights, bias = (weights - move[:-1]).astype(np.float32), bias - float(move[-1])
     return weights, bias
 
 
 def fit(sample: DataFrame, fairness: float = 1.0) -> Model:
     """Fit on a bounded sample (text, label)."""
     words = telling_words(sample)
-    own, twin, y = labelled_twins(sample, words)
-    return Model(words, *fit_weights(own, twin, y, fairness))
+    own, apart, y = labelled_twins(sample, words)
+    return Model(words, *fit_weights(own, apart, y, fairness))
 
 
 def score_texts(column: pa.Array, model: Model) -> np.ndarray:
