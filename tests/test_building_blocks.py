@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.numbering import number_in_chain_order
 from vaultline.functions.selection import select_kth
-from vaultline.operators.behaviour import connected_components
+from vaultline.functions.components import component_labels
 
 
 def test_select_kth_matches_sorting(spark):
@@ -71,6 +71,15 @@ def test_connected_components_match_union_find(spark):
     edges += [("n0399", n) for n in nodes[300:330]]                          # a hot hub
     edges = [(min(a, b), max(a, b)) for a, b in edges if a != b]
     links = spark.createDataFrame(sorted(set(edges)), "a string, b string")
-    labels = {r.node: r.label for r in connected_components(spark, links).collect()}
+    labels = {r.node: r.label for r in component_labels(links).collect()}
     expected = _union_find(edges)
     assert labels == {n: min(m for m in expected if expected[m] == expected[n]) for n in expected}
+
+
+def test_a_long_chain_takes_few_rounds(spark):
+    order = [*range(2, 301), 1]
+    rounds = []
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    labels = component_labels(links, rounds=rounds).collect()
+    assert len(labels) == 300 and {r.label for r in labels} == {1}
+    assert len(rounds) <= 20

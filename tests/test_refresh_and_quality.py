@@ -21,7 +21,7 @@ def _scratch():
     return tempfile.mkdtemp(prefix="vaultline-test-", dir="/tmp")
 
 
-@pytest.mark.parametrize("cutoff", ["2025-01-15 00:00:00", "2025-03-01 00:00:00", "2025-05-01 12:00:00"])
+@pytest.mark.parametrize("cutoff", ["2020-01-01 00:00:00", "2025-03-01 00:00:00", "2025-05-01 12:00:00"])
 def test_upsert_equals_full_build(spark, tables_dir, cutoff):
     tables = read_vault_tables(spark, tables_dir)
     work = _scratch()

@@ -22,7 +22,7 @@ _TWO_POW_64 = str(2**64)
 
 HEX_BODY_SQL = "lower(substr(data, 3))"
 BYTE_LENGTH_SQL = "CAST(floor(length(_h) / 2) AS BIGINT)"
-DATA_IS_HEX_SQL = "data RLIKE '^0[xX][0-9a-fA-F]*$'"
+DATA_IS_HEX_SQL = "data RLIKE '^0[xX][0-9a-fA-F]*\\\\z'"
 
 
 def hex_body(data: Column) -> Column:
@@ -46,7 +46,7 @@ def topic_sql(index: int) -> str:
 
 
 def topic_is_word_sql(index: int) -> str:
-    return f"coalesce(get(topics, {index}) RLIKE '^0[xX][0-9a-fA-F]{{64}}$', false)"
+    return f"coalesce(get(topics, {index}) RLIKE '^0[xX][0-9a-fA-F]{{64}}\\\\z', false)"
 
 
 def address_sql(w: str) -> str:

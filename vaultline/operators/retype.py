@@ -40,19 +40,19 @@ def _typing(schema: T.StructType, shape: EventShape) -> tuple[dict[str, Column],
     checks: dict[str, Column] = {}
     for c in ["contract_address"] + [n for n, k in kinds.items() if k == ADDRESS]:
         typed[c] = _clean(c)
-        checks[c] = typed[c].rlike("^0x[0-9a-f]{40}$")
+        checks[c] = typed[c].rlike("^0x[0-9a-f]{40}\\z")
     for c in HASH_COLUMNS:
         typed[c] = _clean(c)
-        checks[c] = typed[c].rlike("^0x[0-9a-f]{64}$")
+        checks[c] = typed[c].rlike("^0x[0-9a-f]{64}\\z")
     for c in (n for n, k in kinds.items() if k == BYTES32):
         if isinstance(types.get(c), T.BinaryType):
             typed[c] = F.when(F.length(c) == 32, F.concat(F.lit("0x"), F.lower(F.hex(c))))
         else:
-            typed[c] = F.when(_clean(c).rlike("^0x[0-9a-f]{64}$"), _clean(c))
+            typed[c] = F.when(_clean(c).rlike("^0x[0-9a-f]{64}\\z"), _clean(c))
         checks[c] = typed[c].isNotNull()
     for c in (n for n, k in kinds.items() if k == UINT256):
         text = F.col(c).cast("string")
-        typed[c] = F.when(text.rlike("^[0-9]{1,38}$"), text.try_cast("decimal(38,0)"))
+        typed[c] = F.when(text.rlike("^[0-9]{1,38}\\z"), text.try_cast("decimal(38,0)"))
         checks[c] = typed[c].isNotNull()
     for c in ["block_number"] + [n for n, k in kinds.items() if k == INT64]:
         typed[c] = F.col(c).try_cast("bigint")
@@ -90,7 +90,7 @@ def retype_supply(loose: DataFrame) -> tuple[DataFrame, DataFrame]:
     return retype_table(loose, SHAPES_BY_KEY["core_supply"])
 
 
-_INTEGER_TEXT = "^-?[0-9]+$"
+_INTEGER_TEXT = "^-?[0-9]+\\z"
 PROFILE_COLUMNS = ("column_name", "non_null_count", "null_count", "max_length", "narrowest_type")
 
 

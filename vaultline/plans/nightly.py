@@ -45,9 +45,10 @@ def refresh_all(spark: SparkSession, tables: dict[str, DataFrame], staged: dict[
     daily_path = f"{warehouse}/daily_vault_summary"
     state_path = f"{warehouse}/{STATE}"
     if table_exists(spark, daily_path) and table_exists(spark, state_path):
-        since = spark.read.parquet(state_path).collect()[0]["synced_until"]
+        # as text in the session's time zone: a collected timestamp would be in the local one
+        since = spark.read.parquet(state_path).select(F.col("synced_until").cast("string")).first()[0]
         if since is not None:
-            upsert_touched_days(spark, tables, daily_path, since.isoformat(sep=" "),
+            upsert_touched_days(spark, tables, daily_path, since,
                                 f"{warehouse}/_staging/daily_vault_summary")
     else:
         write_daily(mart_ops.daily_vault_summary(flows), daily_path)

@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from vaultline.functions.amounts import block_date, month_key
@@ -52,8 +53,8 @@ def write_daily(daily: DataFrame, target: str, mode: str = "overwrite") -> None:
     sinks.monthly_table_sink(daily, target, "transaction_date", ["transaction_date", "vault_asset"], mode)
 
 
-def read_daily(spark: SparkSession, target: str) -> DataFrame:
-    return sinks.read_monthly_table(spark, target, mart_ops.DAILY_COLUMNS)
+def read_daily(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
+    return sinks.read_monthly_table(spark, target, mart_ops.DAILY_COLUMNS, schema)
 
 
 def append_after_high_water(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> None:
@@ -61,9 +62,10 @@ def append_after_high_water(spark: SparkSession, tables: dict[str, DataFrame], t
 
     An empty target has no latest date and takes every date.
     """
-    latest = spark.read.parquet(target).agg(F.max("transaction_date")).collect()[0][0]
+    daily = daily_from_tables(tables)
+    latest = read_daily(spark, target, daily.schema).agg(F.max("transaction_date")).collect()[0][0]
     floor = latest if latest is not None else dt.date.fromisoformat(_FLOOR_DATE)
-    new_rows = daily_from_tables(tables).where(F.col("transaction_date") > F.lit(floor))
+    new_rows = daily.where(F.col("transaction_date") > F.lit(floor))
     write_daily(new_rows, target, mode="append")
 
 
@@ -100,14 +102,14 @@ def upsert_changed(spark: SparkSession, events: DataFrame, changed: DataFrame, t
         relevant = events.join(in_months.unionByName(changed_ids).distinct(), list(EVENT_KEY), "left_semi")
         fresh = mart_ops.daily_vault_summary(
             conform_flows(live_rows(relevant.drop(sinks.MONTH), EVENT_KEY))).join(touched, key, "left_semi")
-        stored = spark.read.parquet(target)
+        stored = sinks.read_months(spark, target, fresh.schema)
         kept = (stored.where(F.col(sinks.MONTH).isin(touched_months))
                 .join(touched, key, "left_anti").drop(sinks.MONTH))
         write_daily(kept.select(*mart_ops.DAILY_COLUMNS).unionByName(fresh), staging)
     finally:
         touched.unpersist()
-    staged = spark.read.parquet(staging)
-    write_daily(staged.select(*mart_ops.DAILY_COLUMNS), target)
+    staged = sinks.read_months(spark, staging, fresh.schema)
+    write_daily(staged.select(*mart_ops.DAILY_COLUMNS), target, mode="months")
     present = {r[0] for r in staged.select(sinks.MONTH).distinct().collect()}
     empty = spark.createDataFrame([], staged.drop(sinks.MONTH).schema)
     for month in touched_months:
@@ -131,4 +133,4 @@ def two_load_refresh(spark: SparkSession, tables: dict[str, DataFrame], target:
         upsert_touched_days(spark, tables, target, cutoff, staging)
     else:
         append_after_high_water(spark, tables, target)
-    return read_daily(spark, target)
+    return read_daily(spark, target, daily_from_tables(tables).schema)

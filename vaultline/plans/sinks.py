@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from vaultline.functions.amounts import month_key
 
@@ -27,19 +28,26 @@ def monthly_table_sink(df: DataFrame, path: str, date_col: str, order: Sequence[
                        mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by the yyyymm month of ``date_col``, sorted by ``order``.
 
-    With dynamic partition overwrite only the months present in ``df`` are
-    replaced.
+    ``overwrite`` replaces the whole table, ``months`` only the months present
+    in ``df``, ``append`` nothing.
     """
     keyed = df.withColumn(MONTH, month_key(F.col(date_col)))
     sort_key = [MONTH, *order]
     (keyed.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite" if mode == "months" else mode)
+     .option("partitionOverwriteMode", "dynamic" if mode == "months" else "static")
      .partitionBy(MONTH).parquet(path))
 
 
-def read_monthly_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a month-partitioned table, dropping the partition column."""
-    df = spark.read.parquet(path)
+def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a month-partitioned table of the given columns, with its month; an empty table has no rows."""
+    return spark.read.schema(StructType([*schema.fields, StructField(MONTH, IntegerType())])).parquet(path)
+
+
+def read_monthly_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
+                       schema: StructType | None = None) -> DataFrame:
+    """Read a month-partitioned table, dropping the partition column. With ``schema`` it may be empty."""
+    df = read_months(spark, path, schema) if schema else spark.read.parquet(path)
     return df.select(*columns) if columns else df.drop(MONTH)
 
 

@@ -29,7 +29,7 @@ DELETE = 2
 
 
 def _amount(text):
-    return F.when(text.rlike("^[0-9]{1,38}$"), text.try_cast("decimal(38,0)"))
+    return F.when(text.rlike("^[0-9]{1,38}\\z"), text.try_cast("decimal(38,0)"))
 
 
 def parse_changes(changes: DataFrame) -> DataFrame:
