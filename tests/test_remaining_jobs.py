@@ -12,7 +12,10 @@ from tests.compare import assert_same_rows
 from tests.test_event_analytics import LIMIT, ORDER
 from vaultline import jobs
 from vaultline.operators import equivalent_sql as sql
-from vaultline.operators.decode import payload_columns
+from vaultline.operators.decode import event_columns, payload_columns
+from vaultline.plans.ingest import write_shape
+from vaultline.sources.cdc import is_json_object
+from vaultline.sources.logs import log_select
 from vaultline.specs import SHAPES_BY_KEY
 from vaultline.sources.tables import read_table
 
@@ -143,3 +146,20 @@ def test_retype_table_for_another_shape(spark):
     assert [r.rindexer_id for r in rows] == [1] and rows[0].contract_address == a and str(rows[0].assets) == "42"
     assert {r.rindexer_id: r.failed_rules for r in bad.collect()} == {
         2: ["assets"], 3: ["shares"], 4: ["owner"], 5: ["tx_index"], 6: ["assets"]}
+
+
+def test_payloads_must_be_one_strict_json_object(spark):
+    # made up for the test: valid objects first, then damaged or other JSON
+    good = ['{"rindexer_id": 1}', ' {"a": {"b": [1, null]}}\n', "{}"]
+    bad = ['{"rindexer_id": 1} trailing', "{'rindexer_id': 1}", '{"a": 1}, {"b": 2}', '{"a": 1}, "b": 2', '{"a": 1}}',
+           '{"a": 1', "[1]", "7", "null", "", None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(good + bad)], "i int, x string")
+    got = [r.ok for r in rows.select("i", is_json_object("x").alias("ok")).orderBy("i").collect()]
+    assert got == [True] * len(good) + [False] * len(bad)
+
+
+def test_event_without_logs_gives_an_empty_table(spark, tables_dir, tmp_path):
+    selected = log_select(read_table(spark, tables_dir, "chain_logs"), read_table(spark, tables_dir, "subscriptions"))
+    shape = SHAPES_BY_KEY["core_supply"]
+    got = write_shape(selected.where("false"), shape, str(tmp_path))
+    assert got.columns == event_columns(shape) and got.count() == 0

@@ -191,8 +191,7 @@ def _decode_job(spark: SparkSession, root: str, shape_key: str, out_root: str |
     logs, subs = _logs_and_subscriptions(spark, root)
     out_root = out_root or new_work_dir(spark, f"decode_{shape_key}")
     selected = log_sources.log_select(logs, subs, tables_of_shape(shape_key))
-    ingest.write_shape(selected, SHAPES_BY_KEY[shape_key], out_root)
-    return ingest.read_events(spark, out_root, shape_key)
+    return ingest.write_shape(selected, SHAPES_BY_KEY[shape_key], out_root)
 
 
 def log_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

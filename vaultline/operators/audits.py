@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.amounts import block_epoch_seconds
+from vaultline.sources.cdc import is_json_object
 
 LOG_KEY = ("network", "block_hash", "log_index")
 
@@ -65,7 +66,7 @@ def change_feed_audit(changes: DataFrame) -> DataFrame:
         F.count_if(F.col("_peerdb_record_type") == 0).alias("ins"),
         F.count_if(F.col("_peerdb_record_type") == 1).alias("upd"),
         F.count_if(F.col("_peerdb_record_type") == 2).alias("del"),
-        F.count_if(F.expr("json_object_keys(_peerdb_data)").isNull()).alias("bad"),
+        F.count_if(~is_json_object("_peerdb_data")).alias("bad"),
         F.min("_peerdb_timestamp").alias("lo"), F.max("_peerdb_timestamp").alias("hi"),
         F.min("_copies").alias("min_copies"))
     batches = per_uid.groupBy("_peerdb_batch_id").agg(

@@ -7,7 +7,7 @@ Layout under the output folder:
   decoded in a single plan whose schema is the union of their columns, so the
   selection is scanned once, rows are numbered with one shuffle and all tables
   are written by one job; each table reads back with its own columns
-  (``read_events``), the others being null and costing nothing in Parquet;
+  (``write_shape``), the others being null and costing nothing in Parquet;
 * ``quarantine/`` logs that cannot be decoded and amounts too large for
   DECIMAL(38,0), with the reason and the raw hex.
 
@@ -21,12 +21,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultline.functions.numbering import number_in_chain_order
 from vaultline.operators.decode import (check_and_decode, check_shapes, decoded_rows, event_columns, nulled_values,
                                         payload_columns, rejected_logs)
 from vaultline.sources.logs import log_select
-from vaultline.specs import SHAPES, SHAPES_BY_KEY, EventShape, tables_of_shape
+from vaultline.specs import SHAPES, EventShape, tables_of_shape
 
 COUNT_COLUMNS = ("table_name", "rows_written", "rows_rejected", "values_nulled")
 ENVELOPE_TAIL = ("tx_hash", "block_number", "block_hash", "network", "tx_index", "log_index")
@@ -75,8 +76,8 @@ def chain_sorted(df: DataFrame) -> DataFrame:
 
 
 def write_decoded(checked: DataFrame, shapes, events_path: str, quarantine_path: str, staging: str,
-                  id_offset: int = 0) -> None:
-    """Write the event tables (partitioned by table) and the quarantine of checked logs.
+                  id_offset: int = 0) -> StructType:
+    """Write the event tables (partitioned by table) and the quarantine of checked logs; return the tables' schema.
 
     The checked rows are written once to ``staging`` and read back:
     the decoder's plan is large, and cutting the lineage there keeps the
@@ -85,10 +86,12 @@ def write_decoded(checked: DataFrame, shapes, events_path: str, quarantine_path:
     spark = checked.sparkSession
     checked.write.mode("overwrite").parquet(staging)
     rows = spark.read.schema(checked.schema).parquet(staging)
-    (chain_sorted(numbered_events(rows, shapes, id_offset)).write.mode("overwrite")
+    events = numbered_events(rows, shapes, id_offset)
+    (chain_sorted(events).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("table_name").parquet(events_path))
     quarantine = rejected_logs(rows).unionByName(nulled_values(rows))
     quarantine.write.mode("overwrite").parquet(quarantine_path)
+    return events.schema
 
 
 def events_path(out_root: str) -> str:
@@ -99,17 +102,12 @@ def quarantine_path(out_root: str) -> str:
     return f"{out_root}/quarantine"
 
 
-def write_shape(selected: DataFrame, shape: EventShape, out_root: str) -> None:
-    """Decode one shape and write its event tables and quarantine."""
-    write_decoded(check_and_decode(selected, shape), [shape], events_path(out_root), quarantine_path(out_root),
-                  f"{out_root}/_checked")
-
-
-def read_events(spark: SparkSession, out_root: str, shape_key: str) -> DataFrame:
-    """A decoded event table as written, with the shape's columns."""
-    shape = SHAPES_BY_KEY[shape_key]
-    return (spark.read.parquet(events_path(out_root))
-            .where(F.col("table_name").isin(tables_of_shape(shape_key)))
+def write_shape(selected: DataFrame, shape: EventShape, out_root: str) -> DataFrame:
+    """Decode one shape, write its event tables and quarantine and read the tables back; without logs they are empty."""
+    schema = write_decoded(check_and_decode(selected, shape), [shape], events_path(out_root),
+                           quarantine_path(out_root), f"{out_root}/_checked")
+    return (selected.sparkSession.read.schema(schema).parquet(events_path(out_root))
+            .where(F.col("table_name").isin(tables_of_shape(shape.key)))
             .select(*event_columns(shape)))
 
 
@@ -117,7 +115,7 @@ def land_selected(logs: DataFrame, subs: DataFrame, out_root: str) -> DataFrame:
     """Select and deduplicate subscribed logs once, write them by table and read them back."""
     path = f"{out_root}/selected"
     selected = log_select(logs, subs)
-    chain_sorted(selected).write.mode("overwrite").partitionBy("table_name").parquet(path)
+    chain_sorted(selected).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table_name").parquet(path)
     return selected.sparkSession.read.schema(selected.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ tombstones so that an older update arriving later cannot bring a row back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Layout of the JSON payload: the vault table's columns without the replication
@@ -32,9 +32,20 @@ def _amount(text):
     return F.when(text.rlike("^[0-9]{1,38}\\z"), text.try_cast("decimal(38,0)"))
 
 
+def is_json_object(column: str) -> Column:
+    """Whether the whole text is one JSON object in strict syntax with unique keys; null is not.
+
+    The parser ignores what follows the first value, so the text is parsed inside
+    an array and inside an object: nothing but a single value fits into both.
+    """
+    text = F.col(column)
+    parts = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in ("[]", ('{"x":', "}"))]
+    return F.coalesce(text.rlike("^[ \\t\\r\\n]*\\{"), F.lit(False)) & parts[0] & parts[1]
+
+
 def parse_changes(changes: DataFrame) -> DataFrame:
     """Typed change rows with ``_valid`` telling whether the payload is a JSON object."""
-    valid = F.expr("json_object_keys(_peerdb_data)").isNotNull()
+    valid = is_json_object("_peerdb_data")
     data = F.from_json("_peerdb_data", PAYLOAD_SCHEMA)
     match = F.from_json(F.when(F.col("_peerdb_match_data") != "", F.col("_peerdb_match_data")), MATCH_SCHEMA)
     parsed = changes.select(
