@@ -10,17 +10,21 @@ A table key can only be shared when both of its sketches are, so sketches that
 one document alone has are dropped before the pairs are formed; nearly all
 documents end there. Exact copies form one class before anything is compared.
 
-Candidates in a table key are compared on their full shingle sets. Keys with few
-classes compare each pair. In a larger key all classes are compared with a hub,
-the class that shares most keys with others. Then each key is dealt into random
-lots, anew in each round, and classes meet the hub of their lot unless they are
-connected already, until a round joins nothing. A round is linear in the size of
-a key.
+Candidates are compared on their full shingle sets. Keys with few classes compare
+each pair. In a larger key all classes are compared with a hub, the class that
+shares most keys with others and so is likely the text that they were copied from,
+and with the one that shares fewest.
+Then each larger key is split by further sketches, so that classes that are alike
+stay together and those that share no more than a common passage part. In these
+finer keys each class meets two chosen by hash, unless links connect them already.
+The work on a key is linear in its size, and the number of passes is the same for
+every input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +37,8 @@ from vaultline.session import ensure_checkpoint_dir
 
 #: Keys with at most so many classes compare all their pairs.
 SMALL_KEY = 8
-#: Classes in a lot of a larger key, about.
-LOT = 16
+#: Further sketches that a larger key is split by, each on its own.
+SPLITS = 8
 
 
 def _sketch(batch: pa.RecordBatch, size: int, sketches: int, rows: int) -> pa.RecordBatch:
@@ -105,24 +109,36 @@ def table_keys(classes: DataFrame) -> DataFrame:
 def _few(keys: DataFrame) -> DataFrame:
     """All pairs of the keys with at most ``SMALL_KEY`` classes."""
     group = keys.where(F.col("n_key") <= SMALL_KEY).groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("node", "n_shingles"))).alias("g"))
+        F.sort_array(F.collect_list(F.struct("node", "n_shingles", "label"))).alias("g"))
     left = group.select("g", F.posexplode("g").alias("i", "x"))
     return left.select("x", F.explode(F.slice("g", F.col("i") + 2, SMALL_KEY)).alias("y"))
 
 
-def _with_hubs(keys: DataFrame, lots: Column) -> DataFrame:
-    """Each class of a key beside the hub of its lot, where their labels differ."""
-    dealt = keys.withColumn("lot", lots)
-    hubs = dealt.groupBy("key", "lot").agg(F.max(F.struct("hub", "node", "n_shingles", "label")).alias("h"))
-    return dealt.join(hubs, ["key", "lot"]).where(F.col("label") != F.col("h.label")).select(
-        F.struct("node", "n_shingles").alias("x"), F.struct("h.node", "h.n_shingles").alias("y"))
+def _with_ends(keys: DataFrame, rank: Column) -> DataFrame:
+    """Each class of a larger key beside the classes that rank highest and lowest there."""
+    keys = keys.where(F.col("n_key") > SMALL_KEY)
+    ranked = F.struct(rank.alias("rank"), "node", "n_shingles", "label")
+    ends = keys.groupBy("key").agg(F.array(F.max(ranked), F.min(ranked)).alias("ends"))
+    return keys.join(ends, "key").select(
+        F.struct("node", "n_shingles", "label").alias("x"), F.explode("ends").alias("y")).select(
+        "x", F.struct("y.node", "y.n_shingles", "y.label").alias("y"))
+
+
+def _finer(keys: DataFrame) -> DataFrame:
+    """Each key split by ``SPLITS`` sketches of its classes, without the parts that links connect already."""
+    place = lambda i: F.pmod(F.xxhash64("key", i), F.size("sketches")).cast("int")
+    split = F.transform(F.sequence(F.lit(1), F.lit(SPLITS)), lambda i: F.xxhash64(
+        "key", place(i), F.get("sketches", place(i))))
+    rows = keys.select("node", "n_shingles", "label", F.explode(split).alias("key"))
+    apart = rows.groupBy("key").agg(F.count("*").alias("n_key"), F.min("label").alias("a"), F.max("label").alias("b"))
+    return rows.join(apart.where("a != b").select("key", "n_key"), "key")
 
 
 def _pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs a < b whose set sizes allow the similarity."""
+    """Distinct pairs a < b that aren't connected yet and whose set sizes allow the similarity."""
     sizes = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
-    return rows.where(sizes).select(F.least("x.node", "y.node").alias("a"),
-                                    F.greatest("x.node", "y.node").alias("b")).distinct()
+    return rows.where(sizes & (F.col("x.label") != F.col("y.label"))).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -154,29 +170,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = full.groupBy("p", "q").agg(F.min("id").alias("node"))
     classes = full.join(nodes, ["p", "q"])
     reps = classes.where(F.col("id") == F.col("node")).dropDuplicates(["node", "p", "q"])
-    keys = table_keys(reps)
-    keys = keys.checkpoint()
+    keys = table_keys(reps).withColumn("label", F.col("node")).checkpoint()
 
-    # a class that meets many others in many keys is likely the text that they were copied from
-    hubs = keys.groupBy("node").agg(F.sum("n_key").alias("hub"))
-    large = keys.where(F.col("n_key") > SMALL_KEY).join(hubs, "node").checkpoint()
     members = keys.select("node").distinct()
     sets = shingle_sets(texts.join(members, texts.id == members.node, "left_semi").dropDuplicates(["id"])
                         .select(F.col("id").alias("node"), "text"), shingle).checkpoint()
-    own = large.withColumn("label", F.col("node"))
-    tried = _pairs(_few(keys).unionByName(_with_hubs(own, F.lit(0))), percent).checkpoint()
-    links = _confirmed(tried, sets, percent).checkpoint()
+    hubs = keys.groupBy("node").agg(F.sum("n_key").alias("hub"))
+    near = _few(keys).unionByName(_with_ends(keys.join(hubs, "node"), F.col("hub")))
+    links = _confirmed(_pairs(near, percent), sets, percent).checkpoint()
     labels = component_labels(links).checkpoint()
-    salt = 0
-    while True:
-        named = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        lots = F.pmod(F.xxhash64("key", "node", F.lit(salt)), F.ceil(F.col("n_key") / LOT))
-        fresh = _pairs(_with_hubs(named, lots), percent).join(tried, ["a", "b"], "left_anti").checkpoint()
-        found = _confirmed(fresh, sets, percent).checkpoint()
-        if found.isEmpty():
-            break
-        tried, links, salt = tried.unionByName(fresh), links.unionByName(found), salt + 1
-        labels = component_labels(links).checkpoint()
+
+    known = reps.select("node", F.concat("left", "right").alias("sketches")).join(labels, "node", "left")
+    large = keys.where(F.col("n_key") > SMALL_KEY).drop("label").join(known, "node").withColumn(
+        "label", F.coalesce("label", "node"))
+    finer = _finer(large).checkpoint()
+    near = _few(finer).unionByName(_with_ends(finer, F.xxhash64("key", "node")))
+    found = _confirmed(_pairs(near, percent), sets, percent)
+    labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(found))
 
     named = nodes.join(labels, "node", "left").select("p", "q", F.coalesce("label", "node").alias("component"))
     out = sketched.join(named, ["p", "q"], "left")
