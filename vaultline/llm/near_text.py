@@ -150,6 +150,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("c") * 100 >= (F.col("n") - F.col("c")) * percent).select("a", "b"))
 
 
+def _centres(links: DataFrame) -> DataFrame:
+    """Rows (node, label): the node of most links among each linked node and those it links with.
+
+    Nodes with one label are connected. Others may be, too: finding out takes many
+    joins, and here a label only saves comparisons.
+    """
+    ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                        .alias("e")).select("e.*")
+    degrees = ends.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("n"))
+    near = ends.join(degrees, "b").select("a", "n", "b").unionByName(degrees.select(F.col("b").alias("a"), "n", "b"))
+    return near.groupBy(F.col("a").alias("node")).agg(F.max(F.struct("n", "b"))["b"].alias("label"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 75, sketches: int = 8, rows: int = 2) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -169,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     full = sketched.where("n_shingles > 0 AND id IS NOT NULL")
     nodes = full.groupBy("p", "q").agg(F.min("id").alias("node"))
     classes = full.join(nodes, ["p", "q"])
-    reps = classes.where(F.col("id") == F.col("node")).dropDuplicates(["node", "p", "q"])
+    reps = classes.where(F.col("id") == F.col("node")).dropDuplicates(["node", "p", "q"]).checkpoint()
     keys = table_keys(reps).withColumn("label", F.col("node")).checkpoint()
 
     members = keys.select("node").distinct()
@@ -178,15 +191,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = keys.groupBy("node").agg(F.sum("n_key").alias("hub"))
     near = _few(keys).unionByName(_with_ends(keys.join(hubs, "node"), F.col("hub")))
     links = _confirmed(_pairs(near, percent), sets, percent).checkpoint()
-    labels = component_labels(links).checkpoint()
 
-    known = reps.select("node", F.concat("left", "right").alias("sketches")).join(labels, "node", "left")
+    known = reps.select("node", F.concat("left", "right").alias("sketches")).join(_centres(links), "node", "left")
     large = keys.where(F.col("n_key") > SMALL_KEY).drop("label").join(known, "node").withColumn(
         "label", F.coalesce("label", "node"))
     finer = _finer(large).checkpoint()
     near = _few(finer).unionByName(_with_ends(finer, F.xxhash64("key", "node")))
-    found = _confirmed(_pairs(near, percent), sets, percent)
-    labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(found))
+    labels = component_labels(links.unionByName(_confirmed(_pairs(near, percent), sets, percent)))
 
     named = nodes.join(labels, "node", "left").select("p", "q", F.coalesce("label", "node").alias("component"))
     out = sketched.join(named, ["p", "q"], "left")
