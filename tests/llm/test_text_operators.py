@@ -111,6 +111,22 @@ def test_contamination_finds_edited_copies(spark, prose):
     assert find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_contamination_finds_copies_with_changes_all_over(spark, prose):
+    items = {i: prose(100 + i, 40) for i in range(20)}
+    items[20] = prose(120, 12)
+    docs = []
+    for i, item in items.items():
+        words = item.split()
+        every = [4, 5, 6][i % 3] if i < 20 else 3
+        for k in range(every - 1, 9 if i == 20 else 40, every):
+            words[k] = f"changed{k}"
+        docs.append((i, f"{prose(200 + i)} {' '.join(words)} {prose(300 + i)}"))
+    docs += [(1000 + i, prose(400 + i)) for i in range(5)]
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = find_contamination(spark.createDataFrame(docs, DOCS), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in items]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 7), ["a", "b", "c", None][min(i % 10, 3)]) for i in range(6000)]
     docs = spark.createDataFrame(rows, DOCS + ", source string")

@@ -1,10 +1,10 @@
 """Find benchmark items that leaked into training documents, edited copies included.
 
-Rare n-grams of the items are the seeds: of each item's word n-grams, the half
-that fewest documents of the corpus hold. Where a document holds seeds of an item
-close to one diagonal, that passage is aligned with the item by Smith-Waterman,
-word by word, so substituted, missing and added words lower the score instead of
-hiding the copy.
+All word n-grams of the items are seeds, however common they are: which of them
+an edited copy keeps depends on the edits alone. Where a document holds seeds of
+an item close to one diagonal, that passage is aligned with the item by
+Smith-Waterman, word by word, so substituted, missing and added words lower the
+score instead of hiding the copy.
 
 The benchmark is a stated set of queries. It is held in memory by every task, in
 blocks of a bounded size, so the documents are scanned in place, not shuffled.
@@ -43,9 +43,6 @@ class Seeds(NamedTuple):
     ids: list[int]
     words: list[np.ndarray]
 
-    def only(self, keep: np.ndarray) -> Seeds:
-        return Seeds(self.codes[keep], self.item[keep], self.place[keep], self.ids, self.words)
-
 
 def _hashed(texts: pa.Array) -> w.Words:
     return w.hash_words(pc.utf8_lower(texts.cast(pa.large_string())), classes=_BARE)
@@ -74,31 +71,10 @@ def _hits(found: w.Words, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return doc[hit], hit - found.offsets[doc[hit]], grams[hit]
 
 
-def document_counts(docs: DataFrame, codes: np.ndarray, size: int) -> dict[int, int]:
-    """In how many documents each n-gram code occurs; one number a code reaches the Spark driver."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(codes), np.int64)
-        for batch in batches:
-            for block in w.blocks(batch, "text"):
-                doc, _, grams = _hits(_hashed(block.column("text")), codes, size)
-                pairs = np.unique(np.stack([doc, np.searchsorted(codes, grams)]), axis=1)
-                total += np.bincount(pairs[1], minlength=len(codes))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["code", "n"])
-    counts = docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    return {r["code"]: r["n"] for r in counts.collect()}
-
-
-def rare_seeds(seeds: Seeds, docs: DataFrame, size: int, share: float = 0.5) -> Seeds:
-    """The ``share`` of each item's n-grams that fewest documents hold."""
-    codes = np.unique(seeds.codes)
-    counts = document_counts(docs, codes, size)
-    often = np.array([counts.get(i, 0) for i in range(len(codes))], np.int64)[np.searchsorted(codes, seeds.codes)]
-    order = np.lexsort((seeds.place, often, seeds.item))
-    sizes = np.bincount(seeds.item, minlength=len(seeds.words))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return seeds.only(rank < np.ceil(sizes[seeds.item] * share))
+def seeds_kept(lengths: np.ndarray, size: int, least: float) -> np.ndarray:
+    """How many seeds each item keeps at least in a copy that scores ``least``, wherever words were changed or left out."""
+    edits = np.floor(lengths * (1 - least) / 2).astype(np.int64)
+    return lengths - edits - (size - 1) * (edits + 1)
 
 
 def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +103,7 @@ def _padded(rows: list[np.ndarray], fill: int) -> np.ndarray:
     return out
 
 
-def _passages(found: w.Words, seeds: Seeds, size: int) -> tuple[np.ndarray, ...]:
+def _passages(found: w.Words, seeds: Seeds, size: int, least: float) -> tuple[np.ndarray, ...]:
     """Document, item and first and last diagonal of each run of seed hits along one diagonal."""
     doc, at, grams = _hits(found, seeds.codes, size)
     low, high = np.searchsorted(seeds.codes, grams), np.searchsorted(seeds.codes, grams, side="right")
@@ -141,14 +117,15 @@ def _passages(found: w.Words, seeds: Seeds, size: int) -> tuple[np.ndarray, ...]
     new = np.r_[True, (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(diagonal) > _SLACK)]
     first = np.flatnonzero(new)
     last = np.r_[first[1:], len(doc)] - 1
-    # one hit alone is chance, unless the item has few seeds
-    enough = last - first + 1 >= np.minimum(2, np.bincount(seeds.item, minlength=len(seeds.words))[item[first]])
+    # one hit alone is chance, unless the item is so short that a copy may keep no more
+    kept = seeds_kept(np.array([len(x) for x in seeds.words], np.int64), size, least)
+    enough = last - first + 1 >= np.minimum(2, kept[item[first]])
     return doc[first][enough], item[first][enough], diagonal[first][enough], diagonal[last][enough]
 
 
 def _matches(block: pa.RecordBatch, seeds: Seeds, size: int, least: float) -> pa.RecordBatch:
     found = _hashed(block.column("text"))
-    doc, item, low, high = _passages(found, seeds, size)
+    doc, item, low, high = _passages(found, seeds, size, least)
     start = np.maximum(low - _SLACK, 0)
     lengths = np.array([len(x) for x in seeds.words], np.int64)
     stop = np.minimum(high + lengths[item] + _SLACK, np.diff(found.offsets)[doc])
@@ -176,7 +153,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 3, lea
     """One row per document and benchmark item that it holds a copy of: doc_id, item_id, score, last_word.
 
     ``score`` is 1 for an exact copy and at least ``least``; ``last_word`` is the place of the copy's last word.
-    Null texts and items of fewer than ``size`` words match nothing. Repeated documents each get their own rows.
+    A copy must keep a run of ``size`` words. Null texts and items of fewer than ``size`` words match nothing.
+    Repeated documents each get their own rows.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -188,7 +166,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 3, lea
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         seeds = item_seeds([r["item_id"] for r in block], [r["text"] for r in block], size)
         if len(seeds.codes):
-            parts.append(_scan(docs, rare_seeds(seeds, docs, size), size, least))
+            parts.append(_scan(docs, seeds, size, least))
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], PAIRS)
 
 
