@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -50,6 +51,21 @@ def test_near_duplicates_equal_all_pairs(spark, prose):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_inside_a_large_template_family(spark, prose):
+    base, texts = prose(20, 164).split(), {}
+    rng = random.Random(5)
+    for i in range(0, 300, 2):  # twins that share a change; apart from that, all differ in about as many words
+        places = rng.sample(range(5, 160), 5)
+        for twin in (i, i + 1):
+            words = list(base)
+            for k in [places[0], *places[1 + twin % 2 * 2:3 + twin % 2 * 2]]:
+                words[k] = f"twins{i}" if k == places[0] else f"own{twin}x{k}"
+            texts[twin] = " ".join(words)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"])
+           for r in near_duplicates(spark.createDataFrame(list(texts.items()), DOCS)).collect()}
+    assert got == _components(texts)
+
+
 # The plain forms of the patterns, as a reader would write them down.
 PERSONAL = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

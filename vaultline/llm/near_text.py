@@ -14,11 +14,11 @@ Candidates are compared on their full shingle sets. Keys with few classes compar
 each pair. In a larger key all classes are compared with a hub, the class that
 shares most keys with others and so is likely the text that they were copied from,
 and with the one that shares fewest.
-Then each larger key is split by further sketches, so that classes that are alike
-stay together and those that share no more than a common passage part. In these
-finer keys each class meets two chosen by hash, unless links connect them already.
-The work on a key is linear in its size, and the number of passes is the same for
-every input.
+That connects most copies of one text. All other links between the classes of
+larger keys come from an exact join: two sets can only be similar enough if they
+share one of their rarest shingles (prefix filtering, as in PPJoin, Xiao et al.
+2008), so texts that have no more than a template in common do not meet. Classes
+that links connect already are not compared again.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ from vaultline.session import ensure_checkpoint_dir
 
 #: Keys with at most so many classes compare all their pairs.
 SMALL_KEY = 8
-#: Further sketches that a larger key is split by, each on its own.
-SPLITS = 8
+#: Words of 64 bits in the parity print of a shingle set.
+PARITY_WORDS = 8
 
 
 def _sketch(batch: pa.RecordBatch, size: int, sketches: int, rows: int) -> pa.RecordBatch:
@@ -73,17 +73,23 @@ def sketch_documents(docs: DataFrame, shingle: int, sketches: int, rows: int) ->
     return docs.mapInArrow(run, "id long, n_shingles long, p long, q long, left array<long>, right array<long>")
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of the print's bits, whether an odd number of shingles falls on it."""
+    bits = (shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=64 * PARITY_WORDS) & 1).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """The whole shingle set of each (node, text)."""
+    """The whole shingle set of each (node, text) and its parity print."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in w.blocks(batch, "text"):
                 found = w.hash_words(block.column("text"), fold=w.LOWER)
-                sets = [np.unique(w.shingles(found.hashes[a:b], shingle)).view(np.int64)
-                        for a, b in zip(found.offsets, found.offsets[1:])]
-                yield pa.RecordBatch.from_arrays([block.column("node"), pa.array(sets, pa.list_(pa.int64()))],
-                                                 ["node", "shingles"])
-    return docs.mapInArrow(run, "node long, shingles array<long>")
+                sets = [np.unique(w.shingles(found.hashes[a:b], shingle)) for a, b in zip(found.offsets, found.offsets[1:])]
+                lists = ([s.view(np.int64) for s in sets], [_parities(s) for s in sets])
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("node"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["node", "shingles", "parity"])
+    return docs.mapInArrow(run, "node long, shingles array<long>, parity array<long>")
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
@@ -114,24 +120,62 @@ def _few(keys: DataFrame) -> DataFrame:
     return left.select("x", F.explode(F.slice("g", F.col("i") + 2, SMALL_KEY)).alias("y"))
 
 
-def _with_ends(keys: DataFrame, rank: Column) -> DataFrame:
-    """Each class of a larger key beside the classes that rank highest and lowest there."""
+def _with_ends(keys: DataFrame) -> DataFrame:
+    """Each class of a larger key beside the classes with the highest and lowest ``hub`` there."""
     keys = keys.where(F.col("n_key") > SMALL_KEY)
-    ranked = F.struct(rank.alias("rank"), "node", "n_shingles", "label")
+    ranked = F.struct("hub", "node", "n_shingles", "label")
     ends = keys.groupBy("key").agg(F.array(F.max(ranked), F.min(ranked)).alias("ends"))
     return keys.join(ends, "key").select(
         F.struct("node", "n_shingles", "label").alias("x"), F.explode("ends").alias("y")).select(
         "x", F.struct("y.node", "y.n_shingles", "y.label").alias("y"))
 
 
-def _finer(keys: DataFrame) -> DataFrame:
-    """Each key split by ``SPLITS`` sketches of its classes, without the parts that links connect already."""
-    place = lambda i: F.pmod(F.xxhash64("key", i), F.size("sketches")).cast("int")
-    split = F.transform(F.sequence(F.lit(1), F.lit(SPLITS)), lambda i: F.xxhash64(
-        "key", place(i), F.get("sketches", place(i))))
-    rows = keys.select("node", "n_shingles", "label", F.explode(split).alias("key"))
-    apart = rows.groupBy("key").agg(F.count("*").alias("n_key"), F.min("label").alias("a"), F.max("label").alias("b"))
-    return rows.join(apart.where("a != b").select("key", "n_key"), "key")
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each (node, label, shingles, parity), of which a similar set must share one.
+
+    ``place`` counts the set's shingles that are rarer. ``indexed`` is true for those that suffice where the
+    other set is at least as large. ``minor`` is false for the label that most sets with the shingle have.
+    Shingles that sets of one label alone have are left out.
+    """
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
+    shared = each.join(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+    ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    size = F.size("shingles")
+    known = sets.select("node", "label", "parity", size.alias("size"),
+                        (size - F.ceil(size * percent / 100) + 1).cast("int").alias("most"),
+                        (size - F.ceil(size * (2 * percent) / (100 + percent)) + 1).cast("int").alias("fewer"))
+    own = F.col("size") - F.size("ranked")
+    rows = known.join(ranked, "node").select(
+        "node", "label", "parity", "size", "fewer", own.alias("own"),
+        F.posexplode(F.slice("ranked", F.lit(1), F.greatest(F.col("most") - own, F.lit(0)))).alias("i", "x"))
+    place = F.col("own") + F.col("i")
+    rows = rows.select("node", "label", "parity", "size", place.alias("place"), (place < F.col("fewer")).alias("indexed"),
+                       F.col("x.shingle").alias("shingle"))
+    labels = rows.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+    main = labels.groupBy("shingle").agg(F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
+    return rows.join(main.where("labels > 1"), "shingle").withColumn("minor", F.col("label") != F.col("main.label")).drop(
+        "main", "labels")
+
+
+def _apart(rare: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs a < b of different labels that may be similar enough; no pair that is gets lost.
+
+    Sets of a shingle's main label meet only the others, so a large connected group is not compared with itself.
+    """
+    fields = "node", "label", "parity", "size", "place"
+    larger = rare.select("shingle", F.col("minor").alias("side"), F.struct(*fields).alias("x"))
+    sides = F.when(F.col("minor"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    smaller = rare.where("indexed").select("shingle", F.explode(sides).alias("side"), F.struct(*fields).alias("y"))
+    total = F.col("x.size") + F.col("y.size")
+    common = F.ceil(total * percent / (100 + percent))
+    # sets differ in at least as many shingles as their parity prints in bits
+    differ = reduce(Column.__add__, [F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k]))
+                                     for k in range(PARITY_WORDS)])
+    fits = ((F.col("x.label") != F.col("y.label")) & (F.col("y.size") <= F.col("x.size"))
+            & (F.col("x.size") - F.col("x.place") >= common) & (F.col("y.size") - F.col("y.place") >= common)
+            & (differ <= total - 2 * common))
+    return larger.join(smaller, ["shingle", "side"]).where(fits).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -176,16 +220,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = shingle_sets(texts.join(members, texts.id == members.node, "left_semi").dropDuplicates(["id"])
                         .select(F.col("id").alias("node"), "text"), shingle).checkpoint()
     hubs = keys.groupBy("node").agg(F.sum("n_key").alias("hub"))
-    near = _few(keys).unionByName(_with_ends(keys.join(hubs, "node"), F.col("hub")))
+    near = _few(keys).unionByName(_with_ends(keys.join(hubs, "node")))
     links = _confirmed(_pairs(near, percent), sets, percent).checkpoint()
     labels = component_labels(links).checkpoint()
 
-    known = reps.select("node", F.concat("left", "right").alias("sketches")).join(labels, "node", "left")
-    large = keys.where(F.col("n_key") > SMALL_KEY).drop("label").join(known, "node").withColumn(
-        "label", F.coalesce("label", "node"))
-    finer = _finer(large).checkpoint()
-    near = _few(finer).unionByName(_with_ends(finer, F.xxhash64("key", "node")))
-    found = _confirmed(_pairs(near, percent), sets, percent)
+    crowded = keys.where(F.col("n_key") > SMALL_KEY).select("node").distinct().join(labels, "node", "left")
+    rare = _rare_shingles(sets.join(crowded.withColumn("label", F.coalesce("label", "node")), "node"), percent).checkpoint()
+    found = _confirmed(_apart(rare, percent), sets, percent)
     labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(found))
 
     named = nodes.join(labels, "node", "left").select("p", "q", F.coalesce("label", "node").alias("component"))
