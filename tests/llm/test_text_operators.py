@@ -114,6 +114,17 @@ def test_weak_secrets_need_a_complementary_part(spark):
     assert len(rows) == len(texts) + 1
 
 
+def test_weak_secrets_of_any_length_after_a_name(spark):
+    weak = "aB3dE5gH7jK9mN1pQ3sT5vX7zA9cD1fG3hJ5kL7n"  # made up for the test, as are the names
+    access, long = "AKIA" + "A" * 16, weak * 2 + "aB3dE5=="
+    texts = [f"{access} PROD_AWS_SECRET_ACCESS_KEY={weak}", f"{access} AccountKey={long};", f"{access} {long}",
+             f"{weak * 30} {access}", f"{access} {weak * 30}", f"{access} {weak * 30} {access}", weak * 30]
+    spans = {r["doc_id"]: re.findall(r"linked:\d+:\d+", r["spans"])
+             for r in secrets_report(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert spans == {0: ["linked:48:88"], 1: ["linked:32:120"], 2: ["linked:21:109"], 3: ["linked:0:1200"],
+                     4: ["linked:21:1221"], 5: ["linked:21:1221"], 6: []}
+
+
 def test_contamination_finds_edited_copies(spark, prose):
     item = prose(7, 40)
     edited = item.upper().split()

@@ -23,9 +23,10 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: Kinds that count alone, in the order in which ties at one start are listed.
 CERTAIN = ("assign", "access", "hex")
-#: A whole run of 32 to 64 base64 characters that mixes cases and digits.
-WEAK = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])"
-        r"[A-Za-z0-9+/_=-]{32,64}+(?![A-Za-z0-9+/_=-])")
+#: A whole run of at least 32 base64 characters that mixes cases and digits, with its padding.
+#: An equals sign before or inside ends a name, so it parts runs.
+WEAK = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
+        r"[A-Za-z0-9+/_-]{32,}+(?:={1,2}+(?![A-Za-z0-9+/_=-]))?")
 ACCOUNT = r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20?[:=]\x20?["']?[A-Za-z0-9@_.-]{3,64}"""
 ENDPOINT = r"(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3|ftp)://[A-Za-z0-9.-]{4,253}"
 SCOPE = 200
@@ -46,15 +47,16 @@ def certain_spans(text: Column) -> Column:
 def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
     """Weak parts that a complementary part is near: (row, start, end).
 
-    ``parts`` has row, weak, start, end. Both sides are cut into cells of
-    ``scope`` characters; a cell of one text holds a bounded number of parts, so
-    the join stays linear, and a weak part comes out once.
+    ``parts`` has row, weak, start, end. Texts are cut into cells of ``scope``
+    characters; a cell holds a bounded number of parts, so the join stays linear.
+    A weak part of any length lies in the cells of its start and its end, since
+    what completes it is near one of them, and may come out for each.
     """
-    cell = (F.col("start") / scope).cast("int")
-    weak = parts.where("weak").select("row", "start", "end", cell.alias("cell"))
+    cells = F.array_distinct(F.array(*[(F.col(x) / scope).cast("int") for x in ("start", "end")]))
+    weak = parts.where("weak").select("row", "start", "end", F.explode(cells).alias("cell"))
     other = parts.where("NOT weak").select(
         F.col("row").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"),
-        F.explode(F.sequence(((F.col("start") - scope - 64) / scope).cast("int"),
+        F.explode(F.sequence(((F.col("start") - scope) / scope).cast("int"),
                              ((F.col("end") + scope) / scope).cast("int"))).alias("c"))
     near = (F.col("s") <= F.col("end") + scope) & (F.col("e") + scope >= F.col("start"))
     apart = (F.col("s") >= F.col("end")) | (F.col("e") <= F.col("start"))
@@ -81,7 +83,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = F.exists("certain", lambda c: (c["start"] < F.col("p.end")) & (c["end"] > F.col("p.start")))
     pieces = pieces.where((F.col("p.rank") == 4) | ~known).select(
         "row", (F.col("p.rank") == 3).alias("weak"), "p.start", "p.end")
-    linked = linked_parts(pieces, scope).groupBy("row").agg(F.collect_list(F.struct(
+    linked = linked_parts(pieces, scope).groupBy("row").agg(F.collect_set(F.struct(
         "start", F.lit(3).alias("rank"), "end", F.lit("linked").alias("kind"))).alias("linked"))
     found = F.when(F.col("linked").isNull(), F.col("certain")).otherwise(F.concat("certain", "linked"))
     return rows.join(linked, "row", "left").select(id_col, F.array_sort(found).alias("secrets"))
