@@ -71,6 +71,14 @@ def test_near_vectors_equal_all_pairs(spark):
     assert near_vectors(spark.createDataFrame(odd[:2], "vec_id long, embedding array<double>")).count() == 2
 
 
+def test_near_vectors_of_several_lengths(spark):
+    rows = [*((i, [1.0, float(i), 0.0, -1.0]) for i in range(5)), (10, [1.0, 2.0, 3.0]), (11, [1.0, 2.0, 3.0]), (12, [2.0, 4.0, 6.01]),
+            (13, [-1.0, 2.0, 0.0]), (20, [3.0]), (21, [5.0]), (22, [-5.0]), (30, [1.0, 1.0])]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("vec_id > 9").collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {
+        10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13), 20: (1, 20), 21: (1, 20), 22: (0, 22), 30: (0, 30)}
+
+
 def test_archives_read_back(spark):
     pages = {1: "<p>é</p>", 2: None, 3: "", 4: "<p>é</p>", 5: "x" * 2_500_000, 6: "\r\n\r\nWARC/1.1\r\n"}
     df = spark.createDataFrame([(k, f"http://a/{k}\n", v) for k, v in pages.items()], "page_id long, url string, html string")

@@ -15,6 +15,7 @@ keep their groups connected, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -172,19 +173,22 @@ def _blocks(rows: DataFrame, at: str, name: str) -> DataFrame:
 def near_vectors(vectors: DataFrame, similarity: float = 0.95, recall: float = 0.995) -> DataFrame:
     """One row per vector: vec_id, ``n_links``, ``component_id`` and ``kept``.
 
-    Equal vectors count as one while searching and link with each other. Vectors
-    that are null or zero, hold a null or non-finite component, or have another
-    length than most link with nothing. ``vec_id`` must be unique and not null.
+    Vectors of different lengths are searched apart. Vectors that are null or zero
+    or hold a null or non-finite component link with nothing. ``vec_id`` must be
+    unique and not null.
     """
-    spark = vectors.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
-    lengths = rows.where(usable(F.col("vector"))).groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    alone = F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-    if lengths is None:
-        return rows.select("vec_id", *alone)
-    good = usable(F.col("vector")) & (F.size("vector") == lengths["d"])
-    directed = rows.where(good).withColumn("print", F.sha2(F.to_json("vector"), 256))
+    good, length = F.coalesce(usable(F.col("vector")), F.lit(False)), F.size("vector")
+    lengths = [r["d"] for r in rows.where(good).groupBy(length.alias("d")).count().where("count > 1").orderBy("d").collect()]
+    alone = rows.where(~(good & length.isin(lengths))).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    return reduce(DataFrame.unionByName, [_linked(rows.where(good & (length == d)), similarity, recall) for d in lengths] + [alone])
+
+
+def _linked(rows: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``near_vectors`` for usable vectors of one length. Equal ones count as one while searching and link with each other."""
+    directed = rows.withColumn("print", F.sha2(F.to_json("vector"), 256))
     groups = directed.groupBy("print").agg(F.min("vec_id").alias("node"), F.count("*").alias("n"))
     named = directed.join(groups, "print").checkpoint()
     nodes = named.where(F.col("vec_id") == F.col("node"))
@@ -210,6 +214,5 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, recall: float = 0
     labels = component_labels(found.select(F.col("node").alias("a"), F.col("label").alias("b")).distinct())
     known = named.select("vec_id", "node", "n").join(links, "node", "left").join(labels, "node", "left")
     component = F.coalesce("label", "node")
-    out = known.select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
-                       component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
-    return out.unionByName(rows.where(~F.coalesce(good, F.lit(False))).select("vec_id", *alone))
+    return known.select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
+                        component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
