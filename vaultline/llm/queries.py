@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultline.llm import contamination, mixing, near_text, near_vectors, private_data, quality, secrets, toxicity, warc
+from vaultline.llm import byte_pairs, contamination, mixing, near_text, near_vectors, private_data, quality, secrets, toxicity, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +56,12 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of nearly equal documents."""
     return near_text.near_duplicates(_table(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document by a byte-level BPE vocabulary, checked by decoding them again.
+
+    ``ranks`` is a file of token ranks, by default the vocabulary for many languages in the folder TOKENIZER_DIR.
+    """
+    ranks = ranks or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    return byte_pairs.tokens_report(_table(spark, root, "documents"), byte_pairs.read_ranks(ranks))
