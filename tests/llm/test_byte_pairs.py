@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 
 from vaultline.llm.byte_pairs import SPLIT, BytePairs, decode_documents, encode_documents, read_ranks, tokens_report
@@ -46,7 +47,7 @@ def test_a_small_vocabulary_merges_like_pair_by_pair():
         coder = BytePairs(ranks)
         for _ in range(100):
             raw = bytes(rng.choices(b"abc", k=rng.randint(1, 25)))
-            assert list(coder.encode_piece(raw)) == merge_pairs(raw, ranks), raw
+            assert coder.encode_piece(raw) == merge_pairs(raw, ranks), raw
 
 
 def test_ids_equal_the_established_encoder(ranks, expected):
@@ -55,7 +56,7 @@ def test_ids_equal_the_established_encoder(ranks, expected):
     for k in range(3000):
         text = ("".join(rng.choices(tokens, k=rng.randint(1, 8))) if k % 2 else
                 "".join(rng.choices("aeinost hl'\n\té中文1!<|>", k=rng.randint(1, 60))))
-        assert list(coder.encode(text)) == expected(text), text
+        assert np.frombuffer(coder.encode(text), np.int32).tolist() == expected(text), text
 
 
 def test_documents_survive_the_round_trip(spark, ranks, expected):

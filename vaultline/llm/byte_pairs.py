@@ -7,8 +7,8 @@ test unwinds how both tokens were merged and depends on nothing but the two, so
 results are kept; a position from which no token fits is never tried twice. The
 ids are those of pairwise merging, in linear time.
 
-Bytes are matched as Latin-1 characters, one for each byte, so that an Aho-Corasick
-automaton over text finds the longest token at every position in one pass.
+Bytes are matched as Latin-1 characters, one for each byte, so that the trie of an
+Aho-Corasick automaton over text finds the longest token from a position.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ import sys
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ from vaultline.llm import words as w
 
 #: How texts are cut before merging: English endings, words, numbers, signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A Python worker remembers the ids of at most so many pieces, and of none longer than this.
+#: A Python worker remembers the ids of the first so many pieces that it meets, but of none longer than this.
 PIECES_KEPT, LONGEST_KEPT = 1 << 19, 64
 TOKENS = "doc_id long, tokens array<int>"
 
@@ -43,14 +44,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Pieces(dict):
-    """Ids of pieces met before; others are encoded, and kept unless they are long."""
+    """Ids, as 32-bit numbers, of pieces met before; others are encoded, and kept unless they are long."""
 
-    def __init__(self, encode_piece: Callable[[bytes], tuple[int, ...]]):
+    def __init__(self, encode_piece: Callable[[bytes], list[int]]):
         self._encode = encode_piece
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self._encode(piece.encode())
-        if len(piece) <= LONGEST_KEPT:
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self._encode(piece.encode())).tobytes()
+        if len(piece) <= LONGEST_KEPT and len(self) < PIECES_KEPT:
             self[piece] = ids
         return ids
 
@@ -66,16 +67,16 @@ class BytePairs:
         self._known = _Pieces(self.encode_piece)
         self._halves: dict[int, tuple[int, int]] = {}
         self._merged: dict[tuple[int, int], int] = {}
-        self.fit = lru_cache(maxsize=1 << 20)(self._fit)
-        self._shorter: dict[int, int | None] = {}
-        self._automaton = ahocorasick.Automaton()
+        self.fit = lru_cache(maxsize=1 << 17)(self._fit)
+        self._found: dict[str, int] = {}
         for rank, token in sorted(self.tokens.items()):
             if len(token) == 1 or self._find_halves(rank, token):
-                self._automaton.add_word(token.decode("latin-1"), (len(token), rank))
-        for rank in [r for _, r in self._automaton.values()]:
-            prefixes = (ranks.get(self.tokens[rank][:cut]) for cut in range(self.size[rank] - 1, 0, -1))
-            self._shorter[rank] = next((p for p in prefixes if p in self._halves or self.size.get(p) == 1), None)
-        self._automaton.make_automaton()
+                self._found[token.decode("latin-1")] = rank
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in self._found:
+            self._automaton.add_word(token)
+        self._longest = max(map(len, self._found))
+        self._shorter = {rank: self._token(token[:-1]) for token, rank in self._found.items()}
         self.fit.cache_clear()
 
     def _find_halves(self, rank: int, token: bytes) -> bool:
@@ -108,34 +109,39 @@ class BytePairs:
             else:
                 return True
 
-    def encode_piece(self, raw: bytes) -> tuple[int, ...]:
+    def _token(self, text: str) -> int | None:
+        """The longest token that a text of bytes begins with; none for no text."""
+        size = self._automaton.longest_prefix(text)
+        while size and text[:size] not in self._found:
+            size -= 1
+        return self._found[text[:size]] if size else None
+
+    def encode_piece(self, raw: bytes) -> list[int]:
         """Ids of one piece of text; a piece that is a token as a whole has one id."""
         if raw in self.ranks:
-            return (self.ranks[raw],)
-        longest: list[int | None] = [None] * (len(raw) + 1)
-        for last, (length, rank) in self._automaton.iter(raw.decode("latin-1")):
-            longest[last - length + 1] = rank     # later matches from one position are longer
-        size, fit, shorter, end = self.size, self.fit, self._shorter, len(raw)
-        ids: list[int] = []
-        at, token, dead = 0, longest[0], bytearray(end + 1)
+            return [self.ranks[raw]]
+        text, end, most = raw.decode("latin-1"), len(raw), self._longest
+        size, fit, shorter, longest = self.size, self.fit, self._shorter, self._token
+        token = longest(text[:most])
+        ids, at, dead = [token], size[token], set()     # ``at`` is where the last of the ids ends
         while at < end:
-            while token is not None and (dead[at + size[token]] or (ids and not fit(ids[-1], token))):
+            last, token = ids[-1], longest(text[at:at + most])
+            while token is not None and (not fit(last, token) or at + size[token] in dead):
                 token = shorter[token]
-            if token is None:
-                dead[at] = 1
+            while token is None:
+                # nothing goes on from here: put a shorter token in place of the last one
+                dead.add(at)
                 token = ids.pop()
                 at -= size[token]
-            else:
-                ids.append(token)
-                at += size[token]
-                token = longest[at]
-        return tuple(ids)
+                while token is not None and (at + size[token] in dead or (ids and not fit(ids[-1], token))):
+                    token = shorter[token]
+            ids.append(token)
+            at += size[token]
+        return ids
 
-    def encode(self, text: str) -> array:
-        """Token ids of a text."""
-        if len(self._known) > PIECES_KEPT:
-            self._known.clear()
-        return array("i", chain.from_iterable(map(self._known.__getitem__, self.pieces(text))))
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text, as 32-bit numbers."""
+        return b"".join(map(self._known.__getitem__, self.pieces(text)))
 
 
 @lru_cache(maxsize=2)
@@ -144,12 +150,17 @@ def _coder(ranks: Broadcast) -> BytePairs:
     return BytePairs(ranks.value)
 
 
-def _lists(rows: list[array]) -> pa.Array:
-    bounds, flat = array("i", [0]), array("i")
-    for row in rows:
-        flat.extend(row)
-        bounds.append(len(flat))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
+def _lists(rows: list[bytes]) -> pa.Array:
+    bounds = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
+def _joined(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list of ids: those of all tokens in one buffer, cut where a list ends."""
+    found = tokens.take(ids.flatten())
+    cuts = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) if len(found) else np.zeros(1, np.int64)
+    upto = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(cuts[upto]), found.buffers()[2]])
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -174,10 +185,13 @@ def decode_documents(coded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = coded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        tokens: list[bytes | None] = [None] * (max(shared.value.values()) + 1)
+        for token, rank in shared.value.items():
+            tokens[rank] = token
+        known = pa.array(tokens, pa.large_binary())
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids or [])) for ids in batch.column("tokens").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "tokens", "decoded"])
+            texts = _joined(batch.column("tokens"), known).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "tokens", "decoded"])
     return coded.select("doc_id", "tokens").mapInArrow(run, f"{TOKENS}, decoded binary")
 
 
