@@ -36,6 +36,11 @@ def asset_usd_price(asset: Column) -> Column:
     return expr
 
 
+def share_unit(asset: Column) -> Column:
+    """10^(share decimals - asset decimals): turns raw assets per raw share into tokens per whole share."""
+    return F.coalesce(*[F.when(asset == v.asset, F.lit(10.0 ** (v.share_unit_decimals - v.decimals))) for v in VAULTS])
+
+
 def scale_by_asset(raw: Column, asset: Column) -> Column:
     return scale_exact(raw, asset_decimals(asset))
 
@@ -71,3 +76,8 @@ def exact_sum_or_zero(x: Column) -> Column:
 def exact_sum(x: Column) -> Column:
     """Exact sum skipping nulls, null past 10^38 - 1 (and over no values)."""
     return F.try_sum(x)
+
+
+def sum_of_sums(x: Column) -> Column:
+    """Exact total of partial sums; null when one of them is, or past 10^38 - 1."""
+    return F.when(F.count(x) == F.count(F.lit(1)), F.try_sum(x))

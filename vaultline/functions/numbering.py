@@ -29,7 +29,8 @@ def number_in_chain_order(df: DataFrame, partition_cols: Sequence[str], order_co
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(in_bucket))
+    # ranges of buckets: the window needs no other exchange, and rows come out in chain order
+    numbered = bucketed.repartitionByRange(*keys, "_bucket").withColumn("_rn", F.row_number().over(in_bucket))
     return (numbered.join(offsets, keys + ["_bucket"])
             .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("long"))
             .drop("_bucket", "_offset", "_rn"))

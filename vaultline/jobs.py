@@ -18,14 +18,17 @@ from vaultline.operators import behaviour as behaviour_ops
 from vaultline.operators import flows as flow_ops
 from vaultline.operators import lending as lending_ops
 from vaultline.operators import marts as mart_ops
+from vaultline.operators import outflows as outflow_ops
 from vaultline.operators import quality as quality_ops
 from vaultline.operators import reports as report_ops
+from vaultline.operators import restatements as restatement_ops
 from vaultline.operators import retype as retype_ops
 from vaultline.operators import staging as stage_ops
 from vaultline.operators import vault_events as vault_event_ops
 from vaultline.operators.decode import check_and_decode
 from vaultline.operators.live import live_rows
-from vaultline.plans import ingest, nightly, refresh, sinks
+from vaultline.plans import dashboard, from_logs, ingest, nightly, refresh
+from vaultline.plans import warehouse as store
 from vaultline.session import new_work_dir, use_utc
 from vaultline.sources import cdc as cdc_sources
 from vaultline.sources import logs as log_sources
@@ -95,27 +98,19 @@ def users_in_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def vault_flows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build the flow fact and write it partitioned by month, sorted by day, asset, block."""
-    flows = flows_in_plan(spark, root)
-    target = target or new_work_dir(spark, "vault_flows")
-    sinks.monthly_table_sink(flows, target, "transaction_date",
-                             ["transaction_date", "vault_asset", "block_number"])
-    return sinks.read_monthly_table(spark, target, flow_ops.FLOW_COLUMNS)
+    return store.store_flows(flows_in_plan(spark, root), target or new_work_dir(spark, "vault_flows"))
 
 
 def daily_vault_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build the daily vault mart and write it partitioned by month."""
-    daily = mart_ops.daily_vault_summary(flows_in_plan(spark, root))
     target = target or new_work_dir(spark, "daily_vault_summary")
-    sinks.monthly_table_sink(daily, target, "transaction_date", ["transaction_date", "vault_asset"])
-    return sinks.read_monthly_table(spark, target, mart_ops.DAILY_COLUMNS)
+    refresh.write_daily(daily_in_plan(spark, root), target)
+    return refresh.read_daily(spark, target)
 
 
 def user_activity(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build the user mart and write it sorted by asset and user."""
-    users = users_in_plan(spark, root)
-    target = target or new_work_dir(spark, "user_activity")
-    sinks.sorted_table_sink(users, target, ["vault_asset", "user_address"])
-    return spark.read.parquet(target).select(*mart_ops.USER_COLUMNS)
+    return store.store_users(flows_in_plan(spark, root, flow_ops.MART_INPUT), target or new_work_dir(spark, "user_activity"))
 
 
 # ---------------------------------------------------------------- dashboard reports
@@ -407,6 +402,24 @@ def vault_total_assets_daily(spark: SparkSession, root: str) -> DataFrame:
     return vault_event_ops.vault_total_assets_daily(*_decoded(spark, root, "vault_accrue_interest"))
 
 
+def allocator_flow_cap_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each vault's allocator flow caps public reallocations used, per market and day."""
+    return vault_event_ops.allocator_flow_cap_usage(
+        *_decoded(spark, root, "allocator_set_flow_caps", "allocator_reallocate_to", "allocator_withdrawal"))
+
+
+def vault_realized_yield(spark: SparkSession, root: str) -> DataFrame:
+    """What each vault earned per day, net of deposits and withdrawals."""
+    return vault_event_ops.vault_realized_yield(
+        *_decoded(spark, root, "vault_accrue_interest", "vault_deposit", "vault_withdraw"))
+
+
+def warehouse_from_logs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Build event tables, flow fact and marts from the landed logs; returns the daily vault mart."""
+    logs, subs = _logs_and_subscriptions(spark, root)
+    return from_logs.warehouse_from_logs(spark, logs, subs, warehouse or new_work_dir(spark, "warehouse_from_logs"))
+
+
 # ---------------------------------------------------------------- quality checks and audits
 
 
@@ -428,10 +441,7 @@ def staging_coverage(spark: SparkSession, root: str) -> DataFrame:
 def _all_models(spark: SparkSession, root: str, work: str) -> dict[str, DataFrame]:
     """Staged views plus the fact and marts, the fact written once and reused by the marts."""
     models = staged_models(spark, root)
-    flows_path = f"{work}/vault_flows"
-    sinks.monthly_table_sink(flows_in_plan(spark, root), flows_path, "transaction_date",
-                             ["transaction_date", "vault_asset", "block_number"])
-    flows = sinks.read_monthly_table(spark, flows_path, flow_ops.FLOW_COLUMNS)
+    flows = store.store_flows(flows_in_plan(spark, root), f"{work}/{store.FLOWS}")
     models["vault_flows"] = flows
     models["daily_vault_summary"] = mart_ops.daily_vault_summary(flows)
     models["user_activity"] = mart_ops.user_activity(flows)
@@ -548,6 +558,15 @@ def refresh_all(spark: SparkSession, root: str, warehouse: str | None = None) ->
     return nightly.refresh_all(spark, read_vault_tables(spark, root), staged_models(spark, root), warehouse)
 
 
+def dashboard_refresh(spark: SparkSession, root: str, warehouse: str | None = None, as_of: str = "2025-05-09") -> DataFrame:
+    """Publish all dashboard tables from the stored models of a warehouse, built first if it has none."""
+    use_utc(spark)
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    if not store.is_built(spark, warehouse):
+        refresh_all(spark, root, warehouse)
+    return dashboard.publish(spark, warehouse, as_of)
+
+
 # ---------------------------------------------------------------- user behaviour
 
 
@@ -571,6 +590,18 @@ def wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
     return behaviour_ops.wallet_clusters(spark, flows_in_plan(spark, root, flow_ops.MART_INPUT + ("owner", "receiver")))
 
 
+def vault_outflow_stress(spark: SparkSession, root: str) -> DataFrame:
+    """The worst net outflow of each vault within any hour, day and week."""
+    return outflow_ops.vault_outflow_stress(flows_in_plan(spark, root, flow_ops.MART_INPUT))
+
+
+def daily_flow_restatements(spark: SparkSession, root: str, delay_hours: int = 24) -> DataFrame:
+    """How far each day's net flow, as first published, was changed by late, corrected and deleted rows."""
+    use_utc(spark)
+    events = flow_ops.vault_events(read_vault_tables(spark, root), ("assets", "block_number", "_peerdb_synced_at"))
+    return restatement_ops.daily_flow_restatements(events, delay_hours)
+
+
 def approx_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users and depositors per day and asset."""
     return behaviour_ops.approx_daily_unique_users(flows_in_plan(spark, root, flow_ops.MART_INPUT))

@@ -515,7 +515,8 @@ FROM r GROUP BY vault_asset"""
 VAULT_SHARE_PRICE_SQL = f"""
 WITH f AS ({VAULT_FLOWS_SQL})
 SELECT vault_asset, transaction_date, CAST(count(*) AS BIGINT) AS flows,
-       CAST(sum(assets_raw) AS DOUBLE) / CAST(sum(shares_raw) AS DOUBLE) AS share_price,
-       min(CAST(assets_raw AS DOUBLE) / CAST(shares_raw AS DOUBLE)) AS min_price,
-       max(CAST(assets_raw AS DOUBLE) / CAST(shares_raw AS DOUBLE)) AS max_price
-FROM f WHERE shares_raw > 0 GROUP BY vault_asset, transaction_date"""
+       CAST(sum(assets_raw) AS DOUBLE) / CAST(sum(shares_raw) AS DOUBLE) * any_value(unit) AS share_price,
+       min(CAST(assets_raw AS DOUBLE) / CAST(shares_raw AS DOUBLE) * unit) AS min_price,
+       max(CAST(assets_raw AS DOUBLE) / CAST(shares_raw AS DOUBLE) * unit) AS max_price
+FROM (SELECT *, CASE vault_asset WHEN 'USDC' THEN 1e12 ELSE 1e0 END AS unit FROM f)
+WHERE shares_raw > 0 AND assets_raw IS NOT NULL GROUP BY vault_asset, transaction_date"""

@@ -11,13 +11,16 @@ from vaultline.functions.amounts import asset_decimals, block_time, scale_exact
 from vaultline.operators.live import live_rows
 from vaultline.specs import VAULTS
 
-FLOW_COLUMNS = (
-    "event_id", "vault_address", "actor_address", "beneficiary_address", "recipient_address",
-    "assets_raw", "shares_raw", "assets_normalized", "shares_normalized", "net_assets_flow",
-    "net_shares_flow", "tx_hash", "block_number", "block_hash", "tx_index", "log_index",
-    "approximate_timestamp", "transaction_date", "vault_asset", "transaction_type",
-    "flow_direction", "flow_multiplier",
-)
+# Columns of the fact with their types, as it is stored.
+FLOW_LAYOUT = {
+    "event_id": "bigint", "vault_address": "string", "actor_address": "string", "beneficiary_address": "string",
+    "recipient_address": "string", "assets_raw": "decimal(38,0)", "shares_raw": "decimal(38,0)",
+    "assets_normalized": "double", "shares_normalized": "double", "net_assets_flow": "double",
+    "net_shares_flow": "double", "tx_hash": "string", "block_number": "bigint", "block_hash": "string",
+    "tx_index": "int", "log_index": "int", "approximate_timestamp": "timestamp", "transaction_date": "date",
+    "vault_asset": "string", "transaction_type": "string", "flow_direction": "string", "flow_multiplier": "int",
+}
+FLOW_COLUMNS = tuple(FLOW_LAYOUT)
 
 EVENT_KEY = ("vault_asset", "transaction_type", "rindexer_id")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.functions.amounts import asset_decimals, scale_exact
+from vaultline.functions.amounts import asset_decimals, exact_sum_or_zero, scale_exact, sum_of_sums
 
 DAILY_KEY = ("transaction_date", "vault_asset", "vault_address")
 
@@ -21,8 +21,14 @@ DAILY_COLUMNS = (
     "total_withdrawals_shares", "net_assets_flow", "net_shares_flow", "avg_deposit_size_assets",
     "avg_withdrawal_size_assets", "min_block_number", "max_block_number",
 )
-# exact sums carried next to the public columns for running totals
+# exact sums stored next to the public columns, for running totals over the stored mart
 DAILY_RAW_COLUMNS = ("deposits_assets_raw", "withdrawals_assets_raw", "net_assets_raw")
+# Columns of the stored daily mart with their types.
+DAILY_LAYOUT = {
+    "transaction_date": "date", "vault_asset": "string", "vault_address": "string",
+    **dict.fromkeys(DAILY_COLUMNS[3:9], "bigint"), **dict.fromkeys(DAILY_COLUMNS[9:17], "double"),
+    **dict.fromkeys(DAILY_COLUMNS[17:], "bigint"), **dict.fromkeys(DAILY_RAW_COLUMNS, "decimal(38,0)"),
+}
 
 USER_KEY = ("user_address", "vault_asset", "vault_address")
 
@@ -34,18 +40,20 @@ USER_COLUMNS = (
     "total_withdrawn_shares", "net_shares_position", "avg_deposit_size", "avg_withdrawal_size",
     "user_type", "activity_level",
 )
-
-def _zero():
-    return F.lit(0).cast("decimal(38,0)")
+# Columns of the stored user mart with their types.
+USER_LAYOUT = {
+    "user_address": "string", "vault_asset": "string", "vault_address": "string",
+    **dict.fromkeys(USER_COLUMNS[3:6], "bigint"), **dict.fromkeys(USER_COLUMNS[6:8], "timestamp"),
+    **dict.fromkeys(USER_COLUMNS[8:10], "date"), **dict.fromkeys(USER_COLUMNS[10:18], "double"),
+    "user_type": "string", "activity_level": "string",
+}
 
 
 def _directional_sums(is_deposit):
-    return [
-        F.sum(F.when(is_deposit, F.col("assets_raw"))).alias("dep_assets"),
-        F.sum(F.when(~is_deposit, F.col("assets_raw"))).alias("wd_assets"),
-        F.sum(F.when(is_deposit, F.col("shares_raw"))).alias("dep_shares"),
-        F.sum(F.when(~is_deposit, F.col("shares_raw"))).alias("wd_shares"),
-    ]
+    """Exact sums by direction: 0 without rows, null past 10^38 - 1."""
+    return [exact_sum_or_zero(F.when(side, F.col(amount))).alias(name) for side, amount, name in (
+        (is_deposit, "assets_raw", "dep_assets"), (~is_deposit, "assets_raw", "wd_assets"),
+        (is_deposit, "shares_raw", "dep_shares"), (~is_deposit, "shares_raw", "wd_shares"))]
 
 
 def daily_summary_with_raw(flows: DataFrame) -> DataFrame:
@@ -73,10 +81,7 @@ def daily_summary_with_raw(flows: DataFrame) -> DataFrame:
         F.count("actor_address").alias("unique_users"),
         F.count_if(has_actor & (F.col("n_dep") > 0)).alias("unique_depositors"),
         F.count_if(has_actor & (F.col("n") > F.col("n_dep"))).alias("unique_withdrawers"),
-        F.coalesce(F.sum("dep_assets"), _zero()).alias("dep_assets"),
-        F.coalesce(F.sum("wd_assets"), _zero()).alias("wd_assets"),
-        F.coalesce(F.sum("dep_shares"), _zero()).alias("dep_shares"),
-        F.coalesce(F.sum("wd_shares"), _zero()).alias("wd_shares"),
+        *[sum_of_sums(F.col(c)).alias(c) for c in ("dep_assets", "wd_assets", "dep_shares", "wd_shares")],
         F.min("min_block").alias("min_block_number"),
         F.max("max_block").alias("max_block_number"),
     )
@@ -91,14 +96,14 @@ def daily_summary_with_raw(flows: DataFrame) -> DataFrame:
         withdrawals.alias("total_withdrawals_assets"),
         scale_exact(F.col("dep_shares"), dec).alias("total_deposits_shares"),
         scale_exact(F.col("wd_shares"), dec).alias("total_withdrawals_shares"),
-        scale_exact(F.col("dep_assets") - F.col("wd_assets"), dec).alias("net_assets_flow"),
-        scale_exact(F.col("dep_shares") - F.col("wd_shares"), dec).alias("net_shares_flow"),
+        scale_exact(F.try_subtract("dep_assets", "wd_assets"), dec).alias("net_assets_flow"),
+        scale_exact(F.try_subtract("dep_shares", "wd_shares"), dec).alias("net_shares_flow"),
         F.when(F.col("deposit_count") > 0, deposits / F.col("deposit_count")).alias("avg_deposit_size_assets"),
         F.when(F.col("withdrawal_count") > 0, withdrawals / F.col("withdrawal_count")).alias("avg_withdrawal_size_assets"),
         "min_block_number", "max_block_number",
         F.col("dep_assets").alias("deposits_assets_raw"),
         F.col("wd_assets").alias("withdrawals_assets_raw"),
-        (F.col("dep_assets") - F.col("wd_assets")).alias("net_assets_raw"),
+        F.try_subtract("dep_assets", "wd_assets").alias("net_assets_raw"),
     )
 
 
@@ -119,13 +124,9 @@ def user_activity(flows: DataFrame) -> DataFrame:
         *_directional_sums(is_deposit),
     )
     dec = asset_decimals(F.col("vault_asset"))
-    dep = F.coalesce(F.col("dep_assets"), _zero())
-    wd = F.coalesce(F.col("wd_assets"), _zero())
-    dep_sh = F.coalesce(F.col("dep_shares"), _zero())
-    wd_sh = F.coalesce(F.col("wd_shares"), _zero())
-    deposited = scale_exact(dep, dec)
-    withdrawn = scale_exact(wd, dec)
-    net_raw = dep - wd
+    deposited = scale_exact(F.col("dep_assets"), dec)
+    withdrawn = scale_exact(F.col("wd_assets"), dec)
+    net_raw = F.try_subtract("dep_assets", "wd_assets")
     n = F.col("total_transactions")
     return users.select(
         *USER_KEY, "total_transactions", "total_deposits", "total_withdrawals",
@@ -135,9 +136,9 @@ def user_activity(flows: DataFrame) -> DataFrame:
         deposited.alias("total_deposited_assets"),
         withdrawn.alias("total_withdrawn_assets"),
         scale_exact(net_raw, dec).alias("net_assets_position"),
-        scale_exact(dep_sh, dec).alias("total_deposited_shares"),
-        scale_exact(wd_sh, dec).alias("total_withdrawn_shares"),
-        scale_exact(dep_sh - wd_sh, dec).alias("net_shares_position"),
+        scale_exact(F.col("dep_shares"), dec).alias("total_deposited_shares"),
+        scale_exact(F.col("wd_shares"), dec).alias("total_withdrawn_shares"),
+        scale_exact(F.try_subtract("dep_shares", "wd_shares"), dec).alias("net_shares_position"),
         F.when(F.col("total_deposits") > 0, deposited / F.col("total_deposits")).alias("avg_deposit_size"),
         F.when(F.col("total_withdrawals") > 0, withdrawn / F.col("total_withdrawals")).alias("avg_withdrawal_size"),
         F.when(net_raw > 0, F.lit("Net Depositor")).when(net_raw < 0, F.lit("Net Withdrawer"))

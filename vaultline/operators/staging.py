@@ -31,8 +31,17 @@ _TAIL = ("tx_hash", "block_number", "block_hash", "tx_index", "log_index")
 
 
 def stage_deposits(raw: DataFrame, vault: VaultSpec) -> DataFrame:
-    """Live deposits of one vault in the staged deposit layout."""
-    live = live_rows(raw)
+    """Live deposits of one vault in the staged deposit layout, from their replicated versions."""
+    return deposit_layout(live_rows(raw), vault)
+
+
+def stage_withdrawals(raw: DataFrame, vault: VaultSpec) -> DataFrame:
+    """Live withdrawals of one vault in the staged withdrawal layout, from their replicated versions."""
+    return withdrawal_layout(live_rows(raw), vault)
+
+
+def deposit_layout(live: DataFrame, vault: VaultSpec) -> DataFrame:
+    """Rename and scale deposits that are known to be live."""
     return live.select(
         F.col("rindexer_id").alias("deposit_id"),
         F.col("contract_address").alias("vault_address"),
@@ -49,9 +58,8 @@ def stage_deposits(raw: DataFrame, vault: VaultSpec) -> DataFrame:
     )
 
 
-def stage_withdrawals(raw: DataFrame, vault: VaultSpec) -> DataFrame:
-    """Live withdrawals of one vault in the staged withdrawal layout."""
-    live = live_rows(raw)
+def withdrawal_layout(live: DataFrame, vault: VaultSpec) -> DataFrame:
+    """Rename and scale withdrawals that are known to be live."""
     return live.select(
         F.col("rindexer_id").alias("withdrawal_id"),
         F.col("contract_address").alias("vault_address"),

@@ -3,34 +3,36 @@
 Layout under the output folder:
 
 * ``selected/table_name=<t>/`` the selected, deduplicated logs, landed once;
-* ``events/table_name=<t>/`` one event table per subscription. All shapes are
-  decoded in a single plan whose schema is the union of their columns, so the
-  selection is scanned once, rows are numbered with one shuffle and all tables
-  are written by one job; each table reads back with its own columns
-  (``write_shape``), the others being null and costing nothing in Parquet;
+* ``events/<t>/`` one event table per subscription, with the columns and types of
+  its own event, also when it received no logs;
 * ``quarantine/`` logs that cannot be decoded and amounts too large for
-  DECIMAL(38,0), with the reason and the raw hex.
-
-Every write overwrites its own folder, so running again on the same input
-rewrites the same tables.
+  DECIMAL(38,0), with the reason and the raw hex;
+* ``counts/`` logs written, logs rejected and values nulled per table.
+
+All shapes are decoded in a single plan, so the selection is scanned once. The
+tables are then numbered, sorted and written side by side, each from its own part
+of the checked logs. Every write overwrites its own folder, so running again on the
+same input rewrites the same tables. A stream writes one part per batch
+(``batch_id=<n>``) into each of these folders.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vaultline.functions.numbering import number_in_chain_order
-from vaultline.operators.decode import (check_and_decode, check_shapes, decoded_rows, event_columns, nulled_values,
-                                        payload_columns, rejected_logs)
+from vaultline.operators.decode import (check_and_decode, check_shapes, decoded_rows, event_columns,
+                                        nulled_values, payload_types, rejected_logs)
+from vaultline.plans.sinks import read_stored, run_together
 from vaultline.sources.logs import log_select
-from vaultline.specs import SHAPES, EventShape, tables_of_shape
+from vaultline.specs import SHAPES, EventShape, shape_of_table, tables_of_shape
 
-COUNT_COLUMNS = ("table_name", "rows_written", "rows_rejected", "values_nulled")
-ENVELOPE_TAIL = ("tx_hash", "block_number", "block_hash", "network", "tx_index", "log_index")
+COUNTS = {"table_name": "string", "rows_written": "bigint", "rows_rejected": "bigint", "values_nulled": "bigint"}
+_ENVELOPE_TYPES = {"rindexer_id": "bigint", "contract_address": "string", "table_name": "string", "tx_hash": "string",
+                   "block_number": "bigint", "block_hash": "string", "network": "string", "tx_index": "int", "log_index": "int"}
 
 
 def decode_in_plan(selected: DataFrame, shape: EventShape) -> DataFrame:
@@ -38,33 +40,11 @@ def decode_in_plan(selected: DataFrame, shape: EventShape) -> DataFrame:
     return decoded_rows(check_and_decode(selected, shape), shape)
 
 
-def union_payload_columns(shapes) -> list[str]:
-    seen: list[str] = []
-    for s in shapes:
-        for c in payload_columns(s):
-            if c not in seen:
-                seen.append(c)
-    return seen
-
-
 def check_all(selected: DataFrame, shapes=SHAPES) -> DataFrame:
     """Every shape checked and decoded in one plan, columns unioned by name."""
     return check_shapes(selected, shapes)
 
 
-def numbered_events(checked: DataFrame, shapes, id_offset: int = 0) -> DataFrame:
-    """Decodable rows numbered 1, 2, ... per table in chain order (plus ``id_offset``)."""
-    rows = checked.where(F.col("_reject").isNull())
-    order = ["block_number", "tx_index", "log_index"]
-    if "item_index" in rows.columns:
-        order.append("item_index")
-    numbered = number_in_chain_order(rows, ["table_name"], order + ["block_hash"])
-    if id_offset:
-        numbered = numbered.withColumn("rindexer_id", F.col("rindexer_id") + F.lit(id_offset))
-    payload = [c for c in union_payload_columns(shapes) if c in rows.columns]
-    return numbered.select("rindexer_id", "contract_address", "table_name", *payload, *ENVELOPE_TAIL)
-
-
 def chain_sorted(df: DataFrame) -> DataFrame:
     """Range-partition on (table, block) and sort, so each table's files cover narrow block ranges.
 
@@ -75,76 +55,97 @@ def chain_sorted(df: DataFrame) -> DataFrame:
     return df.repartitionByRange("table_name", "block_number").sortWithinPartitions(*order)
 
 
-def write_decoded(checked: DataFrame, shapes, events_path: str, quarantine_path: str, staging: str,
-                  id_offset: int = 0) -> StructType:
-    """Write the event tables (partitioned by table) and the quarantine of checked logs; return the tables' schema.
+def event_layout(shape: EventShape) -> dict[str, str]:
+    """Columns and types of a shape's event tables."""
+    types = {**_ENVELOPE_TYPES, **payload_types(shape)}
+    return {c: types[c] for c in event_columns(shape)}
+
+
+def _table_counts(checked: DataFrame) -> DataFrame:
+    """Logs written and rejected and values nulled per table; an array event has a row per item but counts once."""
+    decoded = F.col("_reject").isNull()
+    first = F.coalesce(F.col("item_index"), F.lit(0)) == 0 if "item_index" in checked.columns else F.lit(True)
+    return checked.groupBy("table_name").agg(
+        F.count_if(decoded & first).alias("rows_written"), F.count_if(~decoded).alias("rows_rejected"),
+        F.sum(F.when(decoded, F.size("_nulled")).otherwise(0)).alias("values_nulled"))
+
+
+def _numbered(checked: DataFrame, id_offset: int) -> DataFrame:
+    """Decoded rows with ids 1, 2, ... per table in chain order (plus ``id_offset``)."""
+    order = ["block_number", "tx_index", "log_index", *[c for c in ("item_index",) if c in checked.columns], "block_hash"]
+    rows = checked.where(F.col("_reject").isNull()).drop("_reject", "_nulled", "data", "topics")
+    return (number_in_chain_order(rows, ["table_name"], order)
+            .withColumn("rindexer_id", F.col("rindexer_id") + F.lit(id_offset)))
 
-    The checked rows are written once to ``staging`` and read back:
-    the decoder's plan is large, and cutting the lineage there keeps the
-    numbering and quarantine plans small and lets each be planned once.
+
+def write_decoded(checked: DataFrame, shapes, out_root: str, batch_id: int | None = None, id_offset: int = 0) -> None:
+    """Write the event tables of some shapes, the quarantine and the counts of checked logs.
+
+    The checked rows are written once and read back, because the decoder's plan is
+    large. All tables are numbered by one plan; each is then written from its own
+    part, with its own columns.
     """
-    spark = checked.sparkSession
+    spark, part = checked.sparkSession, "" if batch_id is None else f"/batch_id={batch_id}"
+    staging, numbered = f"{out_root}/_checked{part}", f"{out_root}/_numbered{part}"
     checked.write.mode("overwrite").parquet(staging)
     rows = spark.read.schema(checked.schema).parquet(staging)
-    events = numbered_events(rows, shapes, id_offset)
-    (chain_sorted(events).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("table_name").parquet(events_path))
-    quarantine = rejected_logs(rows).unionByName(nulled_values(rows))
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return events.schema
+    run_together([
+        partial(by_table(_numbered(rows, id_offset)).parquet, numbered),
+        partial(_table_counts(rows).coalesce(1).write.mode("overwrite").parquet, f"{out_root}/counts{part}"),
+        partial(rejected_logs(rows).unionByName(nulled_values(rows)).write.mode("overwrite").parquet, quarantine_path(out_root) + part),
+    ])
+    writes = []
+    for shape in shapes:
+        layout = event_layout(shape)
+        for table in tables_of_shape(shape.key):
+            own = read_stored(spark, f"{numbered}/table_name={table}", {c: t for c, t in layout.items() if c != "table_name"})
+            named = own.withColumn("table_name", F.lit(table)).select(*layout)
+            writes.append(partial(named.write.mode("overwrite").parquet, event_path(out_root, table) + part))
+    run_together(writes)
+
+
+def by_table(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a folder with one part per table."""
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table_name")
 
 
-def events_path(out_root: str) -> str:
-    return f"{out_root}/events"
+def event_path(out_root: str, table: str) -> str:
+    return f"{out_root}/events/{table}"
 
 
 def quarantine_path(out_root: str) -> str:
     return f"{out_root}/quarantine"
 
 
+def read_events(spark: SparkSession, out_root: str, table: str) -> DataFrame:
+    """One stored event table with its own columns; a subscribed event without logs has no rows."""
+    layout = event_layout(shape_of_table(table))
+    return read_stored(spark, event_path(out_root, table), layout).select(*layout)
+
+
 def write_shape(selected: DataFrame, shape: EventShape, out_root: str) -> DataFrame:
     """Decode one shape, write its event tables and quarantine and read the tables back; without logs they are empty."""
-    schema = write_decoded(check_and_decode(selected, shape), [shape], events_path(out_root),
-                           quarantine_path(out_root), f"{out_root}/_checked")
-    return (selected.sparkSession.read.schema(schema).parquet(events_path(out_root))
-            .where(F.col("table_name").isin(tables_of_shape(shape.key)))
-            .select(*event_columns(shape)))
+    write_decoded(check_and_decode(selected, shape), [shape], out_root)
+    return reduce(DataFrame.unionByName, [read_events(selected.sparkSession, out_root, t) for t in tables_of_shape(shape.key)])
 
 
 def land_selected(logs: DataFrame, subs: DataFrame, out_root: str) -> DataFrame:
     """Select and deduplicate subscribed logs once, write them by table and read them back."""
     path = f"{out_root}/selected"
     selected = log_select(logs, subs)
-    chain_sorted(selected).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table_name").parquet(path)
+    by_table(chain_sorted(selected)).parquet(path)
     return selected.sparkSession.read.schema(selected.schema).parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, cols: str) -> DataFrame:
-    names = [c.split()[0] for c in cols.split(",")]
-    try:
-        return spark.read.parquet(path).select(*names)
-    except AnalysisException:
-        return spark.createDataFrame([], cols)
-
-
 def ingest_counts(spark: SparkSession, subs: DataFrame, out_root: str) -> DataFrame:
     """Logs written, rejected and values nulled per subscribed table, zeros included."""
-    written = _read_or_empty(spark, events_path(out_root), "table_name string, block_hash string, log_index int")
-    written_counts = (written.groupBy("table_name")
-                      .agg(F.count_distinct("block_hash", "log_index").alias("rows_written")))
-    quarantine = _read_or_empty(spark, quarantine_path(out_root), "table_name string, reason string")
-    q_counts = quarantine.groupBy("table_name").agg(
-        F.count_if(F.col("reason") != F.lit("value_above_decimal38")).alias("rows_rejected"),
-        F.count_if(F.col("reason") == F.lit("value_above_decimal38")).alias("values_nulled"))
-    names = subs.select("table_name").distinct()
-    return (names.join(written_counts, "table_name", "left").join(q_counts, "table_name", "left")
-            .select("table_name",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS[1:]]))
+    totals = read_stored(spark, f"{out_root}/counts", COUNTS).groupBy("table_name").agg(
+        *[F.sum(c).alias(c) for c in list(COUNTS)[1:]])
+    return (subs.select("table_name").distinct().join(totals, "table_name", "left")
+            .select("table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in list(COUNTS)[1:]]))
 
 
 def log_ingest(spark: SparkSession, logs: DataFrame, subs: DataFrame, out_root: str) -> DataFrame:
     """Decode every subscribed log into its event table and report counts per table."""
-    selected = land_selected(logs, subs, out_root)
-    write_decoded(check_all(selected), SHAPES, events_path(out_root), quarantine_path(out_root),
-                  f"{out_root}/_checked")
+    write_decoded(check_all(land_selected(logs, subs, out_root)), SHAPES, out_root)
     return ingest_counts(spark, subs, out_root)

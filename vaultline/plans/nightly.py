@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import marts as mart_ops
 from vaultline.operators import quality as quality_ops
-from vaultline.operators.flows import FLOW_COLUMNS, vault_flows
+from vaultline.operators.flows import vault_flows
 from vaultline.operators.staging import publish_view
 from vaultline.plans import sinks
-from vaultline.plans.refresh import read_daily, table_exists, upsert_touched_days, write_daily
+from vaultline.plans import warehouse as store
+from vaultline.plans.refresh import read_daily, upsert_touched_days, write_daily
 
 MODEL_ORDER = ("stg_usdc_deposits", "stg_usdc_withdrawals", "stg_weth_deposits", "stg_weth_withdrawals",
                "vault_flows", "daily_vault_summary", "user_activity")
@@ -37,29 +38,21 @@ def refresh_all(spark: SparkSession, tables: dict[str, DataFrame], staged: dict[
     for name, df in staged.items():
         publish_view(df, name)
 
-    flows_path = f"{warehouse}/vault_flows"
-    sinks.monthly_table_sink(vault_flows(tables), flows_path, "transaction_date",
-                             ["transaction_date", "vault_asset", "block_number"])
-    flows = sinks.read_monthly_table(spark, flows_path, FLOW_COLUMNS)
+    flows = store.store_flows(vault_flows(tables), f"{warehouse}/{store.FLOWS}")
 
-    daily_path = f"{warehouse}/daily_vault_summary"
+    daily_path = f"{warehouse}/{store.DAILY}"
     state_path = f"{warehouse}/{STATE}"
-    if table_exists(spark, daily_path) and table_exists(spark, state_path):
+    if sinks.table_exists(spark, daily_path) and sinks.table_exists(spark, state_path):
         # as text in the session's time zone: a collected timestamp would be in the local one
         since = spark.read.parquet(state_path).select(F.col("synced_until").cast("string")).first()[0]
-        if since is not None:
-            upsert_touched_days(spark, tables, daily_path, since,
-                                f"{warehouse}/_staging/daily_vault_summary")
+        # a build that saw no rows left nothing to compare with
+        upsert_touched_days(spark, tables, daily_path, since or "0001-01-01", f"{warehouse}/_staging/{store.DAILY}")
     else:
-        write_daily(mart_ops.daily_vault_summary(flows), daily_path)
+        write_daily(mart_ops.daily_summary_with_raw(flows), daily_path)
     _newest_sync(tables).coalesce(1).write.mode("overwrite").parquet(state_path)
-    daily = read_daily(spark, daily_path)
+    users = store.store_users(flows, f"{warehouse}/{store.USERS}")
 
-    users_path = f"{warehouse}/user_activity"
-    sinks.sorted_table_sink(mart_ops.user_activity(flows), users_path, ["vault_asset", "user_address"])
-    users = spark.read.parquet(users_path).select(*mart_ops.USER_COLUMNS)
-
-    models = {**staged, "vault_flows": flows, "daily_vault_summary": daily, "user_activity": users}
+    models = {**staged, "vault_flows": flows, "daily_vault_summary": read_daily(spark, daily_path), "user_activity": users}
     report_path = f"{warehouse}/quality_report"
     quality_ops.quality_report(models).coalesce(1).write.mode("overwrite").parquet(report_path)
     failures = (spark.read.parquet(report_path).groupBy("model_name")

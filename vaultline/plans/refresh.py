@@ -13,12 +13,8 @@ Two refresh strategies are offered:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from vaultline.functions.amounts import block_date, month_key
 from vaultline.operators import marts as mart_ops
@@ -27,7 +23,6 @@ from vaultline.operators.live import live_rows
 from vaultline.plans import sinks
 
 DEFAULT_CUTOFF = "2025-03-01 00:00:00"
-_FLOOR_DATE = "0001-01-01"
 
 
 def synced_before(tables: dict[str, DataFrame], cutoff: str) -> dict[str, DataFrame]:
@@ -37,24 +32,16 @@ def synced_before(tables: dict[str, DataFrame], cutoff: str) -> dict[str, DataFr
 
 
 def daily_from_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    flows = conform_flows(live_rows(vault_events(tables), EVENT_KEY))
-    return mart_ops.daily_vault_summary(flows)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """The daily mart as it is stored: the public columns and the exact raw sums."""
+    return mart_ops.daily_summary_with_raw(conform_flows(live_rows(vault_events(tables), EVENT_KEY)))
 
 
 def write_daily(daily: DataFrame, target: str, mode: str = "overwrite") -> None:
     sinks.monthly_table_sink(daily, target, "transaction_date", ["transaction_date", "vault_asset"], mode)
 
 
-def read_daily(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
-    return sinks.read_monthly_table(spark, target, mart_ops.DAILY_COLUMNS, schema)
+def read_daily(spark: SparkSession, target: str) -> DataFrame:
+    return sinks.read_months(spark, target, mart_ops.DAILY_LAYOUT).select(*mart_ops.DAILY_COLUMNS)
 
 
 def append_after_high_water(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> None:
@@ -63,10 +50,8 @@ def append_after_high_water(spark: SparkSession, tables: dict[str, DataFrame], t
     An empty target has no latest date and takes every date.
     """
     daily = daily_from_tables(tables)
-    latest = read_daily(spark, target, daily.schema).agg(F.max("transaction_date")).collect()[0][0]
-    floor = latest if latest is not None else dt.date.fromisoformat(_FLOOR_DATE)
-    new_rows = daily.where(F.col("transaction_date") > F.lit(floor))
-    write_daily(new_rows, target, mode="append")
+    latest = read_daily(spark, target).agg(F.max("transaction_date")).first()[0]
+    write_daily(daily if latest is None else daily.where(F.col("transaction_date") > F.lit(latest)), target, mode="append")
 
 
 def _groups(events: DataFrame) -> DataFrame:
@@ -100,16 +85,16 @@ def upsert_changed(spark: SparkSession, events: DataFrame, changed: DataFrame, t
                     else month_key(block_date(F.col("block_number"))))
         in_months = events.where(month_of.isin(touched_months)).select(*EVENT_KEY)
         relevant = events.join(in_months.unionByName(changed_ids).distinct(), list(EVENT_KEY), "left_semi")
-        fresh = mart_ops.daily_vault_summary(
+        fresh = mart_ops.daily_summary_with_raw(
             conform_flows(live_rows(relevant.drop(sinks.MONTH), EVENT_KEY))).join(touched, key, "left_semi")
-        stored = sinks.read_months(spark, target, fresh.schema)
+        stored = sinks.read_months(spark, target, mart_ops.DAILY_LAYOUT)
         kept = (stored.where(F.col(sinks.MONTH).isin(touched_months))
                 .join(touched, key, "left_anti").drop(sinks.MONTH))
-        write_daily(kept.select(*mart_ops.DAILY_COLUMNS).unionByName(fresh), staging)
+        write_daily(kept.unionByName(fresh), staging)
     finally:
         touched.unpersist()
-    staged = sinks.read_months(spark, staging, fresh.schema)
-    write_daily(staged.select(*mart_ops.DAILY_COLUMNS), target, mode="months")
+    staged = sinks.read_months(spark, staging, mart_ops.DAILY_LAYOUT)
+    write_daily(staged.drop(sinks.MONTH), target, mode="months")
     present = {r[0] for r in staged.select(sinks.MONTH).distinct().collect()}
     empty = spark.createDataFrame([], staged.drop(sinks.MONTH).schema)
     for month in touched_months:
@@ -133,4 +118,4 @@ def two_load_refresh(spark: SparkSession, tables: dict[str, DataFrame], target:
         upsert_touched_days(spark, tables, target, cutoff, staging)
     else:
         append_after_high_water(spark, tables, target)
-    return read_daily(spark, target, daily_from_tables(tables).schema)
+    return read_daily(spark, target)

@@ -7,11 +7,11 @@ narrow, sorted key range that Parquet min/max statistics can skip.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from vaultline.functions.amounts import month_key
 
@@ -39,22 +39,30 @@ def monthly_table_sink(df: DataFrame, path: str, date_col: str, order: Sequence[
      .partitionBy(MONTH).parquet(path))
 
 
-def read_months(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a month-partitioned table of the given columns, with its month; an empty table has no rows."""
-    return spark.read.schema(StructType([*schema.fields, StructField(MONTH, IntegerType())])).parquet(path)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path``, be it one without rows."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
-def read_monthly_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-                       schema: StructType | None = None) -> DataFrame:
-    """Read a month-partitioned table, dropping the partition column. With ``schema`` it may be empty."""
-    df = read_months(spark, path, schema) if schema else spark.read.parquet(path)
-    return df.select(*columns) if columns else df.drop(MONTH)
+def read_stored(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """Read a table that a job stored, by its declared columns; one that isn't there yet has no rows."""
+    schema = ", ".join(f"{c} {t}" for c, t in types.items())
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def month_filter(date_col: str, start) -> F.Column:
-    """Predicate on the month partition equivalent to ``date_col >= start``.
+def read_months(spark: SparkSession, path: str, types: dict[str, str], since=None) -> DataFrame:
+    """Read a month-partitioned table with its month, from the month of the date ``since`` on.
 
     Spark does not derive a partition predicate from a filter on the date, so
-    range filters on a monthly table add this to prune whole months.
+    readers of recent days say here where they start and whole months stay unread.
     """
-    return F.col(MONTH) >= month_key(F.to_date(F.lit(str(start))))
+    df = read_stored(spark, path, {**types, MONTH: "int"})
+    return df if since is None else df.where(F.col(MONTH) >= month_key(F.to_date(F.lit(str(since)))))
+
+
+def run_together(jobs: Iterable[Callable[[], None]], at_once: int = 8) -> None:
+    """Run independent Spark jobs from a few threads, so that small tables don't wait for each other."""
+    with ThreadPoolExecutor(at_once) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()

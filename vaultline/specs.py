@@ -28,6 +28,7 @@ class VaultSpec:
     asset: str               # label in the marts, e.g. "USDC"
     decimals: int            # asset decimals used to scale amounts
     share_decimals: int      # decimals used to scale shares in staging
+    share_unit_decimals: int  # decimals that raw shares carry
     usd_price: float         # fixed price for the large-transaction report
     large_threshold: str     # strict lower bound of a large flow, in tokens
 
@@ -40,10 +41,10 @@ class VaultSpec:
         return f"{self.key}_vault_withdraw"
 
 
-# The two indexed vaults. Shares are scaled with the asset decimals, as the
-# staged models do.
-USDC = VaultSpec("usdc", "USDC", 6, 6, 1.0, "10000")
-WETH = VaultSpec("weth", "WETH", 18, 18, 3000.0, "3.33")
+# The two indexed vaults. The staged models scale shares with the asset decimals;
+# prices use the decimals that raw shares carry.
+USDC = VaultSpec("usdc", "USDC", 6, 6, 18, 1.0, "10000")
+WETH = VaultSpec("weth", "WETH", 18, 18, 18, 3000.0, "3.33")
 VAULTS: tuple[VaultSpec, ...] = (USDC, WETH)
 VAULTS_BY_ASSET = {v.asset: v for v in VAULTS}
 VAULT_TABLES = tuple(t for v in VAULTS for t in (v.deposit_table, v.withdraw_table))

@@ -17,7 +17,7 @@ from vaultline.operators import marts as mart_ops
 from vaultline.plans import sinks
 from vaultline.operators.flows import EVENT_KEY, conform_flows, vault_events
 from vaultline.operators.live import live_rows
-from vaultline.plans.refresh import read_daily, table_exists, upsert_changed, write_daily
+from vaultline.plans.refresh import read_daily, upsert_changed, write_daily
 from vaultline.streaming.common import run_available
 
 
@@ -25,6 +25,7 @@ def daily_summary_stream(spark: SparkSession, streams: dict[str, DataFrame], out
                          checkpoint: str) -> DataFrame:
     """Upsert the daily mart after every batch of the four vault-table streams."""
     events = vault_events(streams)
+    stored = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in events.schema.fields)}, {sinks.MONTH} int"
     seen_path = f"{out_root}/seen_versions"
     mart_path = f"{out_root}/daily_vault_summary"
 
@@ -32,12 +33,12 @@ def daily_summary_stream(spark: SparkSession, streams: dict[str, DataFrame], out
         (batch.withColumn(sinks.MONTH, month_key(block_date(F.col("block_number"))))
          .write.mode("overwrite").partitionBy(sinks.MONTH)
          .parquet(f"{seen_path}/batch_id={batch_id}"))
-        seen = spark.read.parquet(seen_path).drop("batch_id")
-        if table_exists(spark, mart_path):
+        seen = spark.read.schema(stored).parquet(seen_path)
+        if sinks.table_exists(spark, mart_path):
             upsert_changed(spark, seen, batch, mart_path, f"{out_root}/_staging/batch_id={batch_id}")
         else:
             flows = conform_flows(live_rows(seen.drop(sinks.MONTH), EVENT_KEY))
-            write_daily(mart_ops.daily_vault_summary(flows), mart_path)
+            write_daily(mart_ops.daily_summary_with_raw(flows), mart_path)
 
     run_available(events.writeStream.foreachBatch(per_batch), checkpoint)
     return read_daily(spark, mart_path)

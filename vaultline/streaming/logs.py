@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.amounts import block_time
-from vaultline.plans.ingest import (chain_sorted, check_all, events_path, ingest_counts, quarantine_path,
-                                    write_decoded)
+from vaultline.plans.ingest import chain_sorted, check_all, ingest_counts, write_decoded
 from vaultline.sources.logs import LOG_KEY, matched_logs
 from vaultline.specs import SHAPES
 from vaultline.streaming.common import run_available
@@ -37,9 +36,7 @@ def log_ingest_stream(spark: SparkSession, logs: DataFrame, subs: DataFrame, out
         chain_sorted(batch).write.mode("overwrite").partitionBy("table_name").parquet(landed)
         # read with the written schema, so an empty batch reads back as no rows
         selected = spark.read.schema(batch.schema).parquet(landed)
-        write_decoded(check_all(selected), SHAPES, f"{events_path(out_root)}/batch_id={batch_id}",
-                      f"{quarantine_path(out_root)}/batch_id={batch_id}",
-                      f"{out_root}/_checked/batch_id={batch_id}", batch_id * BATCH_ID_STRIDE)
+        write_decoded(check_all(selected), SHAPES, out_root, batch_id, batch_id * BATCH_ID_STRIDE)
 
     run_available(deduped.writeStream.foreachBatch(per_batch), checkpoint)
     return ingest_counts(spark, subs, out_root)
