@@ -29,6 +29,7 @@ from vaultline.operators.decode import check_and_decode
 from vaultline.operators.live import live_rows
 from vaultline.plans import dashboard, from_logs, ingest, nightly, refresh
 from vaultline.plans import warehouse as store
+from vaultline.plans.sinks import read_stored
 from vaultline.session import new_work_dir, use_utc
 from vaultline.sources import cdc as cdc_sources
 from vaultline.sources import logs as log_sources
@@ -526,8 +527,7 @@ def cdc_replicate(spark: SparkSession, root: str, target: str | None = None) ->
     cdc_sources.unparsable(parsed).write.mode("overwrite").parquet(f"{work}/unparsable")
     (cdc_sources.latest_changes(parsed).write.mode("overwrite")
      .partitionBy("table_name").parquet(f"{work}/replicas"))
-    stored = spark.read.parquet(f"{work}/replicas")
-    return cdc_sources.live_replicas(stored)
+    return cdc_sources.live_replicas(read_stored(spark, f"{work}/replicas", cdc_sources.REPLICA_LAYOUT))
 
 
 # ---------------------------------------------------------------- refreshes and the nightly build

@@ -21,9 +21,14 @@ PAYLOAD_SCHEMA = (
 )
 MATCH_SCHEMA = "rindexer_id BIGINT"
 
-REPLICA_COLUMNS = ("table_name", "rindexer_id", "contract_address", "sender", "owner", "receiver", "assets",
-                   "shares", "tx_hash", "block_number", "block_hash", "network", "tx_index", "log_index",
-                   "version")
+# Columns of a stored replica with their types; ``is_deleted`` marks tombstones.
+REPLICA_LAYOUT = {
+    "table_name": "string", "rindexer_id": "bigint", "contract_address": "string", "sender": "string", "owner": "string",
+    "receiver": "string", "assets": "decimal(38,0)", "shares": "decimal(38,0)", "tx_hash": "string", "block_number": "bigint",
+    "block_hash": "string", "network": "string", "tx_index": "int", "log_index": "int", "version": "bigint",
+    "is_deleted": "boolean",
+}
+REPLICA_COLUMNS = tuple(c for c in REPLICA_LAYOUT if c != "is_deleted")
 REPLICA_KEY = ("table_name", "rindexer_id")
 DELETE = 2
 

@@ -11,11 +11,12 @@ replicas.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.sources.cdc import REPLICA_COLUMNS, REPLICA_KEY, latest_changes, live_replicas, parse_changes, unparsable
+from vaultline.plans.sinks import read_stored
+from vaultline.sources.cdc import (REPLICA_COLUMNS, REPLICA_KEY, REPLICA_LAYOUT, latest_changes, live_replicas,
+                                   parse_changes, unparsable)
 from vaultline.streaming.common import run_available
 
 BUCKETS = 16
@@ -37,6 +38,7 @@ def merge_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
 def cdc_apply_stream(spark: SparkSession, changes: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Apply the change feed batch by batch; returns the live replicas once caught up."""
     replicas = f"{out_root}/replicas"
+    layout = {**REPLICA_LAYOUT, BUCKET: "int"}
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_changes(batch).persist()
@@ -46,11 +48,8 @@ def cdc_apply_stream(spark: SparkSession, changes: DataFrame, out_root: str, che
             touched = [f"{r[0]}/{r[1]}" for r in winners.select("table_name", BUCKET).distinct().collect()]
             if not touched:
                 return
-            try:
-                stored = (spark.read.parquet(replicas)
-                          .where(F.concat_ws("/", "table_name", F.col(BUCKET).cast("string")).isin(touched)))
-            except AnalysisException:
-                stored = winners.limit(0)
+            stored = (read_stored(spark, replicas, layout)
+                      .where(F.concat_ws("/", "table_name", F.col(BUCKET).cast("string")).isin(touched)))
             merged = merge_winners(stored, winners).withColumn(BUCKET, _bucket_of())
             staging = f"{out_root}/_staging/batch_id={batch_id}"
             # one task per (table, bucket) so each bucket folder gets one file per batch
@@ -63,9 +62,4 @@ def cdc_apply_stream(spark: SparkSession, changes: DataFrame, out_root: str, che
          .partitionBy("table_name", BUCKET).parquet(replicas))
 
     run_available(changes.writeStream.foreachBatch(per_batch), checkpoint)
-    try:
-        stored = spark.read.parquet(replicas)
-    except AnalysisException:
-        return spark.createDataFrame([], "table_name string").select(
-            *[F.lit(None).alias(c) for c in REPLICA_COLUMNS]).limit(0)
-    return live_replicas(stored)
+    return live_replicas(read_stored(spark, replicas, layout))
