@@ -1,10 +1,12 @@
 """Find benchmark items that leaked into training documents, edited copies included.
 
-All word n-grams of the items are seeds, however common they are: which of them
-an edited copy keeps depends on the edits alone. Where a document holds seeds of
-an item close to one diagonal, that passage is aligned with the item by
-Smith-Waterman, word by word, so substituted, missing and added words lower the
-score instead of hiding the copy.
+The seeds of an item are its rare word n-grams, those that few items share, so that
+a stock phrase doesn't bring a document together with every item that holds it. An
+item made of common n-grams for the most part keeps them all: which of its n-grams
+an edited copy keeps depends on the edits alone. Where a document holds seeds of an
+item no further apart than a copy may be stretched, that passage is aligned with the
+item by Smith-Waterman, word by word, so substituted, missing and added words lower
+the score instead of hiding the copy.
 
 The benchmark is a stated set of queries. It is held in memory by every task, in
 blocks of a bounded size, so the documents are scanned in place, not shuffled.
@@ -28,19 +30,19 @@ from vaultline.llm import words as w
 _BARE = np.where(w.TOKEN_CLASSES == 1, 1, 0).astype(np.uint8)
 #: Bytes of benchmark text in a block.
 BLOCK_BYTES = 32 << 20
-#: Words that a copy may gain or lose between two seeds of one passage.
-_SLACK = 12
+#: An n-gram that at most so many items hold is rare.
+RARE = 8
 _CELLS = 1 << 20
 PAIRS = "doc_id long, item_id long, score double, last_word long"
 
 
 class Seeds(NamedTuple):
-    """Sorted n-gram codes with their item and place, and the items' words."""
+    """Sorted n-gram codes with their item and place, and the items' words; items of one text share an entry."""
 
     codes: np.ndarray
     item: np.ndarray
     place: np.ndarray
-    ids: list[int]
+    ids: list[list[int]]
     words: list[np.ndarray]
 
 
@@ -48,16 +50,27 @@ def _hashed(texts: pa.Array) -> w.Words:
     return w.hash_words(pc.utf8_lower(texts.cast(pa.large_string())), classes=_BARE)
 
 
-def item_seeds(ids: list[int], texts: list[str | None], size: int) -> Seeds:
-    """All n-grams of the items; items of fewer than ``size`` words have none."""
-    found = _hashed(pa.array(texts, pa.large_string()))
+def item_seeds(ids: list[int], texts: list[str], size: int) -> Seeds:
+    """The rare n-grams of the items, or all of an item's where most are common; fewer than ``size`` words have none."""
+    same: dict[str, list[int]] = {}
+    for item_id, text in zip(ids, texts):
+        same.setdefault(text, []).append(item_id)
+    found = _hashed(pa.array(list(same), pa.large_string()))
     words = [found.hashes[a:b] for a, b in zip(found.offsets, found.offsets[1:])]
     grams = [w.shingles(x, size) if len(x) >= size else np.zeros(0, np.uint64) for x in words]
     codes = np.concatenate([np.zeros(0, np.uint64), *grams])
-    order = np.argsort(codes, kind="stable")
     item = np.repeat(np.arange(len(words)), [len(g) for g in grams])
     place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
-    return Seeds(codes[order], item[order], place[order], ids, words)
+    order = np.lexsort((item, codes))
+    codes, item, place = codes[order], item[order], place[order]
+    if len(codes):
+        kind = np.cumsum(np.r_[False, codes[1:] != codes[:-1]])
+        once = np.r_[True, (codes[1:] != codes[:-1]) | (item[1:] != item[:-1])]
+        rare = np.bincount(kind[once])[kind] <= RARE
+        common = 2 * np.bincount(item[rare], minlength=len(words)) < np.bincount(item, minlength=len(words))
+        kept = rare | common[item]
+        codes, item, place = codes[kept], item[kept], place[kept]
+    return Seeds(codes, item, place, list(same.values()), words)
 
 
 def _hits(found: w.Words, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,6 +90,11 @@ def seeds_kept(lengths: np.ndarray, size: int, least: float) -> np.ndarray:
     return lengths - edits - (size - 1) * (edits + 1)
 
 
+def slack(lengths: np.ndarray, least: float) -> np.ndarray:
+    """How many words a copy that scores ``least`` may have gained: each costs one of the item's words."""
+    return np.maximum(1, np.ceil(lengths * (1 - least))).astype(np.int64)
+
+
 def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman scores of rows of words and where in the passage the best alignment ends.
 
@@ -104,7 +122,7 @@ def _padded(rows: list[np.ndarray], fill: int) -> np.ndarray:
 
 
 def _passages(found: w.Words, seeds: Seeds, size: int, least: float) -> tuple[np.ndarray, ...]:
-    """Document, item and first and last diagonal of each run of seed hits along one diagonal."""
+    """Document, item and first and last diagonal of each run of seed hits that may belong to one copy."""
     doc, at, grams = _hits(found, seeds.codes, size)
     low, high = np.searchsorted(seeds.codes, grams), np.searchsorted(seeds.codes, grams, side="right")
     n = high - low
@@ -114,11 +132,12 @@ def _passages(found: w.Words, seeds: Seeds, size: int, least: float) -> tuple[np
     doc, diagonal, item = doc[order], diagonal[order], item[order]
     if not len(doc):
         return doc, item, diagonal, diagonal
-    new = np.r_[True, (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(diagonal) > _SLACK)]
+    lengths = np.array([len(x) for x in seeds.words], np.int64)
+    new = np.r_[True, (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(diagonal) > slack(lengths, least)[item[1:]])]
     first = np.flatnonzero(new)
     last = np.r_[first[1:], len(doc)] - 1
     # one hit alone is chance, unless the item is so short that a copy may keep no more
-    kept = seeds_kept(np.array([len(x) for x in seeds.words], np.int64), size, least)
+    kept = seeds_kept(lengths, size, least)
     enough = last - first + 1 >= np.minimum(2, kept[item[first]])
     return doc[first][enough], item[first][enough], diagonal[first][enough], diagonal[last][enough]
 
@@ -126,9 +145,10 @@ def _passages(found: w.Words, seeds: Seeds, size: int, least: float) -> tuple[np
 def _matches(block: pa.RecordBatch, seeds: Seeds, size: int, least: float) -> pa.RecordBatch:
     found = _hashed(block.column("text"))
     doc, item, low, high = _passages(found, seeds, size, least)
-    start = np.maximum(low - _SLACK, 0)
     lengths = np.array([len(x) for x in seeds.words], np.int64)
-    stop = np.minimum(high + lengths[item] + _SLACK, np.diff(found.offsets)[doc])
+    room = slack(lengths, least)[item]
+    start = np.maximum(low - room, 0)
+    stop = np.minimum(high + lengths[item] + room, np.diff(found.offsets)[doc])
     rows: dict[tuple[int, int], tuple[float, int]] = {}
     at = 0
     order = np.argsort(stop - start, kind="stable")
@@ -141,11 +161,11 @@ def _matches(block: pa.RecordBatch, seeds: Seeds, size: int, least: float) -> pa
             if s >= least:
                 rows[d, i] = max(rows.get((d, i), (0.0, 0)), (float(s), int(e)))
         at = to
-    keys = sorted(rows)
+    out = [(d, item_id, *rows[d, i]) for d, i in sorted(rows) for item_id in seeds.ids[i]]
+    places, ids, scores, ends = zip(*out) if out else ((),) * 4
     return pa.RecordBatch.from_arrays(
-        [block.column("doc_id").take(pa.array([k[0] for k in keys], pa.int64())),
-         pa.array([seeds.ids[k[1]] for k in keys], pa.int64()),
-         pa.array([rows[k][0] for k in keys], pa.float64()), pa.array([rows[k][1] for k in keys], pa.int64())],
+        [block.column("doc_id").take(pa.array(places, pa.int64())), pa.array(ids, pa.int64()),
+         pa.array(scores, pa.float64()), pa.array(ends, pa.int64())],
         ["doc_id", "item_id", "score", "last_word"])
 
 
