@@ -33,7 +33,7 @@ from vaultline.llm import words as w
 #: How texts are cut before merging: English endings, words, numbers, signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A Python worker remembers the ids of the first so many pieces that it meets, but of none longer than this.
-PIECES_KEPT, LONGEST_KEPT = 1 << 19, 64
+PIECES_KEPT, LONGEST_KEPT = 1 << 18, 64
 TOKENS = "doc_id long, tokens array<int>"
 
 
@@ -150,34 +150,48 @@ def _coder(ranks: Broadcast) -> BytePairs:
     return BytePairs(ranks.value)
 
 
-def _lists(rows: list[bytes]) -> pa.Array:
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: Broadcast) -> pa.Array:
+    """The bytes of each token by its id; unused ids are null."""
+    tokens: list[bytes | None] = [None] * (max(ranks.value.values()) + 1)
+    for token, rank in ranks.value.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.large_binary())
+
+
+def _encoded(texts: pa.Array, coder: BytePairs) -> pa.ListArray:
+    """Token ids of each text; null texts have none."""
+    rows = [coder.encode(text or "") for text in texts.to_pylist()]
     bounds = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
-def _joined(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+def _decoded(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     """The bytes of each list of ids: those of all tokens in one buffer, cut where a list ends."""
     found = tokens.take(ids.flatten())
     cuts = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) if len(found) else np.zeros(1, np.int64)
     upto = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(cuts[upto]), found.buffers()[2]])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(cuts[upto]), found.buffers()[2]]).cast(pa.binary())
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], decode: bool = False) -> DataFrame:
     """One row per document: doc_id and the ``tokens`` of its whole text.
 
-    Null and empty texts have no tokens; repeated documents each get a row; other
-    columns are left out. Special tokens in a text are ordinary text.
+    With ``decode``, the bytes that the tokens stand for are added as ``decoded``, a check
+    that nothing was lost. Null and empty texts have no tokens; repeated documents each get
+    a row; other columns are left out. Special tokens in a text are ordinary text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared)
         for batch in batches:
             for block in w.blocks(batch, "text"):
-                rows = [coder.encode(text or "") for text in block.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([block.column("doc_id"), _lists(rows)], ["doc_id", "tokens"])
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, TOKENS)
+                columns = {"doc_id": block.column("doc_id"), "tokens": _encoded(block.column("text"), _coder(shared))}
+                if decode:
+                    columns["decoded"] = _decoded(columns["tokens"], _token_bytes(shared))
+                yield pa.RecordBatch.from_pydict(columns)
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .mapInArrow(run, f"{TOKENS}, decoded binary" if decode else TOKENS))
 
 
 def decode_documents(coded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -185,12 +199,8 @@ def decode_documents(coded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = coded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens: list[bytes | None] = [None] * (max(shared.value.values()) + 1)
-        for token, rank in shared.value.items():
-            tokens[rank] = token
-        known = pa.array(tokens, pa.large_binary())
         for batch in batches:
-            texts = _joined(batch.column("tokens"), known).cast(pa.binary())
+            texts = _decoded(batch.column("tokens"), _token_bytes(shared))
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "tokens", "decoded"])
     return coded.select("doc_id", "tokens").mapInArrow(run, f"{TOKENS}, decoded binary")
 
@@ -198,6 +208,6 @@ def decode_documents(coded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def tokens_report(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: number of tokens and digests of its ids and of the text that they decode to."""
     ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_documents(docs, ranks, decode=True).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
