@@ -31,11 +31,16 @@ def synced_before(tables: dict[str, DataFrame], cutoff: str) -> dict[str, DataFr
     return {n: df.where(F.col("_peerdb_synced_at") < ts) for n, df in tables.items()}
 
 
-def daily_from_tables(tables: dict[str, DataFrame]) -> DataFrame:
+def stored_daily(tables: dict[str, DataFrame]) -> DataFrame:
     """The daily mart as it is stored: the public columns and the exact raw sums."""
     return mart_ops.daily_summary_with_raw(conform_flows(live_rows(vault_events(tables), EVENT_KEY)))
 
 
+def daily_from_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """The daily mart from the replicated vault tables."""
+    return stored_daily(tables).select(*mart_ops.DAILY_COLUMNS)
+
+
 def write_daily(daily: DataFrame, target: str, mode: str = "overwrite") -> None:
     sinks.monthly_table_sink(daily, target, "transaction_date", ["transaction_date", "vault_asset"], mode)
 
@@ -49,7 +54,7 @@ def append_after_high_water(spark: SparkSession, tables: dict[str, DataFrame], t
 
     An empty target has no latest date and takes every date.
     """
-    daily = daily_from_tables(tables)
+    daily = stored_daily(tables)
     latest = read_daily(spark, target).agg(F.max("transaction_date")).first()[0]
     write_daily(daily if latest is None else daily.where(F.col("transaction_date") > F.lit(latest)), target, mode="append")
 
@@ -113,7 +118,7 @@ def upsert_touched_days(spark: SparkSession, tables: dict[str, DataFrame], targe
 def two_load_refresh(spark: SparkSession, tables: dict[str, DataFrame], target: str, cutoff: str,
                      upsert: bool, staging: str) -> DataFrame:
     """Load 1 sees rows synced before ``cutoff``; load 2 sees everything."""
-    write_daily(daily_from_tables(synced_before(tables, cutoff)), target)
+    write_daily(stored_daily(synced_before(tables, cutoff)), target)
     if upsert:
         upsert_touched_days(spark, tables, target, cutoff, staging)
     else:
