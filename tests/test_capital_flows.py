@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.ledger import ADDR, ledger_tables
-from tests.test_event_analytics import ORDER, block_day, events, exact  # noqa: F401
+from tests.test_event_analytics import ORDER, block_day, events, exact
 from vaultline import jobs
 from vaultline.functions.asof import with_last_setting
 from vaultline.operators import equivalent_sql as sql
@@ -56,7 +56,7 @@ def test_equal_windows_end_early_and_exclude_their_start(spark):
     assert got["WETH", 24].worst_outflow == 0.3 and got["WETH", 24].users == 1
 
 
-def test_flow_cap_usage(spark, tables_dir, events):  # noqa: F811
+def test_flow_cap_usage(spark, tables_dir, events):
     caps = defaultdict(list)
     for r in events("allocator_set_flow_caps"):
         if r["market_id"] is not None:
@@ -87,7 +87,7 @@ def test_last_setting_reaches_over_buckets(spark):
         ("a", 1, 0): None, ("a", 1, 1): None, ("a", 1, 2): 10, ("a", 950, 0): 10, ("a", 950, 1): 10, ("a", 951, 0): 20, ("b", 990, 0): None}
 
 
-def test_realized_yield(spark, tables_dir, events):  # noqa: F811
+def test_realized_yield(spark, tables_dir, events):
     marks, flows = defaultdict(dict), defaultdict(list)
     for r in sorted(events("vault_accrue_interest"), key=place):
         if r["new_total_assets"] is not None:
@@ -172,3 +172,43 @@ def test_share_price_is_in_tokens_per_whole_share(spark):
     got = {(r.vault_asset, str(r.transaction_date)): r for r in vault_share_price(vault_flows(tables)).collect()}
     assert got["USDC", "2024-12-20"].share_price == pytest.approx(1.25) and got["WETH", "2024-12-20"].share_price == 1.0
     assert got["USDC", "2024-12-19"].flows == 2     # the deposit without an amount has no price
+
+
+def test_fee_income(spark, tables_dir, events):
+    flows = sorted((r["contract_address"], place(r), r["assets"] / r["shares"]) for shape in ("vault_deposit", "vault_withdraw")
+                   for r in events(shape) if r["assets"] is not None and r["shares"])
+    days = defaultdict(list)
+    for r in events("vault_accrue_interest"):
+        before = [f for f in flows if f[0] == r["contract_address"] and f[1] < place(r)]
+        days[r["contract_address"], block_day(r["block_number"])].append((r["fee_shares"], before[-1][2] if before else None))
+    expected = [(*key, exact(f for f, _ in fees), float(sum(f * p for f, p in fees if f is not None and p is not None)),
+                 sum(bool(f) and p is None for f, p in fees)) for key, fees in days.items()]
+    assert_same_rows(jobs.vault_fee_income(spark, tables_dir).collect(), expected)
+
+
+def test_bad_debt_by_collateral(spark, tables_dir, events):
+    from pyspark.sql import functions as F
+    from vaultline.operators.lending import liquidation_bad_debt_by_collateral
+    created, amounts = {}, ("seized_assets", "repaid_assets", "bad_debt_assets")
+    for r in sorted(events("core_create_market"), key=place, reverse=True):
+        created[r["id"]] = r["market_params_collateral_token"], r["market_params_loan_token"]
+    rows = events("core_liquidate")
+
+    def expected(known):
+        groups = defaultdict(list)
+        for r in rows:
+            groups[known.get(r["id"], (None, None))].append(r)
+        for key, rs in groups.items():
+            sums = [exact(r[c] for r in rs) if key in known.values() else None for c in amounts]
+            total = None if None in sums[1:] else sums[1] + sums[2]
+            yield (*key, len({r["id"] for r in rs}), len(rs), sum((r["bad_debt_assets"] or 0) > 0 for r in rs), *sums,
+                   sums[2] / total if total else None)
+    assert_same_rows(jobs.liquidation_bad_debt_by_collateral(spark, tables_dir).collect(), list(expected(created)))
+    liquidated, markets = jobs._decoded(spark, tables_dir, "core_liquidate", "core_create_market")
+    # few markets are created and liquidated in range, so two liquidated ones take over the first creation's tokens
+    ids = sorted({r["id"] for r in rows})[:2]
+    tokens = created[min(events("core_create_market"), key=place)["id"]]
+    moved = markets.withColumn("id", F.explode(F.array(*map(F.lit, ids))))
+    got = liquidation_bad_debt_by_collateral(liquidated, moved).collect()
+    assert len(got) == 2
+    assert_same_rows(got, list(expected(dict.fromkeys(ids, tokens))))

@@ -415,6 +415,17 @@ def vault_realized_yield(spark: SparkSession, root: str) -> DataFrame:
         *_decoded(spark, root, "vault_accrue_interest", "vault_deposit", "vault_withdraw"))
 
 
+def vault_fee_income(spark: SparkSession, root: str) -> DataFrame:
+    """Daily fee income of each vault at the share price of that moment."""
+    return vault_event_ops.vault_fee_income(
+        *_decoded(spark, root, "vault_accrue_interest", "vault_deposit", "vault_withdraw"))
+
+
+def liquidation_bad_debt_by_collateral(spark: SparkSession, root: str) -> DataFrame:
+    """Bad debt and seized collateral of liquidations per collateral token."""
+    return lending_ops.liquidation_bad_debt_by_collateral(*_decoded(spark, root, "core_liquidate", "core_create_market"))
+
+
 def warehouse_from_logs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build event tables, flow fact and marts from the landed logs; returns the daily vault mart."""
     logs, subs = _logs_and_subscriptions(spark, root)

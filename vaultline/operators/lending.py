@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.amounts import block_date, block_time, exact_sum_or_zero
+from vaultline.functions.amounts import block_date, block_time, exact_sum_or_zero, sum_of_sums
 
 CHAIN_ORDER = ("block_number", "tx_index", "log_index")
 
@@ -54,17 +54,13 @@ def market_liquidations(liquidations: DataFrame) -> DataFrame:
         F.max("block_number").alias("last_block"))
 
 
-def market_registry(created: DataFrame, supply: DataFrame) -> DataFrame:
-    """Markets created in range with parameters and the supply activity that followed.
-
-    Supply rows are first summed per (market, block), so the join with the
-    registry carries at most one row per block with supply, not one per event.
-    """
+def created_markets(created: DataFrame) -> DataFrame:
+    """Parameters of every market from its first creation event."""
     first = created.groupBy("id").agg(F.min_by(
         F.struct("market_params_loan_token", "market_params_collateral_token", "market_params_oracle",
                  "market_params_irm", "market_params_lltv", "block_number"),
         F.struct(*CHAIN_ORDER)).alias("c"))
-    registry = first.select(
+    return first.select(
         F.col("id").alias("market_id"),
         F.col("c.market_params_loan_token").alias("loan_token"),
         F.col("c.market_params_collateral_token").alias("collateral_token"),
@@ -72,6 +68,15 @@ def market_registry(created: DataFrame, supply: DataFrame) -> DataFrame:
         F.col("c.market_params_irm").alias("irm"),
         F.col("c.market_params_lltv").alias("lltv"),
         F.col("c.block_number").alias("created_block"))
+
+
+def market_registry(created: DataFrame, supply: DataFrame) -> DataFrame:
+    """Markets created in range with parameters and the supply activity that followed.
+
+    Supply rows are first summed per (market, block), so the join with the
+    registry carries at most one row per block with supply, not one per event.
+    """
+    registry = created_markets(created)
     per_block = supply.groupBy(F.col("id").alias("market_id"), "block_number").agg(
         F.count(F.lit(1)).alias("n"), F.count("assets").alias("n_amounts"),
         F.try_sum("assets").alias("s"))
@@ -152,3 +157,22 @@ def market_utilization_daily(daily_activity: DataFrame) -> DataFrame:
     return out.withColumn("utilization", F.when(
         F.col("supplied_balance") > 0,
         F.col("borrowed_balance").cast("double") / F.col("supplied_balance").cast("double")))
+
+
+def liquidation_bad_debt_by_collateral(liquidations: DataFrame, created: DataFrame) -> DataFrame:
+    """Seized collateral and bad debt of liquidations per collateral and loan token.
+
+    Liquidations are summed per market before they meet the registry, so a market
+    that is liquidated all the time is one row there. Markets that the registry lacks
+    have unknown units and form one row without sums.
+    """
+    amounts = ("seized_assets", "repaid_assets", "bad_debt_assets")
+    per_market = liquidations.groupBy(F.col("id").alias("market_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("bad_debt_assets") > 0).alias("bad"),
+        *[exact_sum_or_zero(F.col(c)).alias(c) for c in amounts])
+    tokens = created_markets(created).select("market_id", "collateral_token", "loan_token", F.lit(True).alias("known"))
+    total = F.try_add("repaid_assets", "bad_debt_assets")
+    return (per_market.join(tokens, "market_id", "left").groupBy("collateral_token", "loan_token", "known")
+            .agg(F.count(F.lit(1)).alias("markets"), F.sum("n").alias("liquidations"), F.sum("bad").alias("bad_debt_liquidations"),
+                 *[F.when(F.col("known"), sum_of_sums(F.col(c))).alias(c) for c in amounts])
+            .drop("known").withColumn("bad_debt_ratio", F.when(total != 0, F.col("bad_debt_assets").cast("double") / total.cast("double"))))

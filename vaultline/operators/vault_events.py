@@ -169,3 +169,18 @@ def vault_realized_yield(accruals: DataFrame, deposits: DataFrame, withdrawals:
             .withColumn("yield_assets", earned.cast("decimal(38,0)"))
             .withColumn("yield_rate", F.when(F.col("previous_total_assets") != 0, F.col("yield_assets").cast("double")
                                              / F.col("previous_total_assets").cast("double"))))
+
+
+def vault_fee_income(accruals: DataFrame, deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Daily fee income per vault: shares minted as fees, valued at the share price of the last flow before them."""
+    flows = deposits.select("contract_address", *CHAIN_ORDER, "assets", "shares").unionByName(
+        withdrawals.select("contract_address", *CHAIN_ORDER, "assets", "shares")).withColumns(
+        {"accrual": F.lit(False), "fee_shares": F.lit(None).cast("decimal(38,0)")})
+    fees = accruals.select("contract_address", *CHAIN_ORDER, "fee_shares", F.lit(True).alias("accrual"),
+                           *[F.lit(None).cast("decimal(38,0)").alias(c) for c in ("assets", "shares")])
+    price = F.when(F.col("assets").isNotNull() & (F.col("shares") > 0), F.col("assets").cast("double") / F.col("shares").cast("double"))
+    priced = with_last_setting(flows.unionByName(fees), ["contract_address"], CHAIN_ORDER, price, "price").where("accrual")
+    return priced.groupBy("contract_address", block_date(F.col("block_number")).alias("income_date")).agg(
+        exact_sum_or_zero(F.col("fee_shares")).alias("fee_shares"),
+        F.coalesce(F.sum(F.col("fee_shares").cast("double") * F.col("price")), F.lit(0.0)).alias("fee_assets"),
+        F.count_if((F.col("fee_shares") > 0) & F.col("price").isNull()).alias("unpriced_accruals"))
