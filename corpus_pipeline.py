@@ -6,6 +6,8 @@ Each stage takes (spark, docs, root) and returns what the next one works on;
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ from vaultline.llm.quality import keep_good
 from vaultline.session import new_work_dir
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of earlier stages, which it does once their plans are collected as garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     return keep_good(docs, spark.read.parquet(f"{root}/labels.parquet"))
@@ -24,6 +32,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
+    free_shuffle_files(spark)
     copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
