@@ -81,3 +81,14 @@ def exact_sum(x: Column) -> Column:
 def sum_of_sums(x: Column) -> Column:
     """Exact total of partial sums; null when one of them is, or past 10^38 - 1."""
     return F.when(F.count(x) == F.count(F.lit(1)), F.try_sum(x))
+
+
+def sum_less(a: Column, b: Column, less: Column) -> Column:
+    """Exact ``a + b - less`` of signed amounts; null when one is, or past 10^38 - 1.
+
+    A part of it may pass the limit although the whole doesn't, so all three orders are
+    tried; in one of them the first step brings the amount nearer to zero. (Negating an amount
+    would not be exact: Spark rounds that to 34 digits.)
+    """
+    return F.coalesce(F.try_subtract(F.try_add(a, b), less), F.try_add(F.try_subtract(a, less), b),
+                      F.try_add(F.try_subtract(b, less), a))

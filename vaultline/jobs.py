@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vaultline.operators import audits as audit_ops
 from vaultline.operators import behaviour as behaviour_ops
 from vaultline.operators import flows as flow_ops
+from vaultline.operators import holders as holder_ops
 from vaultline.operators import lending as lending_ops
 from vaultline.operators import marts as mart_ops
 from vaultline.operators import outflows as outflow_ops
@@ -426,6 +427,26 @@ def liquidation_bad_debt_by_collateral(spark: SparkSession, root: str) -> DataFr
     return lending_ops.liquidation_bad_debt_by_collateral(*_decoded(spark, root, "core_liquidate", "core_create_market"))
 
 
+def market_balance_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Closing supplied, borrowed, available and collateral assets of every lending market."""
+    return lending_ops.market_balance_sheet(*_decoded(
+        spark, root, "core_supply", "core_withdraw", "core_borrow", "core_repay", "core_accrue_interest",
+        "core_supply_collateral", "core_withdraw_collateral", "core_liquidate", "core_create_market"))
+
+
+def market_borrow_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly borrow rate of every lending market and day, weighted by how long each rate held."""
+    return lending_ops.market_borrow_rates(*_decoded(spark, root, "core_accrue_interest"))
+
+
+def account_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Who lends, borrows, posts collateral and holds vault shares, since when, and where each account began."""
+    lent, taken, borrowed, repaid, posted, released, liquidated, *vaults = _decoded(
+        spark, root, "core_supply", "core_withdraw", "core_borrow", "core_repay", "core_supply_collateral",
+        "core_withdraw_collateral", "core_liquidate", "vault_deposit", "vault_withdraw")
+    return holder_ops.account_footprint([lent, taken], [borrowed, repaid], [posted, released], liquidated, vaults)
+
+
 def warehouse_from_logs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build event tables, flow fact and marts from the landed logs; returns the daily vault mart."""
     logs, subs = _logs_and_subscriptions(spark, root)
@@ -541,6 +562,16 @@ def cdc_replicate(spark: SparkSession, root: str, target: str | None = None) ->
     return cdc_sources.live_replicas(read_stored(spark, f"{work}/replicas", cdc_sources.REPLICA_LAYOUT))
 
 
+def vault_change_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every state of every vault row in the change feed, from when to when; one stored history per destination."""
+    work = target or new_work_dir(spark, "vault_change_history")
+    parsed = cdc_sources.parse_changes(read_table(spark, root, "change_records"))
+    cdc_sources.unparsable(parsed).write.mode("overwrite").parquet(f"{work}/unparsable")
+    (cdc_sources.change_history(parsed).write.mode("overwrite")
+     .partitionBy("table_name").parquet(f"{work}/history"))
+    return read_stored(spark, f"{work}/history", cdc_sources.HISTORY_LAYOUT).select(*cdc_sources.HISTORY_LAYOUT)
+
+
 # ---------------------------------------------------------------- refreshes and the nightly build
 
 
@@ -628,6 +659,16 @@ def vault_share_price(spark: SparkSession, root: str) -> DataFrame:
     return behaviour_ops.vault_share_price(flows_in_plan(spark, root, flow_ops.MART_INPUT))
 
 
+def depositor_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Every share owner's position at the latest share price, beside what the owner paid in and took out."""
+    return holder_ops.depositor_returns(flows_in_plan(spark, root, ("owner", "assets", "shares", "block_number")))
+
+
+def owner_reward_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each share owner's part of a vault's weekly rewards, by shares held and for how long."""
+    return holder_ops.owner_reward_shares(flows_in_plan(spark, root, ("owner", "shares", "block_number")))
+
+
 # ---------------------------------------------------------------- streaming
 
 

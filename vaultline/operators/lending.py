@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.functions.amounts import block_date, block_time, exact_sum_or_zero, sum_of_sums
+from vaultline.functions.amounts import block_date, block_epoch_seconds, block_time, exact_sum_or_zero, sum_less, sum_of_sums
+from vaultline.functions.asof import with_last_setting
 
 CHAIN_ORDER = ("block_number", "tx_index", "log_index")
 
@@ -176,3 +177,65 @@ def liquidation_bad_debt_by_collateral(liquidations: DataFrame, created: DataFra
             .agg(F.count(F.lit(1)).alias("markets"), F.sum("n").alias("liquidations"), F.sum("bad").alias("bad_debt_liquidations"),
                  *[F.when(F.col("known"), sum_of_sums(F.col(c))).alias(c) for c in amounts])
             .drop("known").withColumn("bad_debt_ratio", F.when(total != 0, F.col("bad_debt_assets").cast("double") / total.cast("double"))))
+
+
+def market_balance_sheet(supply: DataFrame, withdraw: DataFrame, borrow: DataFrame, repay: DataFrame, accruals: DataFrame,
+                         collateral_in: DataFrame, collateral_out: DataFrame, liquidations: DataFrame,
+                         created: DataFrame) -> DataFrame:
+    """Closing supplied, borrowed, available and collateral assets of every market.
+
+    Interest adds to both sides of a market, bad debt is taken off both. Balances
+    start at zero at the first indexed block, so they may be negative; one with an
+    unknown part, or beyond 10^38 - 1, is null. Every event becomes one row of a few
+    amounts, so one aggregate per market, combined before the shuffle, sums them all.
+    """
+    amount = F.col("assets")
+    parts = {
+        "supplied": (supply, {"supplied": amount}), "withdrawn": (withdraw, {"withdrawn": amount}),
+        "borrowed": (borrow, {"borrowed": amount}), "repaid": (repay, {"repaid": amount}),
+        "accrued": (accruals, {"interest": F.col("interest")}),
+        "posted": (collateral_in, {"posted": amount}), "released": (collateral_out, {"released": amount}),
+        "liquidated": (liquidations, {"recovered": F.col("repaid_assets"), "seized": F.col("seized_assets"),
+                                      "lost": F.col("bad_debt_assets")}),
+    }
+    names = [name for _, amounts in parts.values() for name in amounts]
+    none = F.lit(None).cast("decimal(38,0)")
+    rows = reduce(DataFrame.unionByName, [
+        df.select(F.col("id").alias("market_id"), "block_number", *[amounts.get(n, none).alias(n) for n in names])
+        for df, amounts in parts.values()])
+    sums = rows.groupBy("market_id").agg(*[exact_sum_or_zero(F.col(n)).alias(n) for n in names],
+                                         F.max("block_number").alias("last_block"))
+    accrued = F.try_subtract("interest", F.col("lost"))
+    balances = sums.select(
+        "market_id", "last_block",
+        F.try_add(F.try_subtract("supplied", F.col("withdrawn")), accrued).alias("supplied_assets"),
+        sum_less(F.try_subtract("borrowed", F.col("repaid")), accrued, F.col("recovered")).alias("borrowed_assets"),
+        F.try_subtract(F.try_subtract("posted", F.col("released")), F.col("seized")).alias("collateral_assets"))
+    tokens = created_markets(created).select("market_id", "loan_token", "collateral_token")
+    return balances.join(tokens, "market_id", "left").select(
+        "market_id", "loan_token", "collateral_token", "supplied_assets", "borrowed_assets",
+        F.try_subtract("supplied_assets", F.col("borrowed_assets")).alias("available_assets"), "collateral_assets", "last_block")
+
+
+def market_borrow_rates(accruals: DataFrame) -> DataFrame:
+    """Yearly borrow rate of every market and day, weighted by how long each rate held.
+
+    An accrual reports the rate per second that held since the accrual before it. Of
+    the accruals in one block only the first ends a stretch of any length, so a market
+    has at most one row a block before its rows are put in order. A stretch is cut at
+    midnight; one with an unknown rate counts for no date.
+    """
+    day = 86_400
+    first = accruals.groupBy(F.col("id").alias("market_id"), "block_number").agg(
+        F.min_by(F.struct("prev_borrow_rate"), F.struct("tx_index", "log_index")).alias("first"))
+    ended = with_last_setting(first, ["market_id"], ["block_number"], F.col("block_number"), "previous_block")
+    stretches = ended.where("previous_block IS NOT NULL AND first.prev_borrow_rate IS NOT NULL").select(
+        "market_id", F.col("first.prev_borrow_rate").cast("double").alias("rate"),
+        block_epoch_seconds(F.col("previous_block")).alias("start"), block_epoch_seconds(F.col("block_number")).alias("end"))
+    daily = stretches.withColumn("day", F.explode(F.sequence(F.floor(F.col("start") / day), F.floor((F.col("end") - 1) / day))))
+    seconds = F.least("end", (F.col("day") + 1) * day) - F.greatest("start", F.col("day") * day)
+    return (daily.withColumn("seconds", seconds)
+            .groupBy("market_id", F.date_from_unix_date(F.col("day").cast("int")).alias("rate_date"))
+            .agg(F.sum("seconds").alias("covered_seconds"), F.sum(F.col("rate") * F.col("seconds")).alias("weighted"))
+            .select("market_id", "rate_date", "covered_seconds",
+                    (F.col("weighted") / F.col("covered_seconds") / 1e18 * (365 * day)).alias("yearly_borrow_rate")))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.functions.asof import with_last_setting
+
 # Layout of the JSON payload: the vault table's columns without the replication
 # columns, amounts as digit strings.
 PAYLOAD_SCHEMA = (
@@ -32,6 +34,11 @@ REPLICA_COLUMNS = tuple(c for c in REPLICA_LAYOUT if c != "is_deleted")
 REPLICA_KEY = ("table_name", "rindexer_id")
 DELETE = 2
 
+# Columns of the stored history: a row's state and the timestamps between which it held.
+HISTORY_LAYOUT = {"table_name": "string", "rindexer_id": "bigint", "valid_from": "bigint", "valid_to": "bigint",
+                  **{c: t for c, t in REPLICA_LAYOUT.items() if c not in (*REPLICA_KEY, "version", "is_deleted")}}
+NANOSECONDS_PER_DAY = 86_400 * 10**9
+
 
 def _amount(text):
     return F.when(text.rlike("^[0-9]{1,38}\\z"), text.try_cast("decimal(38,0)"))
@@ -63,7 +70,7 @@ def parse_changes(changes: DataFrame) -> DataFrame:
         *[data[c].alias(c) for c in ("tx_hash", "block_number", "block_hash", "network", "tx_index", "log_index")],
         F.col("_peerdb_timestamp").alias("version"),
         (F.col("_peerdb_record_type") == DELETE).alias("is_deleted"),
-        valid.alias("_valid"), "_peerdb_uid", "_peerdb_batch_id")
+        valid.alias("_valid"), "_peerdb_uid", "_peerdb_batch_id", "_peerdb_record_type")
     return parsed
 
 
@@ -88,3 +95,21 @@ def live_replicas(latest: DataFrame) -> DataFrame:
 def cdc_replicate(changes: DataFrame) -> DataFrame:
     """Current rows of the replicated tables from the whole change feed."""
     return live_replicas(latest_changes(parse_changes(changes)))
+
+
+def change_history(parsed: DataFrame) -> DataFrame:
+    """Every state that each row had, with the timestamp that set it and the one that ended it.
+
+    Of several records with one timestamp the greatest record type counts, so a delete
+    wins, then the greatest uid. A delete ends a state and sets none. The next change is
+    looked up within days, so the history of a row that changes all the time is no single task.
+    """
+    good = parsed.where(F.col("_valid") & F.col("rindexer_id").isNotNull())
+    payload = [c for c in REPLICA_COLUMNS if c not in (*REPLICA_KEY, "version")] + ["is_deleted"]
+    counting = good.groupBy(*REPLICA_KEY, "version").agg(
+        F.max_by(F.struct(*payload), F.struct("_peerdb_record_type", "_peerdb_uid")).alias("w"))
+    # in descending order, the last change before a record is the one that follows it in time
+    ended = with_last_setting(counting.withColumn("_back", -F.col("version")), REPLICA_KEY, ["_back"], F.col("version"),
+                              "valid_to", NANOSECONDS_PER_DAY)
+    return ended.where(~F.col("w.is_deleted")).select(
+        *REPLICA_KEY, F.col("version").alias("valid_from"), "valid_to", *[F.col(f"w.{c}").alias(c) for c in payload[:-1]])
