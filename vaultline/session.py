@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -77,3 +78,13 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, so reruns never collide."""
     return f"{work_root(spark)}/vaultline-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once their plans are collected as garbage.
+
+    Long jobs whose steps each end in a checkpoint or a written table call it between
+    steps, so that the disk holds the files of one step and not of all.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
