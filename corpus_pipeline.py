@@ -6,8 +6,6 @@ Each stage takes (spark, docs, root) and returns what the next one works on;
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +14,7 @@ from vaultline.llm.mixing import mix_documents
 from vaultline.llm.near_text import near_duplicates
 from vaultline.llm.private_data import mask_private_data
 from vaultline.llm.quality import keep_good
-from vaultline.session import new_work_dir
-
-
-def free_shuffle_files(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of earlier stages, which it does once their plans are collected as garbage."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+from vaultline.session import free_shuffle_files, new_work_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.components import component_labels
 from vaultline.llm import words as w
-from vaultline.session import ensure_checkpoint_dir
+from vaultline.session import ensure_checkpoint_dir, free_shuffle_files
 
 #: Keys with at most so many classes compare all their pairs.
 SMALL_KEY = 8
@@ -216,17 +216,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reps = classes.where(F.col("id") == F.col("node")).dropDuplicates(["node", "p", "q"])
     keys = table_keys(reps).withColumn("label", F.col("node")).checkpoint()
 
+    free_shuffle_files(spark)
     members = keys.select("node").distinct()
     sets = shingle_sets(texts.join(members, texts.id == members.node, "left_semi").dropDuplicates(["id"])
                         .select(F.col("id").alias("node"), "text"), shingle).checkpoint()
     hubs = keys.groupBy("node").agg(F.sum("n_key").alias("hub"))
     near = _few(keys).unionByName(_with_ends(keys.join(hubs, "node")))
     links = _confirmed(_pairs(near, percent), sets, percent).checkpoint()
+    free_shuffle_files(spark)
     labels = component_labels(links).checkpoint()
+    free_shuffle_files(spark)
 
     crowded = keys.where(F.col("n_key") > SMALL_KEY).select("node").distinct().join(labels, "node", "left")
     rare = _rare_shingles(sets.join(crowded.withColumn("label", F.coalesce("label", "node")), "node"), percent).checkpoint()
-    found = _confirmed(_apart(rare, percent), sets, percent)
+    found = _confirmed(_apart(rare, percent), sets, percent).checkpoint()
+    free_shuffle_files(spark)
     labels = component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(found))
 
     named = nodes.join(labels, "node", "left").select("p", "q", F.coalesce("label", "node").alias("component"))
