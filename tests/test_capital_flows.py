@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -56,6 +57,28 @@ def test_equal_windows_end_early_and_exclude_their_start(spark):
     assert got["WETH", 24].worst_outflow == 0.3 and got["WETH", 24].users == 1
 
 
+FLOW_TYPES = "vault_asset string, actor_address string, assets_raw decimal(38,0), flow_multiplier int, approximate_timestamp timestamp"
+
+
+def test_sums_past_the_limit_spoil_only_their_own_windows(spark):
+    huge, at = Decimal(9 * 10**37), dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+    later = at + dt.timedelta(hours=2)
+    # made-up amounts: two of the huge ones pass 38 digits
+    rows = [("USDC", "0xa", huge, 1, at), ("USDC", "0xa", huge, 1, at + dt.timedelta(seconds=12)),
+            ("USDC", "0xb", Decimal(5), -1, later), ("USDC", None, Decimal(1), -1, later), ("USDC", "0xc", None, -1, later),
+            ("USDC", "0xc", Decimal(100), -1, None), ("WETH", "0xa", huge, -1, at), ("WETH", "0xb", huge, -1, at)]
+    got = vault_outflow_stress(spark.createDataFrame(rows, FLOW_TYPES)).collect()
+    first, then = [t.replace(tzinfo=None) for t in (at, later)]
+    assert_same_rows(got, [("USDC", 1, 6e-6, then, 2, 1), *[("USDC", h, -9e31, first, 1, 1) for h in (24, 168)],
+                           *[("WETH", h, None, first, 2, 2) for h in (1, 24, 168)]])
+
+
+def test_outflow_windows_are_differences_of_running_sums(spark):
+    plan = vault_outflow_stress(spark.createDataFrame([], FLOW_TYPES))._jdf.queryExecution().analyzed().toString()
+    # a frame that starts anywhere else is summed again from its start for every row
+    assert set(re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", plan)) == {"unboundedpreceding$()"}
+
+
 def test_flow_cap_usage(spark, tables_dir, events):
     caps = defaultdict(list)
     for r in events("allocator_set_flow_caps"):
