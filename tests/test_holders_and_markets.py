@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -205,6 +206,43 @@ def test_returns_and_rewards_of_a_small_ledger(spark):
     assert rewards and all(abs(total - 1) < 1e-12 for total in rewards.values())
 
 
+SHARE_FLOWS = ("vault_asset string, beneficiary_address string, shares_raw decimal(38,0), flow_multiplier int, "
+               "approximate_timestamp timestamp")
+
+
+def test_rewards_of_odd_flows(spark):
+    monday = dt.datetime(2024, 4, 29, tzinfo=dt.timezone.utc)
+    middle, later = monday + dt.timedelta(days=3.5), monday + dt.timedelta(days=21)
+    share = Decimal(10**18)
+    rows = [
+        # shares without a time were held before; two flows at one time, twice the same
+        ("USDC", "0xa", 2 * share, 1, None), ("USDC", "0xa", share, 1, None), ("USDC", "0xa", share, -1, middle), ("USDC", "0xa", share, -1, middle),
+        # below zero until the middle of the last week
+        ("USDC", "0xb", share, -1, monday), ("USDC", "0xb", 4 * share, 1, later + dt.timedelta(days=3.5)),
+        ("USDC", None, share, 1, monday), ("USDC", "0xc", None, 1, monday), ("USDC", "0xd", share, 1, None)]
+    weeks = [monday.date() + dt.timedelta(7 * k) for k in range(4)]
+    assert_same_rows(owner_reward_shares(spark.createDataFrame(rows, SHARE_FLOWS)).collect(), [
+        ("USDC", weeks[0], "0xa", 2.0, 1.0), *[("USDC", w, "0xa", 1.0, 1.0) for w in weeks[1:3]],
+        ("USDC", weeks[3], "0xa", 1.0, 0.4), ("USDC", weeks[3], "0xb", 1.5, 0.6)])
+
+
+def test_rewards_shuffle_flows_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rewards = owner_reward_shares(spark.range(1000).selectExpr(
+            "if(id % 2 = 0, 'USDC', 'WETH') AS vault_asset", "string(id % 7) AS beneficiary_address", "decimal(id) AS shares_raw",
+            "1 AS flow_multiplier", "timestamp_seconds(id * 100000) AS approximate_timestamp"))
+        rewards.collect()
+        plan = rewards._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = re.findall(r"\+- Exchange hashpartitioning\(([^)]*), \d+\)", plan)
+    keys = sorted(" ".join(re.findall(r"([a-z_]+)#", s)) for s in shuffles)
+    # the flows, their weekly totals by owner and back, and two small tables
+    assert keys == ["vault_asset", "vault_asset owner_address", "vault_asset owner_address week", "vault_asset owner_address week", "vault_asset week"]
+
+
 def test_account_footprint(spark, tables_dir, events):
     groups = [("on_behalf", ["core_supply", "core_withdraw"]), ("on_behalf", ["core_borrow", "core_repay"]),
               ("on_behalf", ["core_supply_collateral", "core_withdraw_collateral"]), ("borrower", ["core_liquidate"]),
