@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from vaultline.llm.chat import format_conversations, parse
-from vaultline.llm.near_vectors import near_vectors
+from vaultline.llm.near_vectors import compare, near_vectors
 from vaultline.llm.quality import keep_good, quality_report
 from vaultline.llm.toxicity import fit_weights, swap_identities, toxicity_report
 from vaultline.llm.warc import fetch, read_records, write_bundles
@@ -71,6 +73,31 @@ def test_near_vectors_equal_all_pairs(spark):
     assert near_vectors(spark.createDataFrame(odd[:2], "vec_id long, embedding array<double>")).count() == 2
 
 
+def test_blocks_of_a_cell_are_compared_from_arrow_columns():
+    rng = np.random.default_rng(3)
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("n", pa.int64()), ("vector", pa.list_(pa.float64())), ("cell", pa.int32()),
+                               ("visits", pa.list_(pa.int32()))]))
+
+    def block(first, cells):
+        return [{"node": first + i, "n": 1 + i % 3, "vector": [1.0, *map(float, rng.normal(scale=0.3, size=3))], "cell": cells[i % len(cells)],
+                 "visits": [int(c) for c in np.flatnonzero(rng.random(5) < 0.5)]} for i in range(40)]
+    members, visitors = block(0, [2]), block(20, [0, 1, 2, 3, 4])
+    links = Counter()
+    for v in visitors:
+        for m in members:
+            a, b = np.array(m["vector"]), np.array(v["vector"])
+            later = (m["cell"], m["node"]) >= (v["cell"], v["node"])
+            if a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.95 and not (v["cell"] in m["visits"] and later):
+                links[v["node"]] += m["n"]
+                links[m["node"]] += v["n"]
+    # the second block of each array, so that its columns don't begin at the start of their buffers
+    got = compare(*[pa.array([rows[:7], rows], kind)[1].values for rows in (members, visitors)], 0.95)
+    counted = Counter()
+    for node, _, n in got:
+        counted[node] += n
+    assert links and counted == links
+
+
 def test_near_vectors_of_several_lengths(spark):
     rows = [*((i, [1.0, float(i), 0.0, -1.0]) for i in range(5)), (10, [1.0, 2.0, 3.0]), (11, [1.0, 2.0, 3.0]), (12, [2.0, 4.0, 6.01]),
             (13, [-1.0, 2.0, 0.0]), (20, [3.0]), (21, [5.0]), (22, [-5.0]), (30, [1.0, 1.0])]

op6_embedding_near_dedup: read vectors as NumPy arrays, not as Python objects

Symptom: The search for near-duplicate embeddings took 3,729 task seconds a GB, 2,538 of them CPU in Python.
Evidence: The stage that compares blocks of vectors took 53 of about 70 task seconds; it turned every vector and list of cells into Python objects before one matrix product.
Fix: Blocks and batches are read from their Arrow columns as NumPy arrays, and the cells that members visit are looked up for a whole block at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 472 -> 223 s, shuffle 1.07 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 2 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 5720 -> 1100 s, shuffle 35.06 -> 16.59 GB, spill 14.14 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 96 -> 22 s, peak JVM execution memory of a task 302 -> 134 MB; with hot keys, at 0.6 GB of input CPU 348 -> 212 s, shuffle 0.68 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 17 -> 3 s, peak JVM execution memory of a task 101 -> 70 MB.

@@ -43,6 +43,11 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & ~odd & F.exists(vector, lambda x: x != 0)
 
 
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
 def _unit(vectors: list | np.ndarray) -> np.ndarray:
     x = np.asarray(vectors, np.float64)
     x = x / np.abs(x).max(axis=1, keepdims=True)
@@ -124,25 +129,26 @@ def _groups(hits: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
         a, b = new_a, new_b
 
 
-def compare(members: list[dict], visitors: list[dict], similarity: float) -> list[tuple[int, int, int]]:
+def compare(members: pa.StructArray, visitors: pa.StructArray, similarity: float) -> list[tuple[int, int, int]]:
     """(node, label, links) of a block of members and a block of visitors of one cell.
 
     A pair that both vectors' visits find counts where the member's cell is smaller, or the member's id in one cell.
     """
-    m, v = _unit([r["vector"] for r in members]), _unit([r["vector"] for r in visitors])
-    hits = v @ m.T >= similarity
+    m, v = (dict(zip((f.name for f in rows.type), rows.flatten())) for rows in (members, visitors))
+    hits = _unit(_matrix(v["vector"])) @ _unit(_matrix(m["vector"])).T >= similarity
     i, j = np.nonzero(hits)
     if not len(i):
         return []
-    node_m, node_v = (np.array([r["node"] for r in rows]) for rows in (members, visitors))
-    cell_m, cell_v = (np.array([r["cell"] for r in rows]) for rows in (members, visitors))
-    back = np.zeros((len(members), len(np.unique(cell_v))), bool)
+    node_m, cell_m, n_m = (m[c].to_numpy() for c in ("node", "cell", "n"))
+    node_v, cell_v, n_v = (v[c].to_numpy() for c in ("node", "cell", "n"))
+    # which of the visitors' cells each member visits in turn
     known, at = np.unique(cell_v, return_inverse=True)
-    for row, r in enumerate(members):
-        back[row] = np.isin(known, r["visits"])
+    visited, by = m["visits"].flatten().to_numpy(), m["visits"].value_parent_indices().to_numpy()
+    place = np.minimum(np.searchsorted(known, visited), len(known) - 1)
+    back = np.zeros((len(members), len(known)), bool)
+    back[by[known[place] == visited], place[known[place] == visited]] = True
     later = (cell_m[j] > cell_v[i]) | ((cell_m[j] == cell_v[i]) & (node_m[j] >= node_v[i]))
     hits[i, j] = ~(back[j, at[i]] & later)
-    n_m, n_v = (np.array([r["n"] for r in rows]) for rows in (members, visitors))
     links_v, links_m = hits @ n_m, n_v @ hits
     label_v, label_m = _groups(hits, node_v, node_m)
     rows = [*zip(node_v, label_v, links_v), *zip(node_m, label_m, links_m)]
@@ -154,7 +160,7 @@ def _placed(rows: DataFrame, grid: Grid) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
-                own, visits = cells(_unit(part.column("vector").to_pylist()), grid)
+                own, visits = cells(_unit(_matrix(part.column("vector"))), grid)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(own.astype(np.int32)), pa.array([x.astype(np.int32) for x in visits], pa.list_(pa.int32()))],
                     ["node", "n", "vector", "cell", "visits"])
@@ -205,7 +211,7 @@ def _linked(rows: DataFrame, similarity: float, recall: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                found = compare(batch.column("members")[row].as_py(), batch.column("visitors")[row].as_py(), similarity)
+                found = compare(batch.column("members")[row].values, batch.column("visitors")[row].values, similarity)
                 yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(3)],
                                                  ["node", "label", "links"])
     found = members.join(visitors, "at").select("members", "visitors").mapInArrow(
