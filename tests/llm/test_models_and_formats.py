@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from vaultline.llm.chat import format_conversations, parse
-from vaultline.llm.near_vectors import compare, near_vectors
+from vaultline.llm.near_vectors import _placed, compare, fit_grid, near_vectors
 from vaultline.llm.quality import keep_good, quality_report
 from vaultline.llm.toxicity import fit_weights, swap_identities, toxicity_report
 from vaultline.llm.warc import fetch, read_records, write_bundles
@@ -98,6 +98,19 @@ def test_blocks_of_a_cell_are_compared_from_arrow_columns():
     assert links and counted == links
 
 
+def test_vectors_of_floats_stay_floats_and_link_alike(spark):
+    x = np.random.default_rng(8).normal(size=(60, 6)).astype(np.float32)
+    x[20:40] = x[3] + np.float32(0.05) * x[20:40]
+    x[50:53], x[53:55] = x[9], [0.0, -0.0, 1.0, 2.0, 3.0, 0.1]
+    rows = [*((i, [float(v) for v in r]) for i, r in enumerate(x)), (90, None), (91, [0.0] * 6), (92, [float("nan")] * 6)]
+    floats = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got, doubles = (sorted(near_vectors(df).collect()) for df in (floats, floats.withColumn("embedding", floats.embedding.cast("array<double>"))))
+    assert got == doubles and len(got) == 63 and sum(r["n_links"] > 0 for r in got) > 20
+    nodes = floats.selectExpr("vec_id AS node", "1L AS n", "embedding AS vector")
+    placed = _placed(nodes, fit_grid(x / np.linalg.norm(x, axis=1, keepdims=True), 60, 0.95, 0.995))
+    assert placed.schema["vector"].dataType.simpleString() == "array<float>"
+
+
 def test_near_vectors_of_several_lengths(spark):
     rows = [*((i, [1.0, float(i), 0.0, -1.0]) for i in range(5)), (10, [1.0, 2.0, 3.0]), (11, [1.0, 2.0, 3.0]), (12, [2.0, 4.0, 6.01]),
             (13, [-1.0, 2.0, 0.0]), (20, [3.0]), (21, [5.0]), (22, [-5.0]), (30, [1.0, 1.0])]

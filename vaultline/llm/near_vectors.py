op6_embedding_near_dedup: shuffle vectors as floats, and only what a comparison needs

Symptom: With 0.02 GB of embeddings the search for near duplicates still wrote and read 622 MB of shuffle data and took 876 JVM CPU seconds a GB.
Evidence: Each vector goes to every cell that it visits, 11 on average. It went as doubles although the table holds floats, and with a list of all cells it visits that only members of a cell need.
Fix: Vectors of floats stay floats until they are compared in double precision, and visitors no longer carry their list of cells.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 472 -> 223 s, shuffle 1.07 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 2 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 5720 -> 1100 s, shuffle 35.06 -> 16.59 GB, spill 14.14 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 96 -> 22 s, peak JVM execution memory of a task 302 -> 134 MB; with hot keys, at 0.6 GB of input CPU 348 -> 212 s, shuffle 0.68 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 17 -> 3 s, peak JVM execution memory of a task 101 -> 70 MB.

@@ -164,16 +164,16 @@ def _placed(rows: DataFrame, grid: Grid) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(own.astype(np.int32)), pa.array([x.astype(np.int32) for x in visits], pa.list_(pa.int32()))],
                     ["node", "n", "vector", "cell", "visits"])
-    return rows.select("node", "n", "vector").mapInArrow(
-        run, "node long, n long, vector array<double>, cell int, visits array<int>")
+    kind = rows.schema["vector"].dataType.simpleString()
+    return rows.select("node", "n", "vector").mapInArrow(run, f"node long, n long, vector {kind}, cell int, visits array<int>")
 
 
-def _blocks(rows: DataFrame, at: str, name: str) -> DataFrame:
-    """Rows of each cell packed into blocks of about ``BLOCK``: (at, lot, name)."""
+def _blocks(rows: DataFrame, at: str, name: str, columns: tuple[str, ...]) -> DataFrame:
+    """``columns`` of the rows of each cell packed into blocks of about ``BLOCK``: (at, lot, name)."""
     sizes = rows.groupBy(at).agg(F.ceil(F.count("*") / BLOCK).alias("lots"))
     lot = F.pmod(F.xxhash64("node"), F.col("lots")).cast("int")
     return rows.join(F.broadcast(sizes), at).groupBy(F.col(at).alias("at"), lot.alias(f"lot_{name}")).agg(
-        F.collect_list(F.struct("node", "n", "vector", "cell", "visits")).alias(name))
+        F.collect_list(F.struct(*columns)).alias(name))
 
 
 def near_vectors(vectors: DataFrame, similarity: float = 0.95, recall: float = 0.995) -> DataFrame:
@@ -184,7 +184,9 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, recall: float = 0
     unique and not null.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    # vectors of floats stay as small as they are until they are compared
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("vector"))
     good, length = F.coalesce(usable(F.col("vector")), F.lit(False)), F.size("vector")
     lengths = [r["d"] for r in rows.where(good).groupBy(length.alias("d")).count().where("count > 1").orderBy("d").collect()]
     alone = rows.where(~(good & length.isin(lengths))).select(
@@ -205,8 +207,9 @@ def _linked(rows: DataFrame, similarity: float, recall: float) -> DataFrame:
         sample = [nodes.first()["vector"]]
     placed = _placed(nodes, fit_grid(_unit(sample), n_rows, similarity, recall)).checkpoint()
 
-    members = _blocks(placed, "cell", "members")
-    visitors = _blocks(placed.withColumn("visited", F.explode("visits")), "visited", "visitors")
+    members = _blocks(placed, "cell", "members", ("node", "n", "vector", "cell", "visits"))
+    # every vector goes to each cell that it visits, so visitors carry no more than a comparison needs
+    visitors = _blocks(placed.withColumn("visited", F.explode("visits")), "visited", "visitors", ("node", "n", "vector", "cell"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
